@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
-from smogwatch.plans import live, summary
+from smogwatch.plans import cleaning, ingest, live, summary
 
 CASES = {
     "recent_clean_readings": (live.recent_clean_readings, live.RECENT_CLEAN_READINGS_SQL),
@@ -31,6 +31,22 @@ CASES = {
     "pct_critical_readings": (summary.pct_critical_readings, summary.PCT_CRITICAL_READINGS_SQL),
     "data_as_of": (summary.data_as_of, summary.DATA_AS_OF_SQL),
     "city_aqi_livability": (summary.city_aqi_livability, summary.CITY_AQI_LIVABILITY_SQL),
+    "score_pm25_readings": (cleaning.score_pm25_readings, cleaning.SCORE_PM25_READINGS_SQL),
+    "build_aqi_clean": (cleaning.build_aqi_clean, cleaning.BUILD_AQI_CLEAN_SQL),
+    "duplicate_raw_readings": (cleaning.duplicate_raw_readings, cleaning.DUPLICATE_RAW_READINGS_SQL),
+    "days_to_refresh": (cleaning.days_to_refresh, cleaning.DAYS_TO_REFRESH_SQL),
+    "latest_entries": (ingest.latest_entries, ingest.LATEST_ENTRIES_SQL),
+    "sensor_entries": (ingest.sensor_entries, ingest.SENSOR_ENTRIES_SQL),
+    "measurement_entries": (ingest.measurement_entries, ingest.MEASUREMENT_ENTRIES_SQL),
+    "history_window_measurements": (ingest.history_window_measurements, ingest.HISTORY_WINDOW_MEASUREMENTS_SQL),
+    "station_directory": (ingest.station_directory, ingest.STATION_DIRECTORY_SQL),
+    "pm_sensor_entries": (ingest.pm_sensor_entries, ingest.PM_SENSOR_ENTRIES_SQL),
+    "latest_raw_rows": (ingest.latest_raw_rows, ingest.LATEST_RAW_ROWS_SQL),
+    "history_raw_rows": (ingest.history_raw_rows, ingest.HISTORY_RAW_ROWS_SQL),
+    "ingest_raw_readings": (ingest.ingest_raw_readings, ingest.INGEST_RAW_READINGS_SQL),
+    "crawl_page_coverage": (ingest.crawl_page_coverage, ingest.CRAWL_PAGE_COVERAGE_SQL),
+    "payload_quality_report": (ingest.payload_quality_report, ingest.PAYLOAD_QUALITY_REPORT_SQL),
+    "quarantine_bad_payloads": (ingest.quarantine_bad_payloads, ingest.QUARANTINE_BAD_PAYLOADS_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
