@@ -15,14 +15,13 @@ from smogwatch.functions.timefn import MICROS_PER_SECOND
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL; the right side's keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for key in keys:
-        part = left[key].eqNullSafe(right[key])
+        part = F.col(key).eqNullSafe(F.col(f"_r_{key}"))
         cond = part if cond is None else cond & part
-    joined = left.join(right, cond, "left")
-    for key in keys:
-        joined = joined.drop(right[key])
-    return joined
+    return left.join(renamed, cond, "left").drop(*[f"_r_{key}" for key in keys])
 
 
 def dense_rank_by_time(df: DataFrame, ts: str, out: str, partition_by: tuple[str, ...] = (),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
-from smogwatch.plans import cleaning, ingest, live, summary
+from smogwatch.plans import cleaning, forecasting, ingest, live, summary
 
 CASES = {
     "recent_clean_readings": (live.recent_clean_readings, live.RECENT_CLEAN_READINGS_SQL),
@@ -47,6 +47,10 @@ CASES = {
     "crawl_page_coverage": (ingest.crawl_page_coverage, ingest.CRAWL_PAGE_COVERAGE_SQL),
     "payload_quality_report": (ingest.payload_quality_report, ingest.PAYLOAD_QUALITY_REPORT_SQL),
     "quarantine_bad_payloads": (ingest.quarantine_bad_payloads, ingest.QUARANTINE_BAD_PAYLOADS_SQL),
+    "forecast_eligibility": (forecasting.forecast_eligibility, forecasting.FORECAST_ELIGIBILITY_SQL),
+    "city_series": (forecasting.city_series, forecasting.CITY_SERIES_SQL),
+    "forecast_grid": (forecasting.forecast_grid, forecasting.FORECAST_GRID_SQL),
+    "forecast_aqi_linear": (forecasting.forecast_aqi_linear, forecasting.FORECAST_AQI_LINEAR_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
