@@ -29,7 +29,8 @@ def build_city_daily(clean: DataFrame, as_of, livability: Column | None = None,
     ``dominant_risk`` is the most frequent risk, ties going to the more
     severe one (UNKNOWN < LOW < MEDIUM < HIGH < CRITICAL, other text lowest).
     ``livability`` and ``advisory`` are optional Column expressions over the
-    summary columns; without them both columns are NULL.
+    summary columns; without them both columns are NULL.  ``as_of`` (a
+    timestamp, text or Column) becomes ``created_at``.
     """
     aqi = F.col("aqi_value")
     pm25 = F.nanvl(F.col("pm25"), F.lit(None).cast("double"))
@@ -55,7 +56,8 @@ def build_city_daily(clean: DataFrame, as_of, livability: Column | None = None,
                              else F.lit(None).cast("double"))
     daily = daily.withColumn("health_advisory", advisory if advisory is not None
                              else F.lit(None).cast("string"))
-    return daily.withColumn("created_at", timestamp_lit(as_of)).select(*CITY_DAILY_COLUMNS)
+    created = as_of if isinstance(as_of, Column) else timestamp_lit(as_of)
+    return daily.withColumn("created_at", created).select(*CITY_DAILY_COLUMNS)
 
 
 def current_city_daily(city_daily: DataFrame) -> DataFrame:

@@ -58,19 +58,24 @@ def location_elements(location_pages: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def latest_elements(latest_pages: DataFrame) -> DataFrame:
-    """Latest-value elements with their 1-based ``position``; response copies removed."""
+def latest_elements(latest_pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Latest-value elements with their 1-based ``position``.
+
+    With ``dedupe`` the elements of response copies are removed here; a
+    stream that already dropped repeated response ids passes False.
+    """
     parsed = with_results(latest_pages.select(*RESPONSE_KEYS, "http_status", "body"))
     el = explode_results(parsed, *RESPONSE_KEYS)
     e = F.col("element")
-    return el.select(
+    out = el.select(
         *RESPONSE_KEYS, "position",
         field(e, LATEST_ELEMENT, "sensor_id").alias("sensor_id"),
         field(e, LATEST_ELEMENT, "parameter_name").alias("parameter_name"),
         parameter_units(e).alias("units"),
         field(e, LATEST_ELEMENT, "value").alias("value"),
         field(e, LATEST_ELEMENT, "datetime_text").alias("datetime_text"),
-    ).withColumn("recorded_at", parse_iso_instant(F.col("datetime_text"))).distinct()
+    ).withColumn("recorded_at", parse_iso_instant(F.col("datetime_text")))
+    return out.distinct() if dedupe else out
 
 
 def sensor_elements(sensor_pages: DataFrame) -> DataFrame:
@@ -154,9 +159,9 @@ def pm_sensor_entries(sensor_pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- raw rows
 
-def latest_raw_rows(latest_pages: DataFrame, stations: DataFrame) -> DataFrame:
+def latest_raw_rows(latest_pages: DataFrame, stations: DataFrame, dedupe: bool = True) -> DataFrame:
     """Raw rows from latest-value responses: pm25/pm10 entries with their station's attributes."""
-    entries = latest_elements(latest_pages).where(F.col("parameter_name").isin(*PM_POLLUTANTS))
+    entries = latest_elements(latest_pages, dedupe).where(F.col("parameter_name").isin(*PM_POLLUTANTS))
     joined = entries.join(
         stations.select("location_id", "station_name", "city", "latitude", "longitude"),
         "location_id", "inner")
@@ -167,7 +172,8 @@ def latest_raw_rows(latest_pages: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("loaded_at"))
 
 
-def capped_history(measurement_pages: DataFrame, lookback=HISTORY_LOOKBACK, cap: int = HISTORY_CAP) -> DataFrame:
+def capped_history(measurement_pages: DataFrame, lookback=HISTORY_LOOKBACK, cap: int = HISTORY_CAP,
+                   dedupe: bool = True) -> DataFrame:
     """Per history response, the ``cap`` newest measurements inside [fetched_at - lookback, fetched_at].
 
     Ties on time go to the smaller position.  The window and the cap are
@@ -181,17 +187,18 @@ def capped_history(measurement_pages: DataFrame, lookback=HISTORY_LOOKBACK, cap:
     keyed = F.transform(kept, lambda m: F.struct(
         m["recorded_at"].alias("t"), (-m["position"]).alias("p"), m.alias("m")))
     newest = F.slice(F.sort_array(keyed, asc=False), 1, cap)
-    return arrays.select("response_id", "sensor_id", "fetched_at", F.explode(newest).alias("k")).select(
+    out = arrays.select("response_id", "sensor_id", "fetched_at", F.explode(newest).alias("k")).select(
         "response_id", "sensor_id", "fetched_at",
         F.col("k.m.position").alias("position"), F.col("k.m.value").alias("value"),
         F.col("k.m.recorded_at").alias("recorded_at"),
-    ).distinct()
+    )
+    return out.distinct() if dedupe else out
 
 
 def history_raw_rows(measurement_pages: DataFrame, pm_sensors: DataFrame, stations: DataFrame,
-                     lookback=HISTORY_LOOKBACK, cap: int = HISTORY_CAP) -> DataFrame:
+                     lookback=HISTORY_LOOKBACK, cap: int = HISTORY_CAP, dedupe: bool = True) -> DataFrame:
     """Raw rows from history responses, with sensor pollutant/units and station attributes."""
-    history = capped_history(measurement_pages, lookback, cap)
+    history = capped_history(measurement_pages, lookback, cap, dedupe)
     with_sensor = history.join(
         pm_sensors.select("sensor_id", "location_id", "pollutant_type", "units"), "sensor_id", "inner")
     joined = with_sensor.join(
