@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from smogwatch.functions.timefn import parse_iso_instant, shift, to_interval_micros
 from smogwatch.sources.payloads import (
-    LATEST_ELEMENT, LOCATION_ELEMENT, SENSOR_ELEMENT, explode_results, field,
+    LATEST_ELEMENT, LOCATION_ELEMENT, MEASUREMENT_ELEMENT, SENSOR_ELEMENT, explode_results, field,
     is_present_value, measurement_structs, parameter_units, resolved_city, results_array,
     station_name, with_results,
 )
@@ -115,12 +115,14 @@ def sensor_entries(sensor_pages: DataFrame) -> DataFrame:
 
 def measurement_entries(measurement_pages: DataFrame) -> DataFrame:
     """One row per measurement of usable history responses, with parsed time; no cap."""
-    arrays = measurement_arrays(measurement_pages)
-    return arrays.select("response_id", "sensor_id", "fetched_at", F.explode("entries").alias("m")).select(
-        "response_id", "sensor_id", "fetched_at",
-        F.col("m.position").alias("position"), F.col("m.value").alias("value"),
-        F.col("m.datetime_text").alias("datetime_text"), F.col("m.recorded_at").alias("recorded_at"),
-    ).distinct()
+    parsed = with_results(measurement_pages.select("response_id", "sensor_id", "fetched_at", "http_status", "body"))
+    el = explode_results(parsed, "response_id", "sensor_id", "fetched_at")
+    e = F.col("element")
+    return el.select(
+        "response_id", "sensor_id", "fetched_at", "position",
+        field(e, MEASUREMENT_ELEMENT, "value").alias("value"),
+        field(e, MEASUREMENT_ELEMENT, "datetime_text").alias("datetime_text"),
+    ).withColumn("recorded_at", parse_iso_instant(F.col("datetime_text"))).distinct()
 
 
 def history_window_measurements(measurement_pages: DataFrame, as_of, lookback=HISTORY_LOOKBACK) -> DataFrame:

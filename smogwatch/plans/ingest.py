@@ -20,7 +20,7 @@ from smogwatch.operators import ingest as ops
 from smogwatch.plans.common import DEFAULT_AS_OF, DEFAULT_AS_OF_SQL, iso_instant_sql
 from smogwatch.session import run_dir
 from smogwatch.sources.schemas import QUARANTINE, RAW_OUTPUT_COLUMNS, RAW_READINGS
-from smogwatch.sources.tables import read_partitioned, read_table
+from smogwatch.sources.tables import read_partitioned, read_spread
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +28,14 @@ LANDING_TABLES = ("location_pages", "latest_pages", "sensor_pages", "measurement
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, tables_dir, name) for name in LANDING_TABLES}
+    return {name: read_spread(spark, tables_dir, name) for name in LANDING_TABLES}
 
 
 # ------------------------------------------------------------ flattened views
 
 def latest_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per entry of usable latest-value responses."""
-    return ops.latest_entries(read_table(spark, tables_dir, "latest_pages"))
+    return ops.latest_entries(read_spread(spark, tables_dir, "latest_pages"))
 
 
 # A usable response: status 200 and a body that is JSON holding a results array.
@@ -79,7 +79,7 @@ FROM latest
 
 def sensor_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per sensor listed in usable sensor-list responses."""
-    return ops.sensor_entries(read_table(spark, tables_dir, "sensor_pages"))
+    return ops.sensor_entries(read_spread(spark, tables_dir, "sensor_pages"))
 
 
 _SENSOR_CTE = _elements_sql("sensor_pages", "response_id, location_id, fetched_at") + f""",
@@ -98,7 +98,7 @@ SELECT response_id, location_id, fetched_at, sensor_id, parameter_name, units FR
 
 def measurement_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per measurement of usable history responses."""
-    return ops.measurement_entries(read_table(spark, tables_dir, "measurement_pages"))
+    return ops.measurement_entries(read_spread(spark, tables_dir, "measurement_pages"))
 
 
 _MEASUREMENT_CTE = _elements_sql("measurement_pages", "response_id, sensor_id, fetched_at") + f""",
@@ -118,7 +118,7 @@ SELECT response_id, sensor_id, fetched_at, position, value, datetime_text, recor
 def history_window_measurements(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                                 lookback=ops.HISTORY_LOOKBACK) -> DataFrame:
     """Measurements inside [as_of - lookback, as_of]."""
-    return ops.history_window_measurements(read_table(spark, tables_dir, "measurement_pages"), as_of, lookback)
+    return ops.history_window_measurements(read_spread(spark, tables_dir, "measurement_pages"), as_of, lookback)
 
 
 HISTORY_WINDOW_MEASUREMENTS_SQL = f"""
@@ -132,7 +132,7 @@ WHERE recorded_at >= {DEFAULT_AS_OF_SQL} - INTERVAL 24 HOURS AND recorded_at <=
 
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per monitoring location."""
-    return ops.station_directory(read_table(spark, tables_dir, "location_pages"))
+    return ops.station_directory(read_spread(spark, tables_dir, "location_pages"))
 
 
 _STATION_CTE = _elements_sql("location_pages", "crawl_id, page, fetched_at") + """,
@@ -158,7 +158,7 @@ SELECT * FROM stations
 
 def pm_sensor_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Particulate sensors with a usable id and their newest listing."""
-    return ops.pm_sensor_entries(read_table(spark, tables_dir, "sensor_pages"))
+    return ops.pm_sensor_entries(read_spread(spark, tables_dir, "sensor_pages"))
 
 
 _PM_SENSOR_CTE = _SENSOR_CTE + """,
@@ -178,8 +178,8 @@ SELECT * FROM pm_sensors
 
 def latest_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows from latest-value responses."""
-    stations = ops.station_directory(read_table(spark, tables_dir, "location_pages"))
-    return ops.latest_raw_rows(read_table(spark, tables_dir, "latest_pages"), stations)
+    stations = ops.station_directory(read_spread(spark, tables_dir, "location_pages"))
+    return ops.latest_raw_rows(read_spread(spark, tables_dir, "latest_pages"), stations)
 
 
 _LATEST_RAW = """
@@ -198,9 +198,9 @@ WITH {_LATEST_CTE}, {_STATION_CTE}
 def history_raw_rows(spark: SparkSession, tables_dir: str, lookback=ops.HISTORY_LOOKBACK,
                      cap: int = ops.HISTORY_CAP) -> DataFrame:
     """Raw rows from history responses: last 24 hours per fetch, at most 50 per response."""
-    stations = ops.station_directory(read_table(spark, tables_dir, "location_pages"))
-    sensors = ops.pm_sensor_entries(read_table(spark, tables_dir, "sensor_pages"))
-    return ops.history_raw_rows(read_table(spark, tables_dir, "measurement_pages"), sensors, stations,
+    stations = ops.station_directory(read_spread(spark, tables_dir, "location_pages"))
+    sensors = ops.pm_sensor_entries(read_spread(spark, tables_dir, "sensor_pages"))
+    return ops.history_raw_rows(read_spread(spark, tables_dir, "measurement_pages"), sensors, stations,
                                 lookback, cap)
 
 
@@ -272,7 +272,7 @@ UNION ALL
 
 def crawl_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing run: pages used under the paging rule, locations yielded, clean end."""
-    return ops.crawl_page_coverage(read_table(spark, tables_dir, "location_pages"))
+    return ops.crawl_page_coverage(read_spread(spark, tables_dir, "location_pages"))
 
 
 CRAWL_PAGE_COVERAGE_SQL = f"""
@@ -298,7 +298,7 @@ FROM walk WHERE stop IS NOT NULL
 
 def crawl_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The locations each listing run yields under the paging rule."""
-    return ops.crawl_locations(read_table(spark, tables_dir, "location_pages"))
+    return ops.crawl_locations(read_spread(spark, tables_dir, "location_pages"))
 
 
 # ------------------------------------------------------------ validation

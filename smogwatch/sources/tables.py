@@ -24,6 +24,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name), TABLES[name])
 
 
+# Largest number of scan splits for which ``read_spread`` spreads a table.
+SPREAD_MAX_SPLITS = 16
+
+
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` for CPU-heavy per-row work, such as parsing JSON bodies.
+
+    A large table already scans as many tasks and is returned as is.  A
+    table that scans as at most ``SPREAD_MAX_SPLITS`` splits (one small
+    file is one split, at most a few hundred MB each), fewer than the
+    session's default parallelism, is spread round-robin over that many
+    tasks, so the parse uses every core; the shuffle moves an input that is
+    small by that bound.
+    """
+    df = read_table(spark, tables_dir, name)
+    parallelism = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits <= SPREAD_MAX_SPLITS and splits < parallelism:
+        df = df.repartition(parallelism)
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with ``schema``; only the declared columns are kept."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
