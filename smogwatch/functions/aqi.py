@@ -49,30 +49,59 @@ def round_half_even_2(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00")).cast("double")
 
 
+# Band index of a value outside every band (NULL, NaN, negative, in a gap, above 500.4).
+OUTSIDE = len(AQI_BANDS)
+
+
+def aqi_band(pm25: Column | str) -> Column:
+    """0-based index of the AQI band holding a PM2.5 value; ``OUTSIDE`` when none does."""
+    pm25 = _col(pm25)
+    expr = None
+    for index, (low, high, _, _, _, _) in enumerate(AQI_BANDS):
+        cond = _in_band(pm25, low, high)
+        expr = F.when(cond, F.lit(index)) if expr is None else expr.when(cond, F.lit(index))
+    return expr.otherwise(F.lit(OUTSIDE))
+
+
+def _band_constant(band: Column, values, outside, dtype: str) -> Column:
+    """The band's entry of ``values``; ``outside`` for the ``OUTSIDE`` index."""
+    items = [F.lit(v).cast(dtype) for v in values] + [F.lit(outside).cast(dtype)]
+    return F.element_at(F.array(*items), band + 1)
+
+
+def band_aqi_value(band: Column, pm25: Column | str) -> Column:
+    """AQI inside a known band: slope * (pm25 - low) + AQI low, rounded to 2 places."""
+    pm25 = _col(pm25)
+    slopes = [(aqi_high - aqi_low) / (high - low) for low, high, aqi_low, aqi_high, _, _ in AQI_BANDS]
+    lows = [low for low, _, _, _, _, _ in AQI_BANDS]
+    aqi_lows = [float(aqi_low) for _, _, aqi_low, _, _, _ in AQI_BANDS]
+    value = (_band_constant(band, slopes, None, "double") * (pm25 - _band_constant(band, lows, None, "double"))
+             + _band_constant(band, aqi_lows, None, "double"))
+    return round_half_even_2(value)
+
+
+def band_category(band: Column) -> Column:
+    """Category name of a band index."""
+    return _band_constant(band, [category for *_, category, _ in AQI_BANDS], None, "string")
+
+
+def band_health_risk(band: Column) -> Column:
+    """Health risk of a band index; UNKNOWN outside every band."""
+    return _band_constant(band, [risk for *_, risk in AQI_BANDS], "UNKNOWN", "string")
+
+
 def aqi_value(pm25: Column | str) -> Column:
     """AQI of a PM2.5 concentration: linear within its band, rounded to 2 places.
 
     NULL, NaN, negative values, values above 500.4 and values in the gaps
     between bands (such as 12.05) get NULL; nothing is clamped.
     """
-    pm25 = _col(pm25)
-    expr = None
-    for low, high, aqi_low, aqi_high, _, _ in AQI_BANDS:
-        slope = (aqi_high - aqi_low) / (high - low)
-        value = F.lit(slope) * (pm25 - F.lit(low)) + F.lit(float(aqi_low))
-        cond = _in_band(pm25, low, high)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return round_half_even_2(expr)
+    return band_aqi_value(aqi_band(pm25), pm25)
 
 
 def aqi_category(pm25: Column | str) -> Column:
     """Name of the AQI band of a PM2.5 concentration; NULL outside every band."""
-    pm25 = _col(pm25)
-    expr = None
-    for low, high, _, _, category, _ in AQI_BANDS:
-        cond = _in_band(pm25, low, high)
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return expr
+    return band_category(aqi_band(pm25))
 
 
 def health_risk(category: Column | str) -> Column:
@@ -87,7 +116,7 @@ def health_risk(category: Column | str) -> Column:
 
 def pm25_health_risk(pm25: Column | str) -> Column:
     """Health risk straight from a PM2.5 concentration."""
-    return health_risk(aqi_category(pm25))
+    return band_health_risk(aqi_band(pm25))
 
 
 def risk_severity(risk: Column | str) -> Column:

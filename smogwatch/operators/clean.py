@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from smogwatch.functions.aqi import aqi_category, aqi_value, pm25_health_risk
+from smogwatch.functions.aqi import aqi_band, band_aqi_value, band_category, band_health_risk
 from smogwatch.functions.timefn import shift, timestamp_lit, utc_date, MICROS_PER_DAY
 from smogwatch.sources.schemas import CLEAN_COLUMNS, RAW_KEY_COLUMNS
 
@@ -23,20 +23,27 @@ DEVICE_KEY_COLUMNS = ["device_id", "city", "recorded_at", "pm25", "co2_ppm", "la
 
 
 def score_pm25_readings(raw: DataFrame) -> DataFrame:
-    """Every raw PM2.5 row (copies kept) with its AQI, category and health risk."""
-    pm25 = F.col("pollutant_value")
-    return raw.where(F.col("pollutant_type") == SCORED_POLLUTANT).select(
-        "location_id", "city", "recorded_at", pm25.alias("pm25"),
-        aqi_value(pm25).alias("aqi_value"), aqi_category(pm25).alias("aqi_category"),
-        pm25_health_risk(pm25).alias("health_risk"))
+    """Every raw PM2.5 row (copies kept) with its AQI, category and health risk.
+
+    The band is looked up once per row; value, category and risk read it.
+    """
+    pm25 = F.col("pm25")
+    banded = raw.where(F.col("pollutant_type") == SCORED_POLLUTANT).select(
+        "location_id", "city", "recorded_at", F.col("pollutant_value").alias("pm25"),
+        aqi_band(F.col("pollutant_value")).alias("_band"))
+    band = F.col("_band")
+    return banded.select(
+        "location_id", "city", "recorded_at", "pm25", band_aqi_value(band, pm25).alias("aqi_value"),
+        band_category(band).alias("aqi_category"), band_health_risk(band).alias("health_risk"))
 
 
 def score(readings: DataFrame) -> DataFrame:
     """Add ``aqi_value`` and ``health_risk`` from ``pm25`` and order the clean columns."""
     pm25 = F.col("pm25")
-    return readings.select(
-        "city", "recorded_at", aqi_value(pm25).alias("aqi_value"), "pm25", "co2_ppm",
-        pm25_health_risk(pm25).alias("health_risk"), "latitude", "longitude")
+    band = F.col("_band")
+    return readings.withColumn("_band", aqi_band(pm25)).select(
+        "city", "recorded_at", band_aqi_value(band, pm25).alias("aqi_value"), "pm25", "co2_ppm",
+        band_health_risk(band).alias("health_risk"), "latitude", "longitude")
 
 
 def raw_clean_rows(raw: DataFrame) -> DataFrame:
