@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from smogwatch.functions.timefn import parse_iso_instant, shift, to_interval_micros
 from smogwatch.sources.payloads import (
-    LATEST_ELEMENT, LOCATION_ELEMENT, MEASUREMENT_ELEMENT, SENSOR_ELEMENT, explode_results, field,
+    LATEST_ELEMENT, LOCATION_ELEMENT, MEASUREMENT_ELEMENT, SENSOR_ELEMENT, explode_once, explode_results, field,
     is_present_value, measurement_structs, parameter_units, resolved_city, results_array,
     station_name, with_results,
 )
@@ -92,11 +92,9 @@ def sensor_elements(sensor_pages: DataFrame) -> DataFrame:
 
 
 def measurement_arrays(measurement_pages: DataFrame) -> DataFrame:
-    """One row per landed usable measurement response with its typed ``entries`` array."""
-    parsed = measurement_pages.select(
-        "response_id", "sensor_id", "fetched_at", results_array().alias("results"))
-    return parsed.where(F.col("results").isNotNull()).select(
-        "response_id", "sensor_id", "fetched_at", measurement_structs(F.col("results")).alias("entries"))
+    """One row per landed measurement response with its typed ``entries`` array (NULL if unusable)."""
+    return measurement_pages.select(
+        "response_id", "sensor_id", "fetched_at", measurement_structs(results_array()).alias("entries"))
 
 
 # ---------------------------------------------------------------- flattened views
@@ -189,7 +187,8 @@ def capped_history(measurement_pages: DataFrame, lookback=HISTORY_LOOKBACK, cap:
     keyed = F.transform(kept, lambda m: F.struct(
         m["recorded_at"].alias("t"), (-m["position"]).alias("p"), m.alias("m")))
     newest = F.slice(F.sort_array(keyed, asc=False), 1, cap)
-    out = arrays.select("response_id", "sensor_id", "fetched_at", F.explode(newest).alias("k")).select(
+    out = arrays.select("response_id", "sensor_id", "fetched_at", explode_once(newest, "k")).where(
+        F.col("k").isNotNull()).select(
         "response_id", "sensor_id", "fetched_at",
         F.col("k.m.position").alias("position"), F.col("k.m.value").alias("value"),
         F.col("k.m.recorded_at").alias("recorded_at"),

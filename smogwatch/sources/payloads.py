@@ -105,9 +105,24 @@ def resolved_city(element: Column) -> Column:
 
 
 def explode_results(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of ``results``: the kept columns, 1-based ``position`` and ``element``."""
-    return parsed.select(*keep, F.posexplode("results").alias("_index", "element")).select(
-        *keep, (F.col("_index") + 1).cast("int").alias("position"), "element")
+    """One row per element of ``results``: the kept columns, 1-based ``position`` and ``element``.
+
+    The outer form plus a filter on the generated index keeps Spark from
+    inferring a not-null filter on ``results`` and pushing it, with the
+    whole JSON parse, below the projection, which would parse every body twice.
+    """
+    return (parsed.select(*keep, F.posexplode_outer("results").alias("_index", "element"))
+            .where(F.col("_index").isNotNull())
+            .select(*keep, (F.col("_index") + 1).cast("int").alias("position"), "element"))
+
+
+def explode_once(array: Column, alias: str) -> Column:
+    """``explode_outer`` of a computed array; filter the result on ``alias`` being non-null.
+
+    Used instead of ``explode`` for arrays computed from a parse, for the
+    reason given in ``explode_results``.
+    """
+    return F.explode_outer(array).alias(alias)
 
 
 def measurement_structs(results: Column) -> Column:
