@@ -37,41 +37,70 @@ def score_pm25_readings(raw: DataFrame) -> DataFrame:
         band_category(band).alias("aqi_category"), band_health_risk(band).alias("health_risk"))
 
 
-def score(readings: DataFrame) -> DataFrame:
+def score(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``aqi_value`` and ``health_risk`` from ``pm25`` and order the clean columns."""
     pm25 = F.col("pm25")
     band = F.col("_band")
     return readings.withColumn("_band", aqi_band(pm25)).select(
         "city", "recorded_at", band_aqi_value(band, pm25).alias("aqi_value"), "pm25", "co2_ppm",
-        band_health_risk(band).alias("health_risk"), "latitude", "longitude")
+        band_health_risk(band).alias("health_risk"), "latitude", "longitude", *(keep or []))
 
 
-def raw_clean_rows(raw: DataFrame) -> DataFrame:
+def _by_day(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their UTC ``recorded_date``, range-partitioned by (day, *order).
+
+    Range partitioning by day first gives every task a contiguous slice of
+    days, so a partitioned write produces few files per task; the trailing
+    keys let the sampler split a busy station's day across tasks.  Because
+    the range keys are among the deduplication keys, the following
+    ``distinct`` reuses this shuffle instead of adding its own.
+    """
+    dated = rows.withColumn("recorded_date", utc_date(F.col("recorded_at")))
+    return dated.repartitionByRange("recorded_date", *order)
+
+
+def raw_clean_rows(raw: DataFrame, by_day: bool = False) -> DataFrame:
     """Distinct timestamped PM2.5 raw readings as unscored clean rows.
 
     Copies are rows equal in the ten reading columns (``loaded_at`` aside);
-    grouping treats NULL as equal to NULL and NaN as equal to NaN.
+    grouping treats NULL as equal to NULL and NaN as equal to NaN.  With
+    ``by_day`` the rows keep ``recorded_date`` and are laid out by day.
     """
     readings = raw.where((F.col("pollutant_type") == SCORED_POLLUTANT) & F.col("recorded_at").isNotNull())
-    distinct = readings.select(*RAW_KEY_COLUMNS).distinct()
+    readings = readings.select(*RAW_KEY_COLUMNS)
+    extra = []
+    if by_day:
+        readings = _by_day(readings, "location_id", "recorded_at")
+        extra = ["recorded_date"]
+    distinct = readings.distinct()
     value = F.col("pollutant_value")
     return distinct.select(
         "city", "recorded_at", F.nanvl(value, F.lit(None).cast("double")).alias("pm25"),
-        F.lit(None).cast("double").alias("co2_ppm"), "latitude", "longitude")
+        F.lit(None).cast("double").alias("co2_ppm"), "latitude", "longitude", *extra)
 
 
-def device_clean_rows(devices: DataFrame) -> DataFrame:
+def device_clean_rows(devices: DataFrame, by_day: bool = False) -> DataFrame:
     """Distinct timestamped device readings (re-sends removed) as unscored clean rows."""
-    distinct = devices.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS).distinct()
-    return distinct.select("city", "recorded_at", "pm25", "co2_ppm", "latitude", "longitude")
+    readings = devices.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS)
+    extra = []
+    if by_day:
+        readings = _by_day(readings, "device_id", "recorded_at")
+        extra = ["recorded_date"]
+    distinct = readings.distinct()
+    return distinct.select("city", "recorded_at", "pm25", "co2_ppm", "latitude", "longitude", *extra)
+
 
+def build_aqi_clean(raw: DataFrame, devices: DataFrame | None = None, by_day: bool = False) -> DataFrame:
+    """Scored clean readings from raw readings and, optionally, device readings.
 
-def build_aqi_clean(raw: DataFrame, devices: DataFrame | None = None) -> DataFrame:
-    """Scored clean readings from raw readings and, optionally, device readings."""
-    rows = raw_clean_rows(raw)
+    With ``by_day`` the result also has ``recorded_date`` and is laid out for
+    a write partitioned by it (see ``_by_day``).
+    """
+    rows = raw_clean_rows(raw, by_day)
     if devices is not None:
-        rows = rows.unionByName(device_clean_rows(devices))
-    return score(rows).select(*CLEAN_COLUMNS)
+        rows = rows.unionByName(device_clean_rows(devices, by_day))
+    columns = CLEAN_COLUMNS + (["recorded_date"] if by_day else [])
+    return score(rows, keep=["recorded_date"] if by_day else []).select(*columns)
 
 
 def with_recorded_date(clean: DataFrame) -> DataFrame:

@@ -185,31 +185,40 @@ def _fit_map(H: np.ndarray, g: np.ndarray, C: float, n: float, n_deltas: int) ->
     """MAP estimate of theta = (k, m, deltas) and the noise sd for the quadratic loss.
 
     loss(theta) = theta' H theta - 2 g' theta + C.  Alternates a closed-form
-    noise update with coordinate descent on the L1-penalised quadratic.
+    noise update with coordinate descent on the L1-penalised quadratic,
+    each until it stops moving.
     """
     p = H.shape[0]
     ridge = np.diag([1.0 / (2 * SLOPE_PRIOR_SD ** 2), 1.0 / (2 * OFFSET_PRIOR_SD ** 2)] + [0.0] * n_deltas)
     lam = np.array([0.0, 0.0] + [1.0 / CHANGEPOINT_PRIOR_SCALE] * n_deltas)
     theta = np.linalg.lstsq(H + 1e-9 * np.eye(p), g, rcond=None)[0]
     theta[2:] = 0.0
-    sigma2 = 1.0
-    for _ in range(200):
-        loss = max(float(theta @ H @ theta - 2 * g @ theta + C), 0.0)
-        sigma2 = max((-n + np.sqrt(n * n + 16.0 * loss)) / 8.0, 1e-12)
+
+    def noise_variance(t: np.ndarray) -> float:
+        loss = max(float(t @ H @ t - 2 * g @ t + C), 0.0)
+        return max((-n + np.sqrt(n * n + 16.0 * loss)) / 8.0, 1e-12)
+
+    sigma2 = noise_variance(theta)
+    for _ in range(100):
         A = H / (2 * sigma2) + ridge
         b = g / sigma2
-        previous = theta.copy()
-        for _sweep in range(20):
+        for _sweep in range(200):
+            largest = 0.0
             for i in range(p):
                 if A[i, i] <= 0:
-                    theta[i] = 0.0
-                    continue
-                z = b[i] - 2 * (A[i] @ theta - A[i, i] * theta[i])
-                theta[i] = _soft(z, lam[i]) / (2 * A[i, i])
-        if np.max(np.abs(theta - previous)) < 1e-10:
+                    new = 0.0
+                else:
+                    z = b[i] - 2 * (A[i] @ theta - A[i, i] * theta[i])
+                    new = _soft(z, lam[i]) / (2 * A[i, i])
+                largest = max(largest, abs(new - theta[i]))
+                theta[i] = new
+            if largest < 1e-10:
+                break
+        updated = noise_variance(theta)
+        converged = abs(updated - sigma2) <= 1e-12 * max(1.0, sigma2)
+        sigma2 = updated
+        if converged:
             break
-    loss = max(float(theta @ H @ theta - 2 * g @ theta + C), 0.0)
-    sigma2 = max((-n + np.sqrt(n * n + 16.0 * loss)) / 8.0, 1e-12)
     return theta, float(np.sqrt(sigma2))
 
 
@@ -267,19 +276,25 @@ def fit_city_trend(bins: pd.DataFrame, steps: int = FORECAST_STEPS) -> dict:
     t_future = (x_last + np.arange(1, steps + 1) - x0) / span
     rng = np.random.default_rng(zlib.crc32(str(bins.attrs.get("city", "")).encode()))
     T = float(t_future.max())
-    samples = np.empty((UNCERTAINTY_SAMPLES, steps))
     gaps = np.diff(np.unique(np.concatenate(([0.0], starts, (bins["xmax"].to_numpy(float) - x0) / span))))
     gaps = gaps[gaps > 0]
     dt = float(gaps.min()) if len(gaps) else 1.0
     scale = float(np.mean(np.abs(deltas))) + 1e-8 if J else 1e-8
     periods = max(int(np.ceil((T - 1) / dt)), 1)
     prob = min(1.0, (J * (T - 1)) / periods) if T > 1 else 0.0
-    for s in range(UNCERTAINTY_SAMPLES):
-        n_new = rng.binomial(periods, prob) if prob > 0 else 0
-        new_cps = np.sort(rng.uniform(1, T, n_new))
-        new_deltas = rng.laplace(0, scale, n_new)
-        trend = _trend(t_future, k, m, np.concatenate((cps, new_cps)), np.concatenate((deltas, new_deltas)))
-        samples[s] = trend + rng.normal(0, sigma, steps)
+    # All samples at once: padded new changepoints with zero change beyond each sample's count.
+    n_new = rng.binomial(periods, prob, size=UNCERTAINTY_SAMPLES) if prob > 0 else np.zeros(
+        UNCERTAINTY_SAMPLES, dtype=int)
+    base = _trend(t_future, k, m, cps, deltas)
+    widest = int(n_new.max()) if len(n_new) else 0
+    extra = np.zeros((UNCERTAINTY_SAMPLES, steps))
+    if widest:
+        new_cps = rng.uniform(1, T, size=(UNCERTAINTY_SAMPLES, widest))
+        new_deltas = rng.laplace(0, scale, size=(UNCERTAINTY_SAMPLES, widest))
+        new_deltas = np.where(np.arange(widest)[None, :] < n_new[:, None], new_deltas, 0.0)
+        hinge = np.maximum(t_future[None, :, None] - new_cps[:, None, :], 0.0)
+        extra = (hinge * new_deltas[:, None, :]).sum(axis=-1)
+    samples = base[None, :] + extra + rng.normal(0, sigma, size=(UNCERTAINTY_SAMPLES, steps))
     lower_q, upper_q = (1 - INTERVAL_WIDTH) / 2, 1 - (1 - INTERVAL_WIDTH) / 2
     lower = np.quantile(samples, lower_q, axis=0) * y_scale
     upper = np.quantile(samples, upper_q, axis=0) * y_scale
@@ -304,9 +319,15 @@ def _fit_group(key, bins: pd.DataFrame, steps: int) -> pd.DataFrame:
 
 
 def fit_trend_models(series: DataFrame, as_of, steps: int = FORECAST_STEPS) -> DataFrame:
-    """One fitted trend model per city of ``series`` (city, ds, y non-null)."""
+    """One fitted trend model per city of ``series`` (city, ds, y non-null).
+
+    The statistics are hashed by city over the session's default
+    parallelism first: they are tiny, so adaptive execution would otherwise
+    merge them into one task and fit every city in a single Python worker.
+    """
     stats = trend_statistics(series, as_of)
-    return stats.groupBy("city").applyInPandas(
+    spread = stats.repartition(series.sparkSession.sparkContext.defaultParallelism, "city")
+    return spread.groupBy("city").applyInPandas(
         lambda key, pdf: _fit_group(key, pdf, steps), schema=TREND_MODEL_SCHEMA)
 
 

@@ -39,8 +39,13 @@ FROM raw_readings WHERE pollutant_type = 'pm25'
 
 
 def write_clean(clean: DataFrame, path: str) -> None:
-    """Write clean readings partitioned by UTC day; a re-run replaces the days it writes."""
-    write_partitioned(ops.with_recorded_date(clean), path, "recorded_date", mode="overwrite")
+    """Write clean readings partitioned by UTC day; a re-run replaces the days it writes.
+
+    Rows without ``recorded_date`` get it here and are laid out by day first.
+    """
+    if "recorded_date" not in clean.columns:
+        clean = ops.with_recorded_date(clean).repartitionByRange("recorded_date", "city", "recorded_at")
+    write_partitioned(clean, path, "recorded_date", mode="overwrite")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +56,7 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
 def build_aqi_clean_job(spark: SparkSession, raw: DataFrame, devices: DataFrame | None,
                         output_path: str) -> DataFrame:
     """Clean, score and write the readings; returns the written table."""
-    write_clean(ops.build_aqi_clean(raw, devices), output_path)
+    write_clean(ops.build_aqi_clean(raw, devices, by_day=True), output_path)
     return read_clean(spark, output_path)
 
 

@@ -49,7 +49,8 @@ def refresh_batch(spark: SparkSession, clean_path: str, gold_path: str, refreshe
         days = touched_days(batch)
         clean = read_clean_table(spark, clean_path, partitioned)
         stamp = refreshed_at if refreshed_at is not None else F.current_timestamp()
-        write_partitioned(recompute_days(clean, days, stamp), gold_path, "report_date", mode="overwrite")
+        rebuilt = recompute_days(clean, days, stamp).repartition("report_date")
+        write_partitioned(rebuilt, gold_path, "report_date", mode="overwrite")
     return refresh
 
 
