@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
-from smogwatch.plans import cleaning, forecasting, ingest, live, summary
+from smogwatch.plans import cleaning, forecasting, ingest, live, quality, summary
 
 CASES = {
     "recent_clean_readings": (live.recent_clean_readings, live.RECENT_CLEAN_READINGS_SQL),
@@ -51,6 +51,8 @@ CASES = {
     "city_series": (forecasting.city_series, forecasting.CITY_SERIES_SQL),
     "forecast_grid": (forecasting.forecast_grid, forecasting.FORECAST_GRID_SQL),
     "forecast_aqi_linear": (forecasting.forecast_aqi_linear, forecasting.FORECAST_AQI_LINEAR_SQL),
+    "station_data_quality": (quality.station_data_quality, quality.STATION_DATA_QUALITY_SQL),
+    "device_fault_report": (quality.device_fault_report, quality.DEVICE_FAULT_REPORT_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
