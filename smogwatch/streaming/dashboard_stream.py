@@ -8,11 +8,14 @@
   watermark, because a city's newest reading may arrive at any time.
 * ``stream_live_alerts``: the newest 20 readings overall.  Each micro-batch
   takes its own top 20 (a per-task top-k) and merges it with the previous
-  feed; the state is 20 rows, never the stream.
+  batch's feed; the state is 20 rows, never the stream.
 
 All three keep their state in versioned sinks (see ``sinks``) and are read
 back at a dashboard clock ``as_of`` with the same recent window as the
-batch views.
+batch views.  The newest-reading and feed sinks store their whole (small)
+state in every version, so a read touches one version.  The trend sink
+stores changed buckets only, so a read scans the versions whose buckets
+fall in the window; a long-running deployment compacts it periodically.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from smogwatch.operators.recent import (
 )
 from smogwatch.sources.schemas import AQI_CLEAN, CLEAN_COLUMNS
 from smogwatch.streaming.sinks import (
-    latest_versions, parquet_stream, read_versions, run_until_caught_up, versioned_writer,
+    latest_versions, newest_batch, parquet_stream, read_batch, read_versions, run_until_caught_up,
+    versioned_writer,
 )
 
 # Readings up to this much older than the newest one seen still update the trend.
@@ -87,14 +91,15 @@ def latest_updates(clean_stream: DataFrame) -> DataFrame:
 def start_latest_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         processing_time: str = "30 seconds"):
+    """Start keeping each city's newest reading; every version stores all cities (one row each)."""
     stream = parquet_stream(spark, clean_path, AQI_CLEAN, max_files_per_trigger)
-    return _start(latest_updates(stream), versioned_writer(sink_path), checkpoint, "update",
+    return _start(latest_updates(stream), versioned_writer(sink_path), checkpoint, "complete",
                   available_now, processing_time)
 
 
 def read_latest(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
     """Each city's newest reading, for cities seen inside the recent window."""
-    current = latest_versions(read_versions(spark, sink_path, LATEST_SCHEMA), ["city"])
+    current = read_batch(spark, sink_path, LATEST_SCHEMA, newest_batch(spark, sink_path))
     flat = current.select("city", *[F.col(f"newest.{c}").alias(c) for c in NEWEST_FIELDS])
     return flat.where(F.col("recorded_at") >= recent_bound(as_of, window)).select(*CLEAN_COLUMNS)
 
@@ -104,20 +109,13 @@ def read_latest(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW
 def alerts_batch(spark: SparkSession, sink_path: str, size: int = ALERT_FEED_SIZE):
     """A ``foreachBatch`` function merging each batch's newest rows into the stored feed."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = read_versions(spark, sink_path, AQI_CLEAN).where(F.col("batch_id") < batch_id)
-        prior = latest_batch_rows(previous).select(*CLEAN_COLUMNS)
+        prior = read_batch(spark, sink_path, AQI_CLEAN, batch_id - 1 if batch_id > 0 else None)
         top = batch.select(*CLEAN_COLUMNS).orderBy(*alert_order()).limit(size)
         feed = top.unionByName(prior).orderBy(*alert_order()).limit(size)
         versioned_writer(sink_path)(feed, batch_id)
     return merge
 
 
-def latest_batch_rows(versions: DataFrame) -> DataFrame:
-    """The rows of the newest stored batch."""
-    newest = versions.agg(F.max("batch_id").alias("_newest"))
-    return versions.join(newest, F.col("batch_id") == F.col("_newest")).drop("_newest")
-
-
 def start_alerts_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         processing_time: str = "30 seconds"):
@@ -127,7 +125,7 @@ def start_alerts_stream(spark: SparkSession, clean_path: str, sink_path: str, ch
 
 def read_alerts(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
     """The current feed at ``as_of``: stored newest rows inside the window, ranked 1..n."""
-    current = latest_batch_rows(read_versions(spark, sink_path, AQI_CLEAN)).select(*CLEAN_COLUMNS)
+    current = read_batch(spark, sink_path, AQI_CLEAN, newest_batch(spark, sink_path)).select(*CLEAN_COLUMNS)
     recent = current.where(F.col("recorded_at") >= recent_bound(as_of, window))
     ranked = recent.withColumn("alert_rank", F.row_number().over(Window.orderBy(*alert_order())).cast(
         IntegerType()))

@@ -6,11 +6,14 @@ format here, so ``versioned_sink`` writes every micro-batch's changed rows
 under its own ``batch_id`` partition, replacing that partition when a
 batch is re-run after a failure; readers take the newest version of each
 key.  Either way the query's checkpoint records which batches committed,
-so a restarted query resumes without losing or repeating input.
+so a restarted query resumes without losing or repeating input.  Sinks
+whose state is small write the whole state as each version, and readers
+read only the newest version's partition.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -19,6 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
+
+
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A path a file stream source can list for table ``name`` of ``tables_dir``.
 
@@ -63,6 +69,24 @@ def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], full)
 
 
+def newest_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest ``batch_id`` stored in a versioned sink, from its file listing alone."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return None
+    ids = [int(m.group(1)) for m in (_BATCH_DIR.search(f) for f in files) if m]
+    return max(ids) if ids else None
+
+
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int | None) -> DataFrame:
+    """The rows one batch stored in a versioned sink; only that partition is read."""
+    versions = read_versions(spark, path, schema)
+    if batch_id is None:
+        return versions.limit(0).drop("batch_id")
+    return versions.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+
+
 def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the newest ``batch_id`` for every key (NULL keys included)."""
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))

@@ -213,3 +213,17 @@ def test_quality_report_counts(spark):
     assert latest.results == 7 + 1 + 1
     m = report["measurement_pages"]
     assert (m.landed_rows, m.responses, m.empty, m.results) == (5, 4, 1, 60 + 5 + 5)
+
+
+def test_crawl_locations_are_the_elements_of_used_pages(spark):
+    rows = (_crawl(spark, 1, [(1, "full"), (2, "short"), (3, "full")])
+            + _crawl(spark, 3, [(1, "full"), (3, "short")])
+            + _crawl(spark, 5, [(2, "short")]))
+    pages = _locations(spark, rows)
+    located = ingest.crawl_locations(pages).collect()
+    per_crawl = {}
+    for r in located:
+        per_crawl.setdefault(r.crawl_id, set()).add((r.page, r.position))
+    assert {k: len(v) for k, v in per_crawl.items()} == {1: 107, 3: 100}
+    assert {page for page, _ in per_crawl[1]} == {1, 2}
+    assert {page for page, _ in per_crawl[3]} == {1}
