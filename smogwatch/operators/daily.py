@@ -81,3 +81,38 @@ def city_daily_snapshot(city_daily: DataFrame) -> DataFrame:
     """
     lowered = city_daily.toDF(*[c.lower() for c in city_daily.columns])
     return dense_rank_small(lowered, "report_date", "date_rank", descending=True, nulls_first=True)
+
+
+# Averages within this distance count as equal when comparing a published day with a rebuild.
+AQI_DRIFT_TOLERANCE = 0.01
+
+
+def city_daily_drift(city_daily: DataFrame, clean: DataFrame, as_of) -> DataFrame:
+    """Per city-day, the current published row against a rebuild from the clean readings.
+
+    ``drift`` is 'only_published', 'only_rebuilt', 'changed' (reading count,
+    dominant risk or average AQI differ; averages by more than 0.01) or
+    'unchanged'.  Both sides have one row per (city, day), so the full outer
+    join is one-to-one.
+    """
+    published = current_city_daily(city_daily).select(
+        F.col("city").alias("_p_city"), F.col("report_date").alias("_p_date"),
+        F.col("avg_aqi").alias("published_avg_aqi"), F.col("reading_count").alias("published_readings"),
+        F.col("dominant_risk").alias("published_risk"))
+    rebuilt = build_city_daily(clean, as_of).select(
+        "city", "report_date", F.col("avg_aqi").alias("rebuilt_avg_aqi"),
+        F.col("reading_count").alias("rebuilt_readings"), F.col("dominant_risk").alias("rebuilt_risk"))
+    joined = rebuilt.join(
+        published, F.col("city").eqNullSafe(F.col("_p_city")) & (F.col("report_date") == F.col("_p_date")), "full")
+    p_avg, r_avg = F.col("published_avg_aqi"), F.col("rebuilt_avg_aqi")
+    avg_differs = (p_avg.isNull() != r_avg.isNull()) | (F.abs(p_avg - r_avg) > AQI_DRIFT_TOLERANCE)
+    changed = ((F.col("published_readings") != F.col("rebuilt_readings"))
+               | ~F.col("published_risk").eqNullSafe(F.col("rebuilt_risk")) | F.coalesce(avg_differs, F.lit(False)))
+    drift = (F.when(F.col("rebuilt_readings").isNull(), F.lit("only_published"))
+             .when(F.col("published_readings").isNull(), F.lit("only_rebuilt"))
+             .when(changed, F.lit("changed")).otherwise(F.lit("unchanged")))
+    return joined.select(
+        F.when(F.col("rebuilt_readings").isNull(), F.col("_p_city")).otherwise(F.col("city")).alias("city"),
+        F.coalesce(F.col("report_date"), F.col("_p_date")).alias("report_date"),
+        "published_avg_aqi", "rebuilt_avg_aqi", "published_readings", "rebuilt_readings",
+        "published_risk", "rebuilt_risk", drift.alias("drift"))

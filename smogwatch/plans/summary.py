@@ -172,3 +172,33 @@ SELECT city, report_date, avg_aqi, livability_score, health_advisory,
        sum(avg_aqi) OVER (PARTITION BY city) AS city_total_aqi
 FROM city_daily
 """
+
+
+def city_daily_drift(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which published city-days a rebuild from the clean readings would change."""
+    return daily_ops.city_daily_drift(read_table(spark, tables_dir, "city_daily"),
+                                      read_table(spark, tables_dir, "aqi_clean"), as_of)
+
+
+CITY_DAILY_DRIFT_SQL = f"""
+WITH published AS ({CURRENT_CITY_DAILY_SQL}),
+rebuilt AS ({BUILD_CITY_DAILY_SQL}),
+joined AS (
+  SELECT r.city AS r_city, p.city AS p_city, r.report_date AS r_date, p.report_date AS p_date,
+         p.avg_aqi AS published_avg_aqi, r.avg_aqi AS rebuilt_avg_aqi,
+         p.reading_count AS published_readings, r.reading_count AS rebuilt_readings,
+         p.dominant_risk AS published_risk, r.dominant_risk AS rebuilt_risk
+  FROM rebuilt r FULL OUTER JOIN published p
+    ON r.city IS NOT DISTINCT FROM p.city AND r.report_date = p.report_date)
+SELECT CASE WHEN rebuilt_readings IS NULL THEN p_city ELSE r_city END AS city,
+       coalesce(r_date, p_date) AS report_date,
+       published_avg_aqi, rebuilt_avg_aqi, published_readings, rebuilt_readings, published_risk, rebuilt_risk,
+       CASE WHEN rebuilt_readings IS NULL THEN 'only_published'
+            WHEN published_readings IS NULL THEN 'only_rebuilt'
+            WHEN published_readings <> rebuilt_readings
+              OR published_risk IS DISTINCT FROM rebuilt_risk
+              OR (published_avg_aqi IS NULL) <> (rebuilt_avg_aqi IS NULL)
+              OR abs(published_avg_aqi - rebuilt_avg_aqi) > 0.01 THEN 'changed'
+            ELSE 'unchanged' END AS drift
+FROM joined
+"""
