@@ -14,8 +14,9 @@ All three keep their state in versioned sinks (see ``sinks``) and are read
 back at a dashboard clock ``as_of`` with the same recent window as the
 batch views.  The newest-reading and feed sinks store their whole (small)
 state in every version, so a read touches one version.  The trend sink
-stores changed buckets only, so a read scans the versions whose buckets
-fall in the window; a long-running deployment compacts it periodically.
+stores the buckets each batch changed plus, every ``TREND_SNAPSHOT_EVERY``
+batches, a snapshot of all buckets, so a read touches one snapshot and at
+most that many change sets.
 """
 
 from __future__ import annotations
@@ -58,19 +59,54 @@ def trend_updates(clean_stream: DataFrame, watermark: str = TREND_WATERMARK) ->
             .select(F.col("w.start").alias("time_bucket"), "city", "aqi_value"))
 
 
+# A snapshot of every bucket's current value is written every this many batches.
+TREND_SNAPSHOT_EVERY = 50
+TREND_KEYS = ["time_bucket", "city"]
+
+
+def current_trend(spark: SparkSession, sink_path: str, through: int | None = None,
+                  snapshot_below: int | None = None) -> DataFrame:
+    """Every bucket's newest value: the newest snapshot plus the changes stored after it.
+
+    ``through`` limits the changes to batches up to that id; ``snapshot_below``
+    limits the snapshot to ones taken before that batch.
+    """
+    snapshot_id = newest_batch(spark, f"{sink_path}/snapshots", below=snapshot_below)
+    versions = read_versions(spark, f"{sink_path}/changes", TREND_SCHEMA)
+    if snapshot_id is not None:
+        versions = versions.where(F.col("batch_id") > F.lit(snapshot_id))
+        snapshot = read_batch(spark, f"{sink_path}/snapshots", TREND_SCHEMA, snapshot_id).withColumn(
+            "batch_id", F.lit(snapshot_id).cast("long"))
+        versions = versions.unionByName(snapshot)
+    if through is not None:
+        versions = versions.where(F.col("batch_id") <= F.lit(through))
+    return latest_versions(versions, TREND_KEYS).select("time_bucket", "city", "aqi_value")
+
+
+def trend_batch(spark: SparkSession, sink_path: str, snapshot_every: int = TREND_SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function storing changed buckets, with a periodic full snapshot."""
+    store_changes = versioned_writer(f"{sink_path}/changes")
+    store_snapshot = versioned_writer(f"{sink_path}/snapshots")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_changes(batch, batch_id)
+        if batch_id % snapshot_every == snapshot_every - 1:
+            store_snapshot(current_trend(spark, sink_path, through=batch_id, snapshot_below=batch_id), batch_id)
+    return write
+
+
 def start_trend_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       processing_time: str = "30 seconds"):
+                       processing_time: str = "30 seconds", snapshot_every: int = TREND_SNAPSHOT_EVERY):
+    """Start keeping the 10-minute city trend current in ``sink_path``."""
     stream = parquet_stream(spark, clean_path, AQI_CLEAN, max_files_per_trigger)
-    return _start(trend_updates(stream), versioned_writer(sink_path), checkpoint, "update",
+    return _start(trend_updates(stream), trend_batch(spark, sink_path, snapshot_every), checkpoint, "update",
                   available_now, processing_time)
 
 
 def read_trend(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
     """The current trend: the newest value of each bucket starting inside the recent window."""
-    current = latest_versions(read_versions(spark, sink_path, TREND_SCHEMA), ["time_bucket", "city"])
-    return current.where(F.col("time_bucket") >= recent_bound(as_of, window)).select(
-        "time_bucket", "city", "aqi_value")
+    return current_trend(spark, sink_path).where(F.col("time_bucket") >= recent_bound(as_of, window))
 
 
 # ---------------------------------------------------------------- newest reading per city

@@ -69,13 +69,18 @@ def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], full)
 
 
-def newest_batch(spark: SparkSession, path: str) -> int | None:
-    """The highest ``batch_id`` stored in a versioned sink, from its file listing alone."""
+def newest_batch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """The highest ``batch_id`` (under ``below`` if given) stored in a versioned sink.
+
+    Found from the file listing alone; no data file is read.
+    """
     try:
         files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None
     ids = [int(m.group(1)) for m in (_BATCH_DIR.search(f) for f in files) if m]
+    if below is not None:
+        ids = [i for i in ids if i < below]
     return max(ids) if ids else None
 
 

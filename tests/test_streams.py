@@ -115,6 +115,19 @@ def test_dashboard_streams_equal_batch_views(spark):
     assert_same_rows(spark_rows(alerts), spark_rows(expected), "stream_live_alerts")
 
 
+def test_trend_snapshots_give_the_same_trend(spark):
+    base = _run_dir()
+    clean = read_table(spark, tables_dir(FOLDER), "aqi_clean")
+    land = _land(clean, "recorded_at", f"{base}/clean", 5)
+    for i in range(5):
+        land(i)
+    dashboard_stream.run(dashboard_stream.start_trend_stream(
+        spark, f"{base}/clean", f"{base}/trend", f"{base}/ck", max_files_per_trigger=1, snapshot_every=2))
+    assert os.path.isdir(f"{base}/trend/snapshots/batch_id=1")
+    trend = dashboard_stream.read_trend(spark, f"{base}/trend", AS_OF)
+    assert_same_rows(spark_rows(trend), spark_rows(recent_ops.aqi_trend(clean, AS_OF)), "snapshots")
+
+
 def test_refresh_replaces_only_touched_days(spark):
     base = _run_dir()
     folder = tables_dir(FOLDER)
