@@ -21,9 +21,9 @@ Two methods share that grid:
   y^2).  Changepoints sit on minute boundaries, so the squared loss over
   those statistics equals the loss over the rows exactly, and the grouped
   pandas step receives at most one row per minute of the window, whatever
-  the number of readings.  Future uncertainty is simulated as in the
-  public Prophet method: new changepoints at the historical rate with
-  Laplace-distributed changes, plus observation noise.
+  the number of readings.  Future uncertainty is simulated as in Taylor
+  and Letham, "Forecasting at Scale" (2018): new changepoints at the
+  historical rate with Laplace-distributed changes, plus observation noise.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ FORECAST_STEPS = 6
 INTERVAL_WIDTH = 0.8
 Z_80 = 1.2816
 
-# Trend-model settings, the defaults of the public additive forecasting method.
+# Trend-model settings: the defaults of the additive model of Taylor and Letham (2018).
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_PRIOR_SCALE = 0.05

@@ -134,7 +134,7 @@ def history_window_measurements(measurement_pages: DataFrame, as_of, lookback=HI
     ).select("response_id", "sensor_id", "position", "recorded_at", "value")
 
 
-# ---------------------------------------------------------------- reference data
+# ---------------------------------------------------------------- lookup data
 
 def station_directory(location_pages: DataFrame) -> DataFrame:
     """One current row per location id: the occurrence on the newest fetched page wins."""
@@ -217,7 +217,7 @@ def raw_rows(location_pages: DataFrame, latest_pages: DataFrame, sensor_pages: D
     """Every latest row followed by every history row (UNION ALL, nothing deduplicated).
 
     ``fetched_from``/``fetched_to`` restrict the latest and history responses
-    to ``fetched_at`` in [from, to); reference data is always read whole.
+    to ``fetched_at`` in [from, to); lookup data is always read whole.
     """
     from smogwatch.functions.timefn import timestamp_lit
     latest, history = latest_pages, measurement_pages

@@ -1,7 +1,7 @@
 """Ingestion queries over the landed API responses.
 
 The flattened views (``latest_entries``, ``sensor_entries``,
-``measurement_entries``), the reference data (``station_directory``,
+``measurement_entries``), the lookup data (``station_directory``,
 ``pm_sensor_entries``), the raw rows of each fetch path, the whole
 ingestion job that appends to the raw readings table, and the validation
 outputs.  The ``*_SQL`` constants state the same results in DuckDB.
@@ -128,7 +128,7 @@ WHERE recorded_at >= {DEFAULT_AS_OF_SQL} - INTERVAL 24 HOURS AND recorded_at <=
 """
 
 
-# ------------------------------------------------------------ reference data
+# ------------------------------------------------------------ lookup data
 
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per monitoring location."""

@@ -1,7 +1,7 @@
 """Streaming ingestion: flatten payload responses into raw rows as they land.
 
 Latest-value and measurement-history responses are file streams; the
-location listings and sensor lists are reference data, re-read by each
+location listings and sensor lists are lookup data, re-read by each
 micro-batch through stream-static joins, so a location listed after its
 readings landed is picked up by later batches.  A response landed twice
 contributes once: each stream drops repeated ``response_id`` values with a
@@ -22,7 +22,7 @@ from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up
 
 def raw_row_stream(latest_stream: DataFrame, measurement_stream: DataFrame, location_pages: DataFrame,
                    sensor_pages: DataFrame, lookback=ops.HISTORY_LOOKBACK, cap: int = ops.HISTORY_CAP) -> DataFrame:
-    """Raw rows of the two response streams, joined to the current reference data."""
+    """Raw rows of the two response streams, joined to the current lookup data."""
     stations = ops.station_directory(location_pages)
     sensors = ops.pm_sensor_entries(sensor_pages)
     latest = ops.latest_raw_rows(latest_stream.dropDuplicates(["response_id"]), stations, dedupe=False)
