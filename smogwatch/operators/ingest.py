@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from smogwatch.functions.timefn import parse_iso_instant, shift, to_interval_micros
+from smogwatch.functions.timefn import parse_iso_instant, shift, timestamp_lit, to_interval_micros, to_micros
 from smogwatch.sources.payloads import (
     LATEST_ELEMENT, LOCATION_ELEMENT, MEASUREMENT_ELEMENT, SENSOR_ELEMENT, explode_once, explode_results, field,
     is_present_value, measurement_structs, parameter_units, resolved_city, results_array,
@@ -125,7 +125,6 @@ def measurement_entries(measurement_pages: DataFrame) -> DataFrame:
 
 def history_window_measurements(measurement_pages: DataFrame, as_of, lookback=HISTORY_LOOKBACK) -> DataFrame:
     """Measurements whose time lies in [as_of - lookback, as_of], both ends inclusive."""
-    from smogwatch.functions.timefn import timestamp_lit, to_micros
     end = to_micros(as_of)
     start = end - to_interval_micros(lookback)
     t = F.col("recorded_at")
@@ -219,7 +218,6 @@ def raw_rows(location_pages: DataFrame, latest_pages: DataFrame, sensor_pages: D
     ``fetched_from``/``fetched_to`` restrict the latest and history responses
     to ``fetched_at`` in [from, to); lookup data is always read whole.
     """
-    from smogwatch.functions.timefn import timestamp_lit
     latest, history = latest_pages, measurement_pages
     if fetched_from is not None:
         latest = latest.where(F.col("fetched_at") >= timestamp_lit(fetched_from))

@@ -7,8 +7,6 @@ The ``*_SQL`` constants state the same results in DuckDB.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators import clean as ops
@@ -19,8 +17,6 @@ from smogwatch.session import run_dir
 from smogwatch.sources.schemas import AQI_CLEAN, CLEAN_COLUMNS
 from smogwatch.sources.tables import read_partitioned, read_table, write_partitioned
 
-log = logging.getLogger(__name__)
-
 DEFAULT_REFRESH_SINCE = "2025-05-01 00:00:00"
 
 

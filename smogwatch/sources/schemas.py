@@ -7,8 +7,7 @@ optional column reads as typed NULLs and a type drift fails loudly.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
-    StructField, StructType, TimestampType,
+    DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 
@@ -87,9 +86,3 @@ CITY_DAILY_COLUMNS = [f.name for f in CITY_DAILY.fields]
 RAW_KEY_COLUMNS = [name for name, _ in RAW_COLUMNS]
 RAW_OUTPUT_COLUMNS = [f.name for f in RAW_READINGS.fields]
 
-__all__ = [
-    "AQI_CLEAN", "CITY_DAILY", "CITY_DAILY_COLUMNS", "CLEAN_COLUMNS", "DEVICE_READINGS",
-    "LATEST_PAGES", "LOCATION_PAGES", "MEASUREMENT_PAGES", "QUARANTINE", "RAW_KEY_COLUMNS",
-    "RAW_OUTPUT", "RAW_OUTPUT_COLUMNS", "RAW_READINGS", "SENSOR_PAGES", "TABLES",
-    "BooleanType",
-]
