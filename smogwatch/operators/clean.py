@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from smogwatch.functions.aqi import aqi_band, band_aqi_value, band_category, band_health_risk
-from smogwatch.functions.timefn import shift, timestamp_lit, utc_date, MICROS_PER_DAY
+from smogwatch.functions.timefn import MICROS_PER_DAY, shift, timestamp_lit, to_micros, utc_date
 from smogwatch.sources.schemas import CLEAN_COLUMNS, RAW_KEY_COLUMNS
 
 # The pollutant the air-quality index is computed from.
@@ -125,6 +125,9 @@ def days_to_refresh(raw: DataFrame, since) -> DataFrame:
     recorded, loaded = F.col("recorded_at"), F.col("loaded_at")
     fresh = raw.where((loaded > timestamp_lit(since)) & (F.col("pollutant_type") == SCORED_POLLUTANT)
                       & recorded.isNotNull())
+    if "load_date" in raw.columns:
+        first_day = F.date_from_unix_date(F.lit(to_micros(since) // MICROS_PER_DAY))
+        fresh = fresh.where(F.col("load_date") >= first_day)
     late = loaded > shift(recorded, MICROS_PER_DAY)
     return (fresh.groupBy("city", utc_date(recorded).alias("report_date"))
             .agg(F.count("*").alias("new_rows"), F.count_if(late).alias("late_rows")))

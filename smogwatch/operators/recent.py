@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from smogwatch.functions.aqi import aqi_color, risk_color
 from smogwatch.functions.labels import python_fixed
-from smogwatch.functions.timefn import ten_minute_bucket, to_interval_micros, to_micros
+from smogwatch.functions.timefn import MICROS_PER_DAY, ten_minute_bucket, to_interval_micros, to_micros
 from smogwatch.operators.ranking import dense_rank_by_time, dense_rank_small
 from smogwatch.sources.schemas import CLEAN_COLUMNS
 
@@ -48,8 +48,17 @@ def recent_bound(as_of, window=RECENT_WINDOW):
 
 
 def recent_readings(clean: DataFrame, as_of, window=RECENT_WINDOW) -> DataFrame:
-    """Clean rows with ``recorded_at >= as_of - window``; rows after ``as_of`` are kept."""
-    return clean.where(F.col("recorded_at") >= recent_bound(as_of, window))
+    """Clean rows with ``recorded_at >= as_of - window``; rows after ``as_of`` are kept.
+
+    On a clean table partitioned by ``recorded_date`` the same bound is also
+    stated on the day, so whole older day folders are never listed or read.
+    """
+    bound_micros = to_micros(as_of) - to_interval_micros(window)
+    recent = clean.where(F.col("recorded_at") >= recent_bound(as_of, window))
+    if "recorded_date" in clean.columns:
+        first_day = F.date_from_unix_date(F.lit(bound_micros // MICROS_PER_DAY))
+        recent = recent.where(F.col("recorded_date") >= first_day)
+    return recent
 
 
 def recent_clean_readings(clean: DataFrame, as_of, window=RECENT_WINDOW) -> DataFrame:

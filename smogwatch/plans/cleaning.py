@@ -46,7 +46,16 @@ def write_clean(clean: DataFrame, path: str) -> None:
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The eight clean columns of a table written by ``write_clean``."""
-    return read_partitioned(spark, path, AQI_CLEAN, "recorded_date").select(*CLEAN_COLUMNS)
+    return read_clean_table(spark, path).select(*CLEAN_COLUMNS)
+
+
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_clean`` with its ``recorded_date`` partition column.
+
+    The dashboard operators accept it directly; their time bounds then prune
+    whole day folders.
+    """
+    return read_partitioned(spark, path, AQI_CLEAN, "recorded_date")
 
 
 def build_aqi_clean_job(spark: SparkSession, raw: DataFrame, devices: DataFrame | None,

@@ -71,3 +71,18 @@ def test_trend_model_is_the_only_grouped_python_step(spark, capsys):
     plan = _plan(forecasting.city_forecasts(spark, tables_dir(FOLDER)), capsys)
     assert "FlatMapGroupsInPandas" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_recent_window_prunes_day_partitions(spark, capsys, tmp_path):
+    from smogwatch.operators import recent
+    from smogwatch.plans.cleaning import read_clean_table, write_clean
+    from smogwatch.sources.tables import read_table
+    out = str(tmp_path / "clean")
+    clean = read_table(spark, tables_dir("odd"), "aqi_clean")
+    write_clean(clean, out)
+    partitioned = read_clean_table(spark, out)
+    trend = recent.aqi_trend(partitioned, "2025-06-01 00:00:00")
+    plan = _plan(trend, capsys)
+    assert "PartitionFilters: [isnotnull(recorded_date" in plan and "(recorded_date#" in plan
+    from conftest import assert_same_rows, spark_rows
+    assert_same_rows(spark_rows(trend), spark_rows(recent.aqi_trend(clean, "2025-06-01 00:00:00")), "pruned")
