@@ -35,10 +35,11 @@ def stream_build_aqi_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed responses into a raw readings table; return the table once caught up."""
     folder = run_dir(spark, "stream_raw_readings")
+    stations, sensors = ingest_stream.lookups_from_pages(
+        read_table(spark, tables_dir, "location_pages"), read_table(spark, tables_dir, "sensor_pages"))
     ingest_stream.run_ingest_stream(
         spark, table_stream_path(tables_dir, "latest_pages"), table_stream_path(tables_dir, "measurement_pages"),
-        read_table(spark, tables_dir, "location_pages"), read_table(spark, tables_dir, "sensor_pages"),
-        f"{folder}/table", f"{folder}/checkpoint")
+        stations, sensors, f"{folder}/table", f"{folder}/checkpoint")
     return read_raw_table(spark, f"{folder}/table")
 
 

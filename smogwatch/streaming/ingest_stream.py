@@ -20,11 +20,19 @@ from smogwatch.sources.schemas import LATEST_PAGES, MEASUREMENT_PAGES, RAW_OUTPU
 from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up
 
 
-def raw_row_stream(latest_stream: DataFrame, measurement_stream: DataFrame, location_pages: DataFrame,
-                   sensor_pages: DataFrame, lookback=ops.HISTORY_LOOKBACK, cap: int = ops.HISTORY_CAP) -> DataFrame:
-    """Raw rows of the two response streams, joined to the current lookup data."""
-    stations = ops.station_directory(location_pages)
-    sensors = ops.pm_sensor_entries(sensor_pages)
+def lookups_from_pages(location_pages: DataFrame, sensor_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The station directory and particulate-sensor lookups derived from landed listings."""
+    return ops.station_directory(location_pages), ops.pm_sensor_entries(sensor_pages)
+
+
+def raw_row_stream(latest_stream: DataFrame, measurement_stream: DataFrame, stations: DataFrame,
+                   sensors: DataFrame, lookback=ops.HISTORY_LOOKBACK, cap: int = ops.HISTORY_CAP) -> DataFrame:
+    """Raw rows of the two response streams, joined to the current lookups.
+
+    ``stations`` has the ``station_directory`` columns and ``sensors`` the
+    ``pm_sensor_entries`` columns; both are re-read by every micro-batch, so
+    compacted lookup tables keep that cost flat.
+    """
     latest = ops.latest_raw_rows(latest_stream.dropDuplicates(["response_id"]), stations, dedupe=False)
     history = ops.history_raw_rows(measurement_stream.dropDuplicates(["response_id"]), sensors, stations,
                                    lookback, cap, dedupe=False)
@@ -32,13 +40,13 @@ def raw_row_stream(latest_stream: DataFrame, measurement_stream: DataFrame, loca
 
 
 def start_ingest_stream(spark: SparkSession, latest_path: str, measurement_path: str,
-                        location_pages: DataFrame, sensor_pages: DataFrame, raw_path: str, checkpoint: str,
+                        stations: DataFrame, sensors: DataFrame, raw_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         processing_time: str = "1 minute"):
     """Start appending raw rows, partitioned by load day, to the table at ``raw_path``."""
     latest = parquet_stream(spark, latest_path, LATEST_PAGES, max_files_per_trigger)
     measurements = parquet_stream(spark, measurement_path, MEASUREMENT_PAGES, max_files_per_trigger)
-    rows = raw_row_stream(latest, measurements, location_pages, sensor_pages)
+    rows = raw_row_stream(latest, measurements, stations, sensors)
     writer = (rows.withColumn("load_date", utc_date(F.col("loaded_at"))).writeStream.format("parquet")
               .option("path", raw_path).option("checkpointLocation", checkpoint)
               .partitionBy("load_date").outputMode("append"))
@@ -46,11 +54,11 @@ def start_ingest_stream(spark: SparkSession, latest_path: str, measurement_path:
     return writer.start()
 
 
-def run_ingest_stream(spark: SparkSession, latest_path: str, measurement_path: str, location_pages: DataFrame,
-                      sensor_pages: DataFrame, raw_path: str, checkpoint: str,
+def run_ingest_stream(spark: SparkSession, latest_path: str, measurement_path: str, stations: DataFrame,
+                      sensors: DataFrame, raw_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> int:
     """Process every landed response available now, then stop; returns the rows appended."""
     query = run_until_caught_up(start_ingest_stream(
-        spark, latest_path, measurement_path, location_pages, sensor_pages, raw_path, checkpoint,
+        spark, latest_path, measurement_path, stations, sensors, raw_path, checkpoint,
         True, max_files_per_trigger))
     return sum(int(p.get("sink", {}).get("numOutputRows", 0) or 0) for p in query.recentProgress)

@@ -74,7 +74,8 @@ def test_ingest_stream_equals_batch_after_restart(spark):
     land_history = _land(history, "fetched_at", f"{base}/history", 3)
     land_latest(0)
     land_history(0)
-    args = (f"{base}/latest", f"{base}/history", locations, sensors, f"{base}/raw", f"{base}/checkpoint")
+    stations, pm_sensors = ingest_stream.lookups_from_pages(locations, sensors)
+    args = (f"{base}/latest", f"{base}/history", stations, pm_sensors, f"{base}/raw", f"{base}/checkpoint")
     ingest_stream.run_ingest_stream(spark, *args)
     land_latest(1)
     land_history(1)
