@@ -331,23 +331,27 @@ def payload_quality_report(location_pages: DataFrame, latest_pages: DataFrame,
     return out
 
 
-def _response_faults(pages: DataFrame, table_name: str) -> DataFrame:
-    ok = F.col("http_status") == 200
-    reason = F.when(~ok, F.lit("http_error")).when(results_array().isNull(), F.lit("unparsable"))
-    return pages.select(
-        F.lit(table_name).alias("table_name"), "response_id",
-        F.lit(None).cast("int").alias("position"), reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
-
+def _faults(pages: DataFrame, table_name: str, rules: dict[str, object]) -> DataFrame:
+    """Quarantine rows of one landing table from a single parse of each body.
 
-def _element_faults(pages: DataFrame, table_name: str, rules: dict[str, object]) -> DataFrame:
+    ``posexplode_outer`` yields one row without an index for a response that
+    has no elements (failed, unparsable or empty) and one row per element
+    otherwise; the first kind carries the response-level reason, the second
+    the element rules.
+    """
     parsed = with_results(pages.select("response_id", "http_status", "body"))
-    el = explode_results(parsed, "response_id")
+    rows = parsed.select(
+        "response_id", "http_status", F.col("results").isNull().alias("_unusable"),
+        F.posexplode_outer("results").alias("_index", "element"))
     e = F.col("element")
-    reasons = F.array(*[F.when(rule(e), F.lit(name)) for name, rule in rules.items()])
-    return el.select(
-        F.lit(table_name).alias("table_name"), "response_id", "position",
-        F.explode(F.array_compact(reasons)).alias("reason"))
+    whole = F.col("_index").isNull()
+    response_reason = (F.when(whole & (F.col("http_status") != 200), F.lit("http_error"))
+                       .when(whole & F.col("_unusable"), F.lit("unparsable")))
+    element_reasons = [F.when(~whole & rule(e), F.lit(name)) for name, rule in rules.items()]
+    position = F.when(~whole, (F.col("_index") + 1).cast("int"))
+    return rows.select(
+        F.lit(table_name).alias("table_name"), "response_id", position.alias("position"),
+        F.explode(F.array_compact(F.array(response_reason, *element_reasons))).alias("reason"))
 
 
 def _no_parameter(e):
@@ -374,14 +378,11 @@ def quarantine_bad_payloads(latest_pages: DataFrame, sensor_pages: DataFrame,
     gives one row per reason.  Response copies count once.
     """
     parts = [
-        _response_faults(latest_pages, "latest_pages"),
-        _response_faults(sensor_pages, "sensor_pages"),
-        _response_faults(measurement_pages, "measurement_pages"),
-        _element_faults(latest_pages, "latest_pages", {
+        _faults(latest_pages, "latest_pages", {
             "no_parameter": _no_parameter, "bad_datetime": _bad_datetime("$.latest.datetime")}),
-        _element_faults(sensor_pages, "sensor_pages", {
+        _faults(sensor_pages, "sensor_pages", {
             "no_parameter": _no_parameter, "bad_sensor_id": _bad_sensor_id}),
-        _element_faults(measurement_pages, "measurement_pages", {
+        _faults(measurement_pages, "measurement_pages", {
             "bad_datetime": _bad_datetime("$.datetime")}),
     ]
     out = parts[0]
