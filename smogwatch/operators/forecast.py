@@ -89,7 +89,8 @@ def eligible_series(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int
     recent = recent_readings(clean, as_of, window).where(
         F.col("city").isNotNull() & F.col("aqi_value").isNotNull())
     series = recent.select("city", F.col("recorded_at").alias("ds"), F.col("aqi_value").alias("y"))
-    return series.join(eligible, "city", "left_semi")
+    # One row per city: bounded by the number of places, not by readings.
+    return series.join(F.broadcast(eligible), "city", "left_semi")
 
 
 def forecast_grid_from(series: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
@@ -130,7 +131,7 @@ def forecast_aqi_linear(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows:
         "city", "a", "b", "n", "xbar", "sxx",
         F.when(usable, F.sqrt(sse / (F.col("n") - 2))).alias("s"), usable.alias("usable"))
     grid = forecast_grid_from(series, steps)
-    joined = grid.join(fits, "city")
+    joined = grid.join(F.broadcast(fits), "city")
     gx = hours_between(timestamp_lit(as_of), F.col("ds"))
     yhat = F.col("a") + F.col("b") * gx
     half = F.lit(Z_80) * F.col("s") * F.sqrt(
@@ -342,7 +343,7 @@ def forecast_trend(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int
     series = eligible_series(clean, as_of, window, min_rows)
     models = fit_trend_models(series, as_of, steps)
     grid = forecast_grid_from(series, steps)
-    joined = grid.join(models, "city", "left")
+    joined = grid.join(F.broadcast(models), "city", "left")
     x = hours_between(timestamp_lit(as_of), F.col("ds"))
     t = (x - F.col("x0")) / F.col("span")
     hinge = F.aggregate(

@@ -88,12 +88,13 @@ def dashboard_kpis(city_daily: DataFrame) -> DataFrame:
 def city_aqi_livability(city_daily: DataFrame) -> DataFrame:
     """Each stored city-day with its AQI, livability and advisory, plus the city's bar total.
 
-    The per-city total is a small aggregate joined back on the city (NULL
+    The per-city total is a small aggregate broadcast back on the city (NULL
     city is its own group), so no city's rows are gathered in one task.
     """
     totals = city_daily.groupBy(F.col("city").alias("_city")).agg(
         F.sum("avg_aqi").alias("city_total_aqi"))
-    joined = city_daily.join(totals, F.col("city").eqNullSafe(F.col("_city")), "left")
+    # One total per city: bounded by the number of places.
+    joined = city_daily.join(F.broadcast(totals), F.col("city").eqNullSafe(F.col("_city")), "left")
     return joined.select("city", "report_date", "avg_aqi", "livability_score",
                          "health_advisory", "city_total_aqi")
 
