@@ -248,22 +248,20 @@ def crawl_page_coverage(location_pages: DataFrame) -> DataFrame:
     n = F.size(results_array())
     pages = (location_pages.select("crawl_id", "page", F.when(results_array().isNotNull(), n).alias("n"))
              .distinct().where(F.col("page") >= 1))
-    ranked = pages.withColumn("_r", F.row_number().over(Window.partitionBy("crawl_id").orderBy("page")))
+    run = Window.partitionBy("crawl_id")
     page, count = F.col("page"), F.col("n")
-    stops = ranked.groupBy("crawl_id").agg(
-        F.count("*").alias("_pages"),
-        F.min(F.when(page != F.col("_r"), F.col("_r"))).alias("_gap"),
-        F.min(F.when(count.isNull() | (count < LOCATION_PAGE_SIZE), page)).alias("_first_stop"),
-    ).select("crawl_id", F.least(
-        F.coalesce(F.col("_gap"), F.col("_pages") + 1),
-        F.coalesce(F.col("_first_stop"), F.col("_pages") + 1)).alias("_stop"))
-    joined = pages.join(stops, "crawl_id")
-    stop = F.col("_stop")
-    at_stop = page == stop
+    ranked = pages.withColumn("_r", F.row_number().over(run.orderBy("page")))
+    # The stop page: the first gap in 1, 2, 3, ... or the first page that is not a full page.
+    beyond = F.count("*").over(run) + 1
+    gap = F.min(F.when(page != F.col("_r"), F.col("_r"))).over(run)
+    first_stop = F.min(F.when(count.isNull() | (count < LOCATION_PAGE_SIZE), page)).over(run)
+    stop = F.least(F.coalesce(gap, beyond), F.coalesce(first_stop, beyond))
+    with_stop = ranked.withColumn("_stop", stop)
+    at_stop = page == F.col("_stop")
     short = at_stop & (count > 0) & (count < LOCATION_PAGE_SIZE)
-    per_run = joined.groupBy("crawl_id").agg(
+    per_run = with_stop.groupBy("crawl_id").agg(
         F.max("_stop").alias("_stop"),
-        F.sum(F.when(page < stop, count).otherwise(0)).alias("_before"),
+        F.sum(F.when(page < F.col("_stop"), count).otherwise(0)).alias("_before"),
         F.max(F.when(short, count)).alias("_short_n"),
         F.max(F.when(at_stop & (count == 0), True)).alias("_empty"),
     )
