@@ -45,6 +45,7 @@ CASES = {
     "history_raw_rows": (ingest.history_raw_rows, ingest.HISTORY_RAW_ROWS_SQL),
     "ingest_raw_readings": (ingest.ingest_raw_readings, ingest.INGEST_RAW_READINGS_SQL),
     "crawl_page_coverage": (ingest.crawl_page_coverage, ingest.CRAWL_PAGE_COVERAGE_SQL),
+    "crawl_locations": (ingest.crawl_locations, ingest.CRAWL_LOCATIONS_SQL),
     "payload_quality_report": (ingest.payload_quality_report, ingest.PAYLOAD_QUALITY_REPORT_SQL),
     "quarantine_bad_payloads": (ingest.quarantine_bad_payloads, ingest.QUARANTINE_BAD_PAYLOADS_SQL),
     "forecast_eligibility": (forecasting.forecast_eligibility, forecasting.FORECAST_ELIGIBILITY_SQL),
