@@ -228,8 +228,14 @@ def _trend(t: np.ndarray, k: float, m: float, cps: np.ndarray, deltas: np.ndarra
     return k * t + m + hinge @ deltas
 
 
-def fit_city_trend(bins: pd.DataFrame, steps: int = FORECAST_STEPS) -> dict:
-    """Fit the trend model of one city from its minute-bin statistics."""
+def trend_design(bins: pd.DataFrame) -> dict:
+    """Scaled quadratic form of the trend model's squared loss, from minute-bin statistics.
+
+    With theta = (k, m, deltas) and t = (x - x0) / span, the model is
+    k t + m + sum_j deltas_j max(t - c_j, 0) on y / y_scale; inside one bin
+    it is linear because changepoints sit on bin starts, so
+    sum over rows of (y - model)^2 = theta' H theta - 2 g' theta + C exactly.
+    """
     bins = bins.sort_values("bin_x").reset_index(drop=True)
     cnt = bins["n"].to_numpy(dtype=float)
     n = float(cnt.sum())
@@ -259,8 +265,7 @@ def fit_city_trend(bins: pd.DataFrame, steps: int = FORECAST_STEPS) -> dict:
         rows = np.linspace(0, hist_size - 1, n_cp + 1).round().astype(int)[1:]
         owner = np.searchsorted(np.cumsum(cnt), rows, side="right")
         cps = np.unique(starts[owner[owner > 0]])
-    J = len(cps)
-    p = 2 + J
+    p = 2 + len(cps)
     H = np.zeros((p, p))
     g = np.zeros(p)
     for b in range(len(bins)):
@@ -270,14 +275,25 @@ def fit_city_trend(bins: pd.DataFrame, steps: int = FORECAST_STEPS) -> dict:
         H += cnt[b] * np.outer(a_vec, a_vec) + st[b] * (np.outer(a_vec, c_vec) + np.outer(c_vec, a_vec)) \
             + stt[b] * np.outer(c_vec, c_vec)
         g += sy_s[b] * a_vec + sty[b] * c_vec
-    theta, sigma = _fit_map(H, g, float(syy_s.sum()), n, J)
+    return {"H": H, "g": g, "C": float(syy_s.sum()), "n": n, "cps": cps, "x0": x0, "x_last": x_last,
+            "span": span, "y_scale": y_scale, "starts": starts, "xmax": bins["xmax"].to_numpy(float)}
+
+
+def fit_city_trend(bins: pd.DataFrame, steps: int = FORECAST_STEPS) -> dict:
+    """Fit the trend model of one city from its minute-bin statistics."""
+    design = trend_design(bins)
+    H, g, n, cps = design["H"], design["g"], design["n"], design["cps"]
+    x0, x_last, span, y_scale = design["x0"], design["x_last"], design["span"], design["y_scale"]
+    starts = design["starts"]
+    J = len(cps)
+    theta, sigma = _fit_map(H, g, design["C"], n, J)
     k, m, deltas = float(theta[0]), float(theta[1]), theta[2:]
 
     # Future band: simulated trend changes at the historical rate plus noise.
     t_future = (x_last + np.arange(1, steps + 1) - x0) / span
     rng = np.random.default_rng(zlib.crc32(str(bins.attrs.get("city", "")).encode()))
     T = float(t_future.max())
-    gaps = np.diff(np.unique(np.concatenate(([0.0], starts, (bins["xmax"].to_numpy(float) - x0) / span))))
+    gaps = np.diff(np.unique(np.concatenate(([0.0], starts, (design["xmax"] - x0) / span))))
     gaps = gaps[gaps > 0]
     dt = float(gaps.min()) if len(gaps) else 1.0
     scale = float(np.mean(np.abs(deltas))) + 1e-8 if J else 1e-8

@@ -93,3 +93,26 @@ def test_fit_failure_stays_with_its_city():
     out = forecast._fit_group(("Broken",), bins, 6)
     assert out.loc[0, "city"] == "Broken"
     assert out.loc[0, "status"] in ("ok", "failed")
+
+
+def test_minute_statistics_give_the_exact_row_loss(spark):
+    import numpy as np
+
+    # Made-up readings: many rows per minute, irregular times, one busy city.
+    rng = np.random.default_rng(7)
+    seconds = np.sort(rng.integers(-6 * 3600, 0, size=400))
+    values = 120 + 0.002 * seconds + rng.normal(0, 15, size=400)
+    rows = [("Busy", AS_OF + dt.timedelta(seconds=int(s)), float(v)) for s, v in zip(seconds, values)]
+    series = spark.createDataFrame(rows, "city string, ds timestamp, y double")
+    bins = forecast.trend_statistics(series, AS_OF).toPandas()
+    design = forecast.trend_design(bins)
+    x = seconds / 3600.0
+    t = (x - design["x0"]) / design["span"]
+    y = values / design["y_scale"]
+    for _ in range(5):
+        theta = rng.normal(0, 1, size=design["H"].shape[0])
+        model = theta[0] * t + theta[1] + np.maximum(t[:, None] - design["cps"], 0.0) @ theta[2:]
+        direct = float(np.sum((y - model) ** 2))
+        quadratic = float(theta @ design["H"] @ theta - 2 * design["g"] @ theta + design["C"])
+        assert quadratic == pytest.approx(direct, rel=1e-8)
+    assert len(design["cps"]) > 0
