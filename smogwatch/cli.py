@@ -4,7 +4,7 @@
     python -m smogwatch run aqi_trend --tables /data/airquality --show 20
     python -m smogwatch run build_city_daily --tables /data/airquality --out /data/out/city_daily
 
-``--out`` writes the result as Parquet (replacing that folder's contents);
+``--out`` writes the result as Parquet to a folder that must not exist yet;
 without it the first ``--show`` rows are printed.  Queries that take a
 dashboard clock accept ``--as-of``.
 """
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     run = commands.add_parser("run", help="run one query")
     run.add_argument("query", choices=sorted(CATALOG))
     run.add_argument("--tables", required=True, help="folder holding one <name>.parquet per table")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--as-of", help="dashboard clock, e.g. '2025-06-01 00:00:00' (UTC)")
     run.add_argument("--master", help="Spark master; default: the environment's")
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["as_of"] = args.as_of
     result = query(spark, args.tables, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
