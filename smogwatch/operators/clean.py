@@ -51,9 +51,7 @@ def _by_day(rows: DataFrame, *order: str) -> DataFrame:
 
     Range partitioning by day first gives every task a contiguous slice of
     days, so a partitioned write produces few files per task; the trailing
-    keys let the sampler split a busy station's day across tasks.  Because
-    the range keys are among the deduplication keys, the following
-    ``distinct`` reuses this shuffle instead of adding its own.
+    keys let the sampler split a busy station's day across tasks.
     """
     dated = rows.withColumn("recorded_date", utc_date(F.col("recorded_at")))
     return dated.repartitionByRange("recorded_date", *order)
@@ -63,16 +61,17 @@ def raw_clean_rows(raw: DataFrame, by_day: bool = False) -> DataFrame:
     """Distinct timestamped PM2.5 raw readings as unscored clean rows.
 
     Copies are rows equal in the ten reading columns (``loaded_at`` aside);
-    grouping treats NULL as equal to NULL and NaN as equal to NaN.  With
-    ``by_day`` the rows keep ``recorded_date`` and are laid out by day.
+    grouping treats NULL as equal to NULL and NaN as equal to NaN.  The
+    ``distinct`` combines map-side, so even a reading stored millions of
+    times reaches the shuffle once per task.  With ``by_day`` the distinct
+    rows keep ``recorded_date`` and are laid out by day for writing.
     """
     readings = raw.where((F.col("pollutant_type") == SCORED_POLLUTANT) & F.col("recorded_at").isNotNull())
-    readings = readings.select(*RAW_KEY_COLUMNS)
+    distinct = readings.select(*RAW_KEY_COLUMNS).distinct()
     extra = []
     if by_day:
-        readings = _by_day(readings, "location_id", "recorded_at")
+        distinct = _by_day(distinct, "location_id", "recorded_at")
         extra = ["recorded_date"]
-    distinct = readings.distinct()
     value = F.col("pollutant_value")
     return distinct.select(
         "city", "recorded_at", F.nanvl(value, F.lit(None).cast("double")).alias("pm25"),
@@ -81,12 +80,11 @@ def raw_clean_rows(raw: DataFrame, by_day: bool = False) -> DataFrame:
 
 def device_clean_rows(devices: DataFrame, by_day: bool = False) -> DataFrame:
     """Distinct timestamped device readings (re-sends removed) as unscored clean rows."""
-    readings = devices.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS)
+    distinct = devices.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS).distinct()
     extra = []
     if by_day:
-        readings = _by_day(readings, "device_id", "recorded_at")
+        distinct = _by_day(distinct, "device_id", "recorded_at")
         extra = ["recorded_date"]
-    distinct = readings.distinct()
     return distinct.select("city", "recorded_at", "pm25", "co2_ppm", "latitude", "longitude", *extra)
 
 
