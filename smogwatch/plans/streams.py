@@ -4,8 +4,11 @@ Each function starts its Structured Streaming job with an ``availableNow``
 trigger over the tables of ``tables_dir`` (read as file streams), writes to
 a new folder under the session's shared folder with its own checkpoint,
 waits until every available input is processed, and returns the resulting
-table as a batch DataFrame.  The same ``start_*`` functions in
-``smogwatch.streaming`` run continuously with a processing-time trigger.
+table as a batch DataFrame.  Stateful streams get one state partition per
+core of the session (a run over a folder, not a long-lived deployment,
+whose state partition count is chosen for its state size).  The same
+``start_*`` functions in ``smogwatch.streaming`` run continuously with a
+processing-time trigger.
 """
 
 from __future__ import annotations
@@ -23,12 +26,16 @@ from smogwatch.streaming import clean_stream, dashboard_stream, ingest_stream, r
 from smogwatch.streaming.sinks import table_stream_path
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_build_aqi_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw and device readings into a clean table; return the table once caught up."""
     folder = run_dir(spark, "stream_aqi_clean")
     clean_stream.run_clean_stream(
         spark, table_stream_path(tables_dir, "raw_readings"), table_stream_path(tables_dir, "device_readings"),
-        f"{folder}/table", f"{folder}/checkpoint")
+        f"{folder}/table", f"{folder}/checkpoint", partitions=_cores(spark))
     return read_clean(spark, f"{folder}/table")
 
 
@@ -39,7 +46,7 @@ def stream_ingest_raw_readings(spark: SparkSession, tables_dir: str) -> DataFram
         read_table(spark, tables_dir, "location_pages"), read_table(spark, tables_dir, "sensor_pages"))
     ingest_stream.run_ingest_stream(
         spark, table_stream_path(tables_dir, "latest_pages"), table_stream_path(tables_dir, "measurement_pages"),
-        stations, sensors, f"{folder}/table", f"{folder}/checkpoint")
+        stations, sensors, f"{folder}/table", f"{folder}/checkpoint", partitions=_cores(spark))
     return read_raw_table(spark, f"{folder}/table")
 
 
@@ -57,7 +64,8 @@ def stream_aqi_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     """Keep the 10-minute city trend from the clean readings stream; read it at ``as_of``."""
     folder = run_dir(spark, "stream_aqi_trend")
     dashboard_stream.run(dashboard_stream.start_trend_stream(
-        spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint"))
+        spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint",
+        partitions=_cores(spark)))
     return dashboard_stream.read_trend(spark, f"{folder}/state", as_of, window)
 
 
@@ -66,7 +74,8 @@ def stream_latest_per_city(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """Keep each city's newest reading from the clean readings stream; read it at ``as_of``."""
     folder = run_dir(spark, "stream_latest_per_city")
     dashboard_stream.run(dashboard_stream.start_latest_stream(
-        spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint"))
+        spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint",
+        partitions=_cores(spark)))
     return dashboard_stream.read_latest(spark, f"{folder}/state", as_of, window)
 
 
@@ -75,5 +84,6 @@ def stream_live_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     """Keep the 20-row alert feed from the clean readings stream; read it at ``as_of``."""
     folder = run_dir(spark, "stream_live_alerts")
     dashboard_stream.run(dashboard_stream.start_alerts_stream(
-        spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint"))
+        spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint",
+        partitions=_cores(spark)))
     return dashboard_stream.read_alerts(spark, f"{folder}/state", as_of, window)

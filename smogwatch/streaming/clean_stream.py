@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from smogwatch.operators.clean import DEVICE_KEY_COLUMNS, SCORED_POLLUTANT, score, with_recorded_date
 from smogwatch.sources.schemas import CLEAN_COLUMNS, DEVICE_READINGS, RAW_KEY_COLUMNS, RAW_READINGS
-from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up
+from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up, state_partitions
 
 
 def _float_key(c: str):
@@ -54,7 +54,7 @@ def clean_stream(raw_stream: DataFrame, device_stream: DataFrame | None) -> Data
 
 def start_clean_stream(spark: SparkSession, raw_path: str, device_path: str | None, clean_path: str,
                        checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                       processing_time: str = "1 minute"):
+                       processing_time: str = "1 minute", partitions: int | None = None):
     """Start the cleaning stream into the clean table at ``clean_path`` (partitioned by UTC day)."""
     raw = parquet_stream(spark, raw_path, RAW_READINGS, max_files_per_trigger)
     devices = (parquet_stream(spark, device_path, DEVICE_READINGS, max_files_per_trigger)
@@ -63,11 +63,13 @@ def start_clean_stream(spark: SparkSession, raw_path: str, device_path: str | No
               .option("path", clean_path).option("checkpointLocation", checkpoint)
               .partitionBy("recorded_date").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def run_clean_stream(spark: SparkSession, raw_path: str, device_path: str | None, clean_path: str,
-                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                     checkpoint: str, max_files_per_trigger: int | None = None,
+                     partitions: int | None = None) -> None:
     """Process every reading available now, then stop."""
     run_until_caught_up(start_clean_stream(spark, raw_path, device_path, clean_path, checkpoint,
-                                           True, max_files_per_trigger))
+                                           True, max_files_per_trigger, partitions=partitions))

@@ -31,7 +31,7 @@ from smogwatch.operators.recent import (
 from smogwatch.sources.schemas import AQI_CLEAN, CLEAN_COLUMNS
 from smogwatch.streaming.sinks import (
     latest_versions, newest_batch, parquet_stream, read_batch, read_versions, run_until_caught_up,
-    versioned_writer,
+    state_partitions, versioned_writer,
 )
 
 # Readings up to this much older than the newest one seen still update the trend.
@@ -43,10 +43,12 @@ TREND_SCHEMA = StructType([
 ])
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, processing_time: str):
+def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, processing_time: str,
+           partitions: int | None = None):
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 # ---------------------------------------------------------------- trend
@@ -97,11 +99,12 @@ def trend_batch(spark: SparkSession, sink_path: str, snapshot_every: int = TREND
 
 def start_trend_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       processing_time: str = "30 seconds", snapshot_every: int = TREND_SNAPSHOT_EVERY):
+                       processing_time: str = "30 seconds", snapshot_every: int = TREND_SNAPSHOT_EVERY,
+                       partitions: int | None = None):
     """Start keeping the 10-minute city trend current in ``sink_path``."""
     stream = parquet_stream(spark, clean_path, AQI_CLEAN, max_files_per_trigger)
     return _start(trend_updates(stream), trend_batch(spark, sink_path, snapshot_every), checkpoint, "update",
-                  available_now, processing_time)
+                  available_now, processing_time, partitions)
 
 
 def read_trend(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
@@ -126,11 +129,11 @@ def latest_updates(clean_stream: DataFrame) -> DataFrame:
 
 def start_latest_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        processing_time: str = "30 seconds"):
+                        processing_time: str = "30 seconds", partitions: int | None = None):
     """Start keeping each city's newest reading; every version stores all cities (one row each)."""
     stream = parquet_stream(spark, clean_path, AQI_CLEAN, max_files_per_trigger)
     return _start(latest_updates(stream), versioned_writer(sink_path), checkpoint, "complete",
-                  available_now, processing_time)
+                  available_now, processing_time, partitions)
 
 
 def read_latest(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
@@ -154,9 +157,11 @@ def alerts_batch(spark: SparkSession, sink_path: str, size: int = ALERT_FEED_SIZ
 
 def start_alerts_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        processing_time: str = "30 seconds"):
+                        processing_time: str = "30 seconds", partitions: int | None = None):
+    """Start keeping the 20-row alert feed current in ``sink_path``."""
     stream = parquet_stream(spark, clean_path, AQI_CLEAN, max_files_per_trigger)
-    return _start(stream, alerts_batch(spark, sink_path), checkpoint, "append", available_now, processing_time)
+    return _start(stream, alerts_batch(spark, sink_path), checkpoint, "append", available_now, processing_time,
+                  partitions)
 
 
 def read_alerts(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:

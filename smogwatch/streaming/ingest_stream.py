@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from smogwatch.functions.timefn import utc_date
 from smogwatch.operators import ingest as ops
 from smogwatch.sources.schemas import LATEST_PAGES, MEASUREMENT_PAGES, RAW_OUTPUT_COLUMNS
-from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up
+from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up, state_partitions
 
 
 def lookups_from_pages(location_pages: DataFrame, sensor_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +42,7 @@ def raw_row_stream(latest_stream: DataFrame, measurement_stream: DataFrame, stat
 def start_ingest_stream(spark: SparkSession, latest_path: str, measurement_path: str,
                         stations: DataFrame, sensors: DataFrame, raw_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        processing_time: str = "1 minute"):
+                        processing_time: str = "1 minute", partitions: int | None = None):
     """Start appending raw rows, partitioned by load day, to the table at ``raw_path``."""
     latest = parquet_stream(spark, latest_path, LATEST_PAGES, max_files_per_trigger)
     measurements = parquet_stream(spark, measurement_path, MEASUREMENT_PAGES, max_files_per_trigger)
@@ -51,14 +51,15 @@ def start_ingest_stream(spark: SparkSession, latest_path: str, measurement_path:
               .option("path", raw_path).option("checkpointLocation", checkpoint)
               .partitionBy("load_date").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def run_ingest_stream(spark: SparkSession, latest_path: str, measurement_path: str, stations: DataFrame,
                       sensors: DataFrame, raw_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> int:
+                      max_files_per_trigger: int | None = None, partitions: int | None = None) -> int:
     """Process every landed response available now, then stop; returns the rows appended."""
     query = run_until_caught_up(start_ingest_stream(
         spark, latest_path, measurement_path, stations, sensors, raw_path, checkpoint,
-        True, max_files_per_trigger))
+        True, max_files_per_trigger, partitions=partitions))
     return sum(int(p.get("sink", {}).get("numOutputRows", 0) or 0) for p in query.recentProgress)

@@ -14,7 +14,8 @@ read only the newest version's partition.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.errors import AnalysisException
@@ -43,6 +44,26 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a streaming query with ``partitions`` shuffle/state partitions.
+
+    A query copies the session's settings when it starts and records its
+    state partition count in the checkpoint on the first start, so the
+    setting is needed only around ``start()`` and is restored right after.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything and stop; re-raise failures."""
     query.awaitTermination()
