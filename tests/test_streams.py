@@ -152,3 +152,21 @@ def test_refresh_replaces_only_touched_days(spark):
     assert_same_rows(spark_rows(result.where(~untouched).select(*keep)), spark_rows(rebuilt.select(*keep)),
                      "touched")
     assert os.path.isdir(f"{base}/checkpoint")
+
+
+def test_refresh_reads_the_clean_stream_output(spark):
+    base = _run_dir()
+    folder = tables_dir("odd")
+    clean_stream.run_clean_stream(spark, table_stream_path(folder, "raw_readings"),
+                                  table_stream_path(folder, "device_readings"), f"{base}/clean", f"{base}/ck1")
+    published = read_table(spark, folder, "city_daily")
+    write_city_daily(published, f"{base}/gold")
+    refresh.run_refresh_stream(spark, f"{base}/clean", f"{base}/clean", f"{base}/gold", f"{base}/ck2",
+                               refreshed_at=AS_OF, partitioned=True)
+    clean = read_clean(spark, f"{base}/clean")
+    touched = [r[0] for r in clean.select(F.to_date("recorded_at")).distinct().collect()]
+    result = read_city_daily(spark, f"{base}/gold")
+    untouched = ~F.col("report_date").isin(*touched)
+    assert_same_rows(spark_rows(result.where(untouched)), spark_rows(published.where(untouched)), "untouched")
+    rebuilt = daily_ops.build_city_daily(clean, AS_OF)
+    assert_same_rows(spark_rows(result.where(~untouched)), spark_rows(rebuilt), "rebuilt")
