@@ -170,3 +170,35 @@ def test_refresh_reads_the_clean_stream_output(spark):
     assert_same_rows(spark_rows(result.where(untouched)), spark_rows(published.where(untouched)), "untouched")
     rebuilt = daily_ops.build_city_daily(clean, AS_OF)
     assert_same_rows(spark_rows(result.where(~untouched)), spark_rows(rebuilt), "rebuilt")
+
+
+def test_feed_survives_a_batch_that_fails_after_writing(spark):
+    import pytest
+
+    from smogwatch.sources.schemas import AQI_CLEAN
+    from smogwatch.streaming.sinks import parquet_stream
+
+    base = _run_dir()
+    clean = read_table(spark, tables_dir(FOLDER), "aqi_clean")
+    land = _land(clean, "recorded_at", f"{base}/clean", 3)
+    for i in range(3):
+        land(i)
+    merge = dashboard_stream.alerts_batch(spark, f"{base}/feed")
+    failed = {"done": False}
+
+    def flaky(batch, batch_id):
+        merge(batch, batch_id)
+        if batch_id == 1 and not failed["done"]:
+            failed["done"] = True
+            raise RuntimeError("made-up failure for the test, after the batch wrote its version")
+
+    def start():
+        stream = parquet_stream(spark, f"{base}/clean", AQI_CLEAN, max_files_per_trigger=1)
+        return (stream.writeStream.foreachBatch(flaky).option("checkpointLocation", f"{base}/ck")
+                .trigger(availableNow=True).start())
+
+    with pytest.raises(Exception):
+        dashboard_stream.run(start())
+    dashboard_stream.run(start())
+    feed = dashboard_stream.read_alerts(spark, f"{base}/feed", AS_OF)
+    assert_same_rows(spark_rows(feed), spark_rows(recent_ops.live_alerts(clean, AS_OF)), "after retry")
