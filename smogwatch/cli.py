@@ -33,7 +33,7 @@ CATALOG = {
                 "aqi_colors")),
         (forecasting, ("forecast_eligibility", "city_series", "forecast_grid", "forecast_aqi_linear",
                        "forecast_aqi", "forecast_interval", "city_forecasts")),
-        (quality, ("station_data_quality", "device_fault_report")),
+        (quality, ("station_data_quality", "device_fault_report", "station_uptime")),
         (streams, ("stream_build_aqi_clean", "stream_ingest_raw_readings", "refresh_city_daily",
                    "stream_aqi_trend", "stream_latest_per_city", "stream_live_alerts")),
     )

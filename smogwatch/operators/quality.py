@@ -1,17 +1,18 @@
 """Data-quality reports over the raw and device reading tables.
 
-Both are two-level aggregations: readings are first grouped by their full
-key (which removes copies and is spread by time, so a busy station is
-split over many tasks), then folded per station or device and UTC day with
-map-side partial aggregates.
+The value and fault reports are two-level aggregations: readings are first
+grouped by their full key (which removes copies and is spread by time, so a
+busy station is split over many tasks), then folded per station or device
+and UTC day with map-side partial aggregates.  The uptime report reduces
+readings to distinct time slots before its per-day window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from smogwatch.functions.aqi import OUTSIDE, aqi_band
-from smogwatch.functions.timefn import MICROS_PER_HOUR, shift, utc_date
+from smogwatch.functions.timefn import MICROS_PER_DAY, MICROS_PER_HOUR, floor_to_seconds, shift, utc_date
 from smogwatch.sources.schemas import RAW_KEY_COLUMNS
 
 # Value the API uses for a missing measurement.
@@ -82,3 +83,41 @@ def device_fault_report(devices: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_readings"),
         (F.max("delay") / F.lit(1_000_000.0)).alias("max_delay_seconds"),
     )
+
+
+# Reading slots of a station's day, in minutes.
+SLOT_MINUTES = 15
+MINUTES_PER_DAY = 24 * 60
+
+
+def station_uptime(raw: DataFrame, slot_minutes: int = SLOT_MINUTES) -> DataFrame:
+    """Per station, pollutant and UTC day: reading slots filled, uptime share and longest silence.
+
+    A slot is a ``slot_minutes`` interval of the day; it is filled when the
+    station stored any reading recorded in it.  ``longest_gap_minutes`` is
+    the longest stretch of the day without a filled slot, the day's start
+    and end included.  The window below sees distinct slots only, at most
+    one day's worth per station, however many readings the station stores.
+    """
+    recorded = F.col("recorded_at")
+    slots = raw.where(recorded.isNotNull()).select(
+        "location_id", "pollutant_type", utc_date(recorded).alias("report_date"),
+        floor_to_seconds(recorded, slot_minutes * 60).alias("slot")).distinct()
+    day = Window.partitionBy("location_id", "pollutant_type", "report_date").orderBy("slot")
+    day_start = F.unix_date("report_date").cast("long") * F.lit(MICROS_PER_DAY)
+    minute_of_day = (F.unix_micros("slot") - day_start) / F.lit(60e6)
+    start = minute_of_day
+    previous_end = F.lag(minute_of_day).over(day) + F.lit(slot_minutes)
+    before = start - F.coalesce(previous_end, F.lit(0.0))
+    with_gaps = slots.withColumn("_minute", minute_of_day).withColumn("_before", before)
+    per_day = with_gaps.groupBy("location_id", "pollutant_type", "report_date").agg(
+        F.count("*").alias("filled_slots"),
+        F.max("_before").alias("_inner_gap"),
+        F.max("_minute").alias("_last"))
+    expected = MINUTES_PER_DAY // slot_minutes
+    tail = F.lit(float(MINUTES_PER_DAY)) - (F.col("_last") + F.lit(slot_minutes))
+    return per_day.select(
+        "location_id", "pollutant_type", "report_date", "filled_slots",
+        F.lit(expected).alias("expected_slots"),
+        (F.col("filled_slots") / F.lit(float(expected))).alias("uptime"),
+        F.greatest(F.col("_inner_gap"), tail).alias("longest_gap_minutes"))

@@ -61,3 +61,26 @@ SELECT device_id, {fill(UTC_DATE_SQL, 'recorded_at')} AS report_date,
 FROM per_reading
 GROUP BY 1, 2
 """
+
+
+def station_uptime(spark: SparkSession, tables_dir: str, slot_minutes: int = ops.SLOT_MINUTES) -> DataFrame:
+    """Per station, pollutant and day: filled 15-minute slots, uptime and longest silence."""
+    return ops.station_uptime(read_table(spark, tables_dir, "raw_readings"), slot_minutes)
+
+
+STATION_UPTIME_SQL = f"""
+WITH slots AS (
+  SELECT DISTINCT location_id, pollutant_type, {fill(UTC_DATE_SQL, 'recorded_at')} AS report_date,
+         to_timestamp((epoch_us(recorded_at) // 900000000) * 900) AS slot
+  FROM raw_readings WHERE recorded_at IS NOT NULL),
+minutes AS (
+  SELECT *, (epoch_us(slot) - epoch_us(CAST(report_date AS TIMESTAMP))) / 60000000.0 AS minute
+  FROM slots),
+gaps AS (
+  SELECT *, minute - coalesce(lag(minute) OVER (PARTITION BY location_id, pollutant_type, report_date
+                                                ORDER BY slot) + 15, 0.0) AS before
+  FROM minutes)
+SELECT location_id, pollutant_type, report_date, count(*) AS filled_slots, 96 AS expected_slots,
+       count(*) / 96.0 AS uptime, greatest(max(before), 1440.0 - (max(minute) + 15)) AS longest_gap_minutes
+FROM gaps GROUP BY location_id, pollutant_type, report_date
+"""

@@ -54,6 +54,7 @@ CASES = {
     "forecast_aqi_linear": (forecasting.forecast_aqi_linear, forecasting.FORECAST_AQI_LINEAR_SQL),
     "station_data_quality": (quality.station_data_quality, quality.STATION_DATA_QUALITY_SQL),
     "device_fault_report": (quality.device_fault_report, quality.DEVICE_FAULT_REPORT_SQL),
+    "station_uptime": (quality.station_uptime, quality.STATION_UPTIME_SQL),
     "city_daily_drift": (summary.city_daily_drift, summary.CITY_DAILY_DRIFT_SQL),
 }
 
