@@ -46,15 +46,14 @@ def score(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
         band_health_risk(band).alias("health_risk"), "latitude", "longitude", *(keep or []))
 
 
-def _by_day(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with their UTC ``recorded_date``, range-partitioned by (day, *order).
+def _by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with their UTC ``recorded_date``, rebalanced by day for a partitioned write.
 
-    Range partitioning by day first gives every task a contiguous slice of
-    days, so a partitioned write produces few files per task; the trailing
-    keys let the sampler split a busy station's day across tasks.
+    The rebalance hashes rows by day, and adaptive execution splits a day
+    that is larger than the target partition size over several tasks and
+    merges small days, so each task writes whole files of few days.
     """
-    dated = rows.withColumn("recorded_date", utc_date(F.col("recorded_at")))
-    return dated.repartitionByRange("recorded_date", *order)
+    return rows.withColumn("recorded_date", utc_date(F.col("recorded_at"))).hint("rebalance", "recorded_date")
 
 
 def raw_clean_rows(raw: DataFrame, by_day: bool = False) -> DataFrame:
@@ -70,7 +69,7 @@ def raw_clean_rows(raw: DataFrame, by_day: bool = False) -> DataFrame:
     distinct = readings.select(*RAW_KEY_COLUMNS).distinct()
     extra = []
     if by_day:
-        distinct = _by_day(distinct, "location_id", "recorded_at")
+        distinct = _by_day(distinct)
         extra = ["recorded_date"]
     value = F.col("pollutant_value")
     return distinct.select(
@@ -83,7 +82,7 @@ def device_clean_rows(devices: DataFrame, by_day: bool = False) -> DataFrame:
     distinct = devices.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS).distinct()
     extra = []
     if by_day:
-        distinct = _by_day(distinct, "device_id", "recorded_at")
+        distinct = _by_day(distinct)
         extra = ["recorded_date"]
     return distinct.select("city", "recorded_at", "pm25", "co2_ppm", "latitude", "longitude", *extra)
 

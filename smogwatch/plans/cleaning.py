@@ -40,7 +40,7 @@ def write_clean(clean: DataFrame, path: str) -> None:
     Rows without ``recorded_date`` get it here and are laid out by day first.
     """
     if "recorded_date" not in clean.columns:
-        clean = ops.with_recorded_date(clean).repartitionByRange("recorded_date", "city", "recorded_at")
+        clean = ops.with_recorded_date(clean).hint("rebalance", "recorded_date")
     write_partitioned(clean, path, "recorded_date", mode="overwrite")
 
 

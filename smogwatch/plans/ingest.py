@@ -237,9 +237,7 @@ def ingest_raw_readings_job(spark: SparkSession, pages: dict[str, DataFrame], ra
     rows = ops.raw_rows(pages["location_pages"], pages["latest_pages"], pages["sensor_pages"],
                         pages["measurement_pages"], fetched_from, fetched_to)
     observation = Observation("ingest_raw_readings")
-    laid_out = (rows.withColumn("load_date", utc_date(F.col("loaded_at")))
-                .repartitionByRange("load_date", "location_id", "recorded_at"))
-    # Observed above the range exchange: the range sampler re-reads what lies below it.
+    laid_out = rows.withColumn("load_date", utc_date(F.col("loaded_at"))).hint("rebalance", "load_date")
     observed = laid_out.observe(observation, F.count(F.lit(1)).alias("appended_rows"))
     observed.write.mode("append").partitionBy("load_date").parquet(raw_path)
     appended = int(observation.get.get("appended_rows", 0) or 0)
@@ -348,7 +346,7 @@ PAYLOAD_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
 def quarantine_bad_payloads_job(pages: dict[str, DataFrame], output_path: str) -> None:
     """Write the quarantined responses and elements to their own table, by landing table."""
     bad = ops.quarantine_bad_payloads(pages["latest_pages"], pages["sensor_pages"], pages["measurement_pages"])
-    (bad.repartitionByRange("table_name", "response_id")
+    (bad.hint("rebalance", "table_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name")
      .parquet(output_path))
 

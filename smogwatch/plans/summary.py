@@ -21,10 +21,10 @@ from smogwatch.sources.tables import read_partitioned, read_table, write_partiti
 def write_city_daily(summary: DataFrame, path: str) -> None:
     """Write (or replace the days of) a city-day table partitioned by ``report_date``.
 
-    The table has one row per city and day, so hashing its rows by day
-    before the write is cheap and leaves one file per day.
+    Rows are rebalanced by day first, so each day is written by one task
+    (or a few, for a day larger than the target partition size).
     """
-    write_partitioned(summary.repartition("report_date"), path, "report_date", mode="overwrite")
+    write_partitioned(summary.hint("rebalance", "report_date"), path, "report_date", mode="overwrite")
 
 
 def read_city_daily(spark: SparkSession, path: str) -> DataFrame:

@@ -49,7 +49,7 @@ def refresh_batch(spark: SparkSession, clean_path: str, gold_path: str, refreshe
         days = touched_days(batch)
         clean = read_clean_table(spark, clean_path, partitioned)
         stamp = refreshed_at if refreshed_at is not None else F.current_timestamp()
-        rebuilt = recompute_days(clean, days, stamp).repartition("report_date")
+        rebuilt = recompute_days(clean, days, stamp).hint("rebalance", "report_date")
         write_partitioned(rebuilt, gold_path, "report_date", mode="overwrite")
     return refresh
 
