@@ -53,7 +53,7 @@ _ELIGIBLE_SERIES = f"""
     SELECT DISTINCT city, ds, false AS is_future FROM series
     UNION ALL
     SELECT city, last_ds + step * INTERVAL 1 HOUR AS ds, true AS is_future
-    FROM (SELECT city, max(ds) AS last_ds FROM series GROUP BY city), range(1, 7) AS steps(step))"""
+    FROM (SELECT city, max(ds) AS last_ds, unnest(range(1, 7)) AS step FROM series GROUP BY city))"""
 
 
 def forecast_grid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, window=RECENT_WINDOW,
