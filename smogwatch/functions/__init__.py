@@ -1,0 +1 @@
+"""Column expressions: AQI scoring, colour rules, display labels and time helpers."""

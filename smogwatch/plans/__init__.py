@@ -1,0 +1 @@
+"""Queries over a folder of tables, each as (spark, tables_dir) -> DataFrame, with reference SQL."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed, restart-safe sinks."""
