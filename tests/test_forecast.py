@@ -88,11 +88,12 @@ def test_degenerate_series_does_not_fail_other_cities(clean):
 def test_fit_failure_stays_with_its_city():
     import pandas as pd
 
-    bins = pd.DataFrame({"n": [1], "sx": [None], "sxx": [None], "sy": [None], "sxy": [None], "syy": [None],
-                         "xmin": [None], "xmax": [None], "yabs": [None], "bin_x": [None]})
+    # Made-up statistics missing the sums of x squared, so the fit cannot run.
+    bins = pd.DataFrame({"n": [3], "sx": [1.0], "sy": [9.0], "sxy": [2.0], "syy": [30.0],
+                         "xmin": [-1.0], "xmax": [0.0], "yabs": [4.0], "bin_x": [-1.0]})
     out = forecast._fit_group(("Broken",), bins, 6)
-    assert out.loc[0, "city"] == "Broken"
-    assert out.loc[0, "status"] in ("ok", "failed")
+    assert out.loc[0, "city"] == "Broken" and out.loc[0, "status"] == "failed"
+    assert "KeyError" in out.loc[0, "message"] and out.loc[0, "n_rows"] == 3
 
 
 def test_minute_statistics_give_the_exact_row_loss(spark):
