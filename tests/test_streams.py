@@ -220,3 +220,26 @@ def test_clean_stream_with_a_wide_dedupe_horizon_equals_batch(spark):
     clean_stream.run_clean_stream(spark, *args, max_files_per_trigger=1, dedupe_horizon="3650 days")
     streamed = read_clean(spark, f"{base}/clean")
     assert_same_rows(spark_rows(streamed), spark_rows(clean_ops.build_aqi_clean(raw, devices)), "horizon")
+
+
+def test_ingest_stream_accepts_responses_out_of_order(spark):
+    base = _run_dir()
+    folder = tables_dir("odd")
+    latest = read_table(spark, folder, "latest_pages")
+    history = read_table(spark, folder, "measurement_pages")
+    stations, pm_sensors = ingest_stream.lookups_from_pages(
+        read_table(spark, folder, "location_pages"), read_table(spark, folder, "sensor_pages"))
+    land_latest = _land(latest, "fetched_at", f"{base}/latest", 3)
+    land_history = _land(history, "fetched_at", f"{base}/history", 3)
+    args = (f"{base}/latest", f"{base}/history", stations, pm_sensors, f"{base}/raw", f"{base}/checkpoint")
+    for i in (2, 0):
+        land_latest(i)
+        land_history(i)
+        ingest_stream.run_ingest_stream(spark, *args)
+    land_latest(1)
+    land_history(1)
+    ingest_stream.run_ingest_stream(spark, *args)
+    streamed = read_raw_table(spark, f"{base}/raw")
+    batch = ingest_ops.raw_rows(read_table(spark, folder, "location_pages"), latest,
+                                read_table(spark, folder, "sensor_pages"), history)
+    assert_same_rows(spark_rows(streamed), spark_rows(batch), "out of order")
