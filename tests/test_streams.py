@@ -243,3 +243,31 @@ def test_ingest_stream_accepts_responses_out_of_order(spark):
     batch = ingest_ops.raw_rows(read_table(spark, folder, "location_pages"), latest,
                                 read_table(spark, folder, "sensor_pages"), history)
     assert_same_rows(spark_rows(streamed), spark_rows(batch), "out of order")
+
+
+def test_a_late_reading_recomputes_its_day(spark):
+    import datetime as dt
+
+    from smogwatch.sources.schemas import AQI_CLEAN
+
+    base = _run_dir()
+    clean = read_table(spark, tables_dir(FOLDER), "aqi_clean")
+    days = [r[0] for r in clean.select(F.to_date("recorded_at").alias("d")).distinct().orderBy("d").collect()]
+    first, second = days[1], days[2]
+    gold = f"{base}/gold"
+    write_city_daily(read_table(spark, tables_dir(FOLDER), "city_daily"), gold)
+    args = (f"{base}/clean", f"{base}/clean", gold, f"{base}/checkpoint")
+    clean.where(F.to_date("recorded_at") == first).write.mode("append").parquet(f"{base}/clean")
+    refresh.run_refresh_stream(spark, *args, refreshed_at=AS_OF)
+    clean.where(F.to_date("recorded_at") == second).write.mode("append").parquet(f"{base}/clean")
+    refresh.run_refresh_stream(spark, *args, refreshed_at=AS_OF)
+    # A made-up reading for the first day that lands after the second day was processed.
+    late = spark.createDataFrame(
+        [("Lahore", dt.datetime.combine(first, dt.time(12, 0)), 499.0, 499.0, None, "CRITICAL", None, None)], AQI_CLEAN)
+    late.write.mode("append").parquet(f"{base}/clean")
+    refresh.run_refresh_stream(spark, *args, refreshed_at=AS_OF)
+    everything = read_table(spark, tables_dir(FOLDER), "aqi_clean").where(
+        F.to_date("recorded_at").isin(first, second)).unionByName(late)
+    expected = daily_ops.build_city_daily(everything, AS_OF)
+    result = read_city_daily(spark, gold).where(F.col("report_date").isin(first, second))
+    assert_same_rows(spark_rows(result), spark_rows(expected), "late day")
