@@ -271,3 +271,28 @@ def test_a_late_reading_recomputes_its_day(spark):
     expected = daily_ops.build_city_daily(everything, AS_OF)
     result = read_city_daily(spark, gold).where(F.col("report_date").isin(first, second))
     assert_same_rows(spark_rows(result), spark_rows(expected), "late day")
+
+
+def test_trend_counts_readings_up_to_a_day_late(spark):
+    import datetime as dt
+
+    from smogwatch.sources.schemas import AQI_CLEAN
+
+    base = _run_dir()
+    newest = dt.datetime(2025, 5, 31, 23, 0)
+
+    def land(minutes_before: int, aqi: float) -> None:
+        # Made-up reading for the test.
+        row = [("Multan", newest - dt.timedelta(minutes=minutes_before), aqi, None, None, "LOW", None, None)]
+        spark.createDataFrame(row, AQI_CLEAN).coalesce(1).write.mode("append").parquet(f"{base}/clean")
+
+    def run() -> None:
+        dashboard_stream.run(dashboard_stream.start_trend_stream(
+            spark, f"{base}/clean", f"{base}/trend", f"{base}/ck", max_files_per_trigger=1))
+
+    land(0, 100.0)
+    run()
+    land(23 * 60, 40.0)
+    run()
+    trend = {r.time_bucket: r.aqi_value for r in dashboard_stream.current_trend(spark, f"{base}/trend").collect()}
+    assert trend == {newest: 100.0, newest - dt.timedelta(hours=23): 40.0}
