@@ -15,6 +15,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.errors import AnalysisException
+
 from smogwatch.plans import cleaning, forecasting, ingest, live, quality, streams, summary
 
 CATALOG = {
@@ -68,7 +70,11 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["as_of"] = args.as_of
     result = query(spark, args.tables, **kwargs)
     if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
+        try:
+            result.write.mode("errorifexists").parquet(args.out)
+        except AnalysisException as error:
+            print(f"smogwatch: cannot write {args.out}: {error}", file=sys.stderr)
+            return 2
     else:
         result.show(args.show, truncate=False)
     return 0
