@@ -113,11 +113,26 @@ def repeated_starts(data: np.ndarray, string: np.ndarray, triggers: np.ndarray)
             head[reach] = head[reach] * np.uint64(MULTIPLIER) + data[start[reach] - before] + np.uint64(1)
         code = (head[active] ^ (head[active] >> np.uint64(31))) + new.cumsum()[active].astype(
             np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        _, which, count = np.unique(code, return_inverse=True, return_counts=True)
-        repeated[start[active[count[which] > 1]] - before] = True
+        repeated[start[active[occurs_again(code, new.cumsum()[active])]] - before] = True
     return repeated
 
 
+def occurs_again(code: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Marks codes that occur more than once; equal ones are in one group, and groups stand together."""
+    if not len(code):
+        return np.empty(0, bool)
+    same = code[1:] == code[:-1]
+    again = np.append(same, False) | np.append(False, same)
+    # Most groups are a pair of neighbours; the others need a sort if a code is still alone.
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    size = np.diff(np.append(first, len(group)))
+    alone = np.add.reduceat(~again, first, dtype=np.int64)
+    left = np.flatnonzero(np.repeat((size > 2) & (alone > 1), size))
+    _, which, count = np.unique(code[left], return_inverse=True, return_counts=True)
+    again[left] = count[which] > 1
+    return again
+
+
 def repeated_windows(strings: list[bytes]) -> list[np.ndarray]:
     """For each string, the places where a window starts that occurs again in any of them."""
     lengths = np.array([len(string) for string in strings])
