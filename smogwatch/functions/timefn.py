@@ -6,10 +6,9 @@ import datetime as _dt
 
 from pyspark.sql import Column, functions as F
 
-# An ISO 8601 date-time with seconds, an optional fraction and a zone that is
+# An ISO 8601 date-time with optional seconds and fraction, and a zone that is
 # 'Z' or an hour:minute offset.  Anything else is not a usable instant.
-ISO_INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -17,9 +16,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """The instant an ISO 8601 text with a zone denotes; NULL for any other text."""
-    return F.when(text.rlike(ISO_INSTANT_REGEX),
-                  F.try_to_timestamp(text, F.lit(ISO_INSTANT_FORMAT)))
+    """The instant an ISO 8601 text with a zone denotes, to the microsecond; NULL for any other text."""
+    with_seconds = F.regexp_replace(text, r"T(\d{2}:\d{2})([Z+-])", "T$1:00$2")
+    return F.when(text.rlike(ISO_INSTANT_REGEX), with_seconds.try_cast("timestamp"))
 
 
 def floor_to_seconds(ts: Column, seconds: int) -> Column:

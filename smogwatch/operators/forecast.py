@@ -90,7 +90,7 @@ def eligible_series(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int
         F.col("city").isNotNull() & F.col("aqi_value").isNotNull())
     series = recent.select("city", F.col("recorded_at").alias("ds"), F.col("aqi_value").alias("y"))
     # One row per city: bounded by the number of places, not by readings.
-    return series.join(F.broadcast(eligible), "city", "left_semi")
+    return series.join(eligible, "city", "left_semi")
 
 
 def forecast_grid_from(series: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
@@ -131,7 +131,7 @@ def forecast_aqi_linear(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows:
         "city", "a", "b", "n", "xbar", "sxx",
         F.when(usable, F.sqrt(sse / (F.col("n") - 2))).alias("s"), usable.alias("usable"))
     grid = forecast_grid_from(series, steps)
-    joined = grid.join(F.broadcast(fits), "city")
+    joined = grid.join(fits, "city")
     gx = hours_between(timestamp_lit(as_of), F.col("ds"))
     yhat = F.col("a") + F.col("b") * gx
     half = F.lit(Z_80) * F.col("s") * F.sqrt(
@@ -178,8 +178,48 @@ TREND_MODEL_SCHEMA = StructType([
 ])
 
 
-def _soft(z: float, lam: float) -> float:
-    return float(np.sign(z) * max(abs(z) - lam, 0.0))
+def solve_penalised(A: np.ndarray, b: np.ndarray, penalty: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """The theta that minimises theta'A theta - b'theta + penalty'|theta|, from a start value.
+
+    Solves for the coefficients that are not zero directly, given their signs.
+    A coefficient whose sign would change stops at zero; then the zero whose
+    slope exceeds its penalty most joins in, until there is none.  A result
+    that misses this optimality test raises an error.
+    """
+    theta = theta.copy()
+    free = penalty == 0
+    sign = np.sign(theta)
+    tolerance = 1e-8 * max(1.0, float(np.abs(b).max()))
+
+    def cost(t: np.ndarray) -> float:
+        return float(t @ A @ t - b @ t + penalty @ np.abs(t))
+
+    for _ in range(50 * len(b)):
+        active = free | (sign != 0)
+        target = np.zeros(len(b))
+        target[active] = np.linalg.lstsq(2 * A[np.ix_(active, active)], (b - penalty * sign)[active], rcond=1e-13)[0]
+        turned = active & ~free & (target * sign < 0)
+        if turned.any():
+            # The best point on the way: the solution itself or where a coefficient reaches zero.
+            steps = [1.0, *(theta[turned] / (theta[turned] - target[turned]))]
+            points = []
+            for step in steps:
+                point = theta + step * (target - theta)
+                point[turned & (np.abs(point) <= 1e-12 * (1 + np.abs(theta)))] = 0.0
+                points.append(point)
+            theta = min(points, key=cost)
+            sign = np.where(free, 0.0, np.sign(theta))
+            continue
+        theta = target
+        slope = 2 * A @ theta - b
+        excess = np.where(active, 0.0, np.abs(slope) - penalty)
+        worst = int(excess.argmax())
+        if excess[worst] <= tolerance:
+            if np.abs(slope + penalty * sign)[active].max(initial=0.0) > 1e3 * tolerance:
+                break
+            return theta
+        sign[worst] = -np.sign(slope[worst])
+    raise ArithmeticError("the trend's coefficients miss their optimality test")
 
 
 def _fit_map(H: np.ndarray, g: np.ndarray, C: float, n: float, n_deltas: int) -> tuple[np.ndarray, float]:
@@ -203,24 +243,13 @@ def _fit_map(H: np.ndarray, g: np.ndarray, C: float, n: float, n_deltas: int) ->
     for _ in range(100):
         A = H / (2 * sigma2) + ridge
         b = g / sigma2
-        for _sweep in range(200):
-            largest = 0.0
-            for i in range(p):
-                if A[i, i] <= 0:
-                    new = 0.0
-                else:
-                    z = b[i] - 2 * (A[i] @ theta - A[i, i] * theta[i])
-                    new = _soft(z, lam[i]) / (2 * A[i, i])
-                largest = max(largest, abs(new - theta[i]))
-                theta[i] = new
-            if largest < 1e-10:
-                break
+        theta = solve_penalised(A, b, lam, theta)
         updated = noise_variance(theta)
         converged = abs(updated - sigma2) <= 1e-12 * max(1.0, sigma2)
         sigma2 = updated
         if converged:
-            break
-    return theta, float(np.sqrt(sigma2))
+            return theta, float(np.sqrt(sigma2))
+    raise ArithmeticError("the noise variance of the trend did not settle")
 
 
 def _trend(t: np.ndarray, k: float, m: float, cps: np.ndarray, deltas: np.ndarray) -> np.ndarray:
@@ -329,7 +358,7 @@ def _fit_group(key, bins: pd.DataFrame, steps: int) -> pd.DataFrame:
         row = fit_city_trend(bins, steps)
     except Exception as error:  # a failed fit stays with its city
         row = {name: None for name in TREND_MODEL_SCHEMA.fieldNames()}
-        row.update(status="failed", message=f"{type(error).__name__}: {error}"[:500],
+        row.update(status="failed", message=f"{type(error).__name__}: {error}",
                    n_rows=int(bins["n"].sum()))
     row["city"] = city
     return pd.DataFrame([row], columns=TREND_MODEL_SCHEMA.fieldNames())
@@ -359,7 +388,7 @@ def forecast_trend(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int
     series = eligible_series(clean, as_of, window, min_rows)
     models = fit_trend_models(series, as_of, steps)
     grid = forecast_grid_from(series, steps)
-    joined = grid.join(F.broadcast(models), "city", "left")
+    joined = grid.join(models, "city", "left")
     x = hours_between(timestamp_lit(as_of), F.col("ds"))
     t = (x - F.col("x0")) / F.col("span")
     hinge = F.aggregate(

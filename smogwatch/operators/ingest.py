@@ -15,9 +15,9 @@ followed by a few keyed steps:
 * the per-response history cap is applied inside each response's array, so
   it needs no shuffle at all;
 * readings are joined to the station directory and the particulate-sensor
-  list by broadcast: both have one row per monitoring location or sensor,
-  a number set by the monitoring network, not by how many readings it
-  produces, so the busiest station's readings never meet in one task.
+  list without a broadcast hint, since both grow with the network: adaptive
+  execution broadcasts them while they are small, and otherwise splits the
+  partition of a very busy station.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ def latest_raw_rows(latest_pages: DataFrame, stations: DataFrame, dedupe: bool =
     """Raw rows from latest-value responses: pm25/pm10 entries with their station's attributes."""
     entries = latest_elements(latest_pages, dedupe).where(F.col("parameter_name").isin(*PM_POLLUTANTS))
     joined = entries.join(
-        F.broadcast(stations.select("location_id", "station_name", "city", "latitude", "longitude")),
+        stations.select("location_id", "station_name", "city", "latitude", "longitude"),
         "location_id", "inner")
     return joined.select(
         "location_id", "station_name", "city", F.lit(COUNTRY_CODE).alias("country_code"),
@@ -204,9 +204,9 @@ def history_raw_rows(measurement_pages: DataFrame, pm_sensors: DataFrame, statio
     """Raw rows from history responses, with sensor pollutant/units and station attributes."""
     history = capped_history(measurement_pages, lookback, cap, dedupe)
     with_sensor = history.join(
-        F.broadcast(pm_sensors.select("sensor_id", "location_id", "pollutant_type", "units")), "sensor_id", "inner")
+        pm_sensors.select("sensor_id", "location_id", "pollutant_type", "units"), "sensor_id", "inner")
     joined = with_sensor.join(
-        F.broadcast(stations.select("location_id", "station_name", "city", "latitude", "longitude")),
+        stations.select("location_id", "station_name", "city", "latitude", "longitude"),
         "location_id", "inner")
     return joined.select(
         "location_id", "station_name", "city", F.lit(COUNTRY_CODE).alias("country_code"),

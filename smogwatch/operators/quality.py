@@ -98,6 +98,8 @@ def station_uptime(raw: DataFrame, slot_minutes: int = SLOT_MINUTES) -> DataFram
     the longest stretch of the day without a filled slot, the day's start
     and end included.  The window below sees distinct slots only, at most
     one day's worth per station, however many readings the station stores.
+    Days without any reading, from a station's first day to the table's last,
+    have no filled slot and a gap of the whole day.
     """
     recorded = F.col("recorded_at")
     slots = raw.where(recorded.isNotNull()).select(
@@ -116,8 +118,19 @@ def station_uptime(raw: DataFrame, slot_minutes: int = SLOT_MINUTES) -> DataFram
         F.max("_minute").alias("_last"))
     expected = MINUTES_PER_DAY // slot_minutes
     tail = F.lit(float(MINUTES_PER_DAY)) - (F.col("_last") + F.lit(slot_minutes))
+    keys = ["location_id", "pollutant_type", "report_date"]
+    last_day = slots.agg(F.max("report_date")).first()[0]
+    every_day = slots.groupBy("location_id", "pollutant_type").agg(
+        F.min("report_date").alias("first_day")).select(
+        "location_id", "pollutant_type",
+        F.explode(F.sequence("first_day", F.lit(last_day).cast("date"))).alias("report_date"))
+    found = per_day.withColumn("_gap", F.greatest(F.col("_inner_gap"), tail))
+    same_day = [F.col(f"d.{key}").eqNullSafe(F.col(f"f.{key}")) for key in keys]
+    per_day = every_day.alias("d").join(found.alias("f"), same_day, "left").select(
+        *(f"d.{key}" for key in keys), F.coalesce("filled_slots", F.lit(0)).alias("filled_slots"),
+        F.coalesce("_gap", F.lit(float(MINUTES_PER_DAY))).alias("longest_gap_minutes"))
     return per_day.select(
-        "location_id", "pollutant_type", "report_date", "filled_slots",
+        *keys, "filled_slots",
         F.lit(expected).alias("expected_slots"),
         (F.col("filled_slots") / F.lit(float(expected))).alias("uptime"),
-        F.greatest(F.col("_inner_gap"), tail).alias("longest_gap_minutes"))
+        "longest_gap_minutes")

@@ -63,4 +63,4 @@ def dense_rank_small(df: DataFrame, column: str, out: str, descending: bool = Tr
         order = value.asc_nulls_first() if nulls_first else value.asc_nulls_last()
     ranks = df.select(F.col(column).alias("_value")).distinct().select(
         "_value", F.dense_rank().over(Window.orderBy(order)).cast("int").alias(out))
-    return df.join(F.broadcast(ranks), F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+    return df.join(ranks, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")

@@ -35,13 +35,13 @@ FROM raw_readings WHERE pollutant_type = 'pm25'
 
 
 def write_clean(clean: DataFrame, path: str) -> None:
-    """Write clean readings partitioned by UTC day; a re-run replaces the days it writes.
+    """Write clean readings partitioned by UTC day; a re-run replaces the whole table.
 
     Rows without ``recorded_date`` get it here and are laid out by day first.
     """
     if "recorded_date" not in clean.columns:
         clean = ops.with_recorded_date(clean).hint("rebalance", "recorded_date")
-    write_partitioned(clean, path, "recorded_date", mode="overwrite")
+    write_partitioned(clean, path, "recorded_date")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

@@ -53,8 +53,8 @@ UTC_DATE_SQL = "CAST(timezone('UTC', {x}) AS DATE)"
 TEN_MINUTE_BUCKET_SQL = "to_timestamp((epoch_us({x}) // 600000000) * 600)"
 
 # Instant of an ISO 8601 text {x} with a 'Z' or +hh:mm zone; NULL for other text.
-ISO_INSTANT_SQL = (r"CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}"
-                   r"(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})') THEN TRY_CAST({x} AS TIMESTAMPTZ) END")
+ISO_INSTANT_SQL = (r"CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}"
+                   r"(\.\d+)?)?(Z|[+-]\d{{2}}:\d{{2}})') THEN TRY_CAST({x} AS TIMESTAMPTZ) END")
 
 
 def fill(template: str, x: str) -> str:

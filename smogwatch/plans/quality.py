@@ -79,8 +79,17 @@ minutes AS (
 gaps AS (
   SELECT *, minute - coalesce(lag(minute) OVER (PARTITION BY location_id, pollutant_type, report_date
                                                 ORDER BY slot) + 15, 0.0) AS before
-  FROM minutes)
-SELECT location_id, pollutant_type, report_date, count(*) AS filled_slots, 96 AS expected_slots,
-       count(*) / 96.0 AS uptime, greatest(max(before), 1440.0 - (max(minute) + 15)) AS longest_gap_minutes
-FROM gaps GROUP BY location_id, pollutant_type, report_date
+  FROM minutes),
+found AS (
+  SELECT location_id, pollutant_type, report_date, count(*) AS filled,
+         greatest(max(before), 1440.0 - (max(minute) + 15)) AS gap
+  FROM gaps GROUP BY ALL),
+days AS (
+  SELECT location_id, pollutant_type, CAST(unnest(generate_series(
+           CAST(min(report_date) AS TIMESTAMP), (SELECT CAST(max(report_date) AS TIMESTAMP) FROM slots),
+           INTERVAL 1 DAY)) AS DATE) AS report_date
+  FROM slots GROUP BY location_id, pollutant_type)
+SELECT location_id, pollutant_type, report_date, coalesce(filled, 0) AS filled_slots, 96 AS expected_slots,
+       coalesce(filled, 0) / 96.0 AS uptime, coalesce(gap, 1440.0) AS longest_gap_minutes
+FROM days LEFT JOIN found USING (location_id, pollutant_type, report_date)
 """

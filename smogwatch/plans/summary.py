@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smogwatch.operators import daily as daily_ops
+from smogwatch.operators import exposure as exposure_ops
 from smogwatch.operators import kpis as kpi_ops
 from smogwatch.plans.common import DEFAULT_AS_OF, DEFAULT_AS_OF_SQL, UTC_DATE_SQL, fill
 from smogwatch.session import run_dir
@@ -19,12 +20,12 @@ from smogwatch.sources.tables import read_partitioned, read_table, write_partiti
 
 
 def write_city_daily(summary: DataFrame, path: str) -> None:
-    """Write (or replace the days of) a city-day table partitioned by ``report_date``.
+    """Write (or replace) a city-day table partitioned by ``report_date``.
 
     Rows are rebalanced by day first, so each day is written by one task
     (or a few, for a day larger than the target partition size).
     """
-    write_partitioned(summary.hint("rebalance", "report_date"), path, "report_date", mode="overwrite")
+    write_partitioned(summary.hint("rebalance", "report_date"), path, "report_date")
 
 
 def read_city_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -174,6 +175,12 @@ FROM city_daily
 """
 
 
+def city_exposure_hours(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        max_gap="6 hours") -> DataFrame:
+    """Hours each city spent in every AQI category, by UTC day."""
+    return exposure_ops.city_exposure_hours(read_table(spark, tables_dir, "aqi_clean"), as_of, max_gap)
+
+
 def city_daily_drift(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Which published city-days a rebuild from the clean readings would change."""
     return daily_ops.city_daily_drift(read_table(spark, tables_dir, "city_daily"),

@@ -1,9 +1,8 @@
 """Readers and writers for the library's tables.
 
 Every read uses a declared schema.  Writes are Parquet, partitioned by a UTC
-date column so that time filters prune whole folders; re-running a build
-replaces exactly the partitions it writes (dynamic partition overwrite), and
-appends go through Spark's commit protocol so a failed task leaves no rows.
+date column so that time filters prune whole folders; a full build replaces
+its table, a refresh only the partitions it writes, and appends go through Spark's commit protocol so a failed task leaves no rows.
 """
 
 from __future__ import annotations
@@ -24,28 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name), TABLES[name])
 
 
-# Largest number of scan splits for which ``read_spread`` spreads a table.
-SPREAD_MAX_SPLITS = 16
-
-
-def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` for CPU-heavy per-row work, such as parsing JSON bodies.
-
-    A large table already scans as many tasks and is returned as is.  A
-    table that scans as at most ``SPREAD_MAX_SPLITS`` splits (one small
-    file is one split, at most a few hundred MB each), fewer than the
-    session's default parallelism, is spread round-robin over that many
-    tasks, so the parse uses every core; the shuffle moves an input that is
-    small by that bound.
-    """
-    df = read_table(spark, tables_dir, name)
-    parallelism = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits <= SPREAD_MAX_SPLITS and splits < parallelism:
-        df = df.repartition(parallelism)
-    return df
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with ``schema``; only the declared columns are kept."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -59,16 +36,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_partitioned(df: DataFrame, path: str, partition_column: str,
-                      mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_column``.
+                      keep_other_partitions: bool = False) -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_column``, replacing the table.
 
-    ``overwrite`` replaces only the partitions present in ``df``; other
-    partitions of an existing table are kept.  ``append`` adds files.
+    With ``keep_other_partitions`` only the partitions present in ``df`` are
+    replaced.
     """
-    writer = df.write.mode(mode).partitionBy(partition_column)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    overwrite = "dynamic" if keep_other_partitions else "static"
+    (df.write.mode("overwrite").partitionBy(partition_column)
+     .option("partitionOverwriteMode", overwrite).parquet(path))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType,

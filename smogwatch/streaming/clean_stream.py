@@ -26,8 +26,7 @@ def _float_key(c: str):
     return F.when(F.isnan(v), F.lit(float("nan"))).when(v == 0, F.lit(0.0)).otherwise(v)
 
 
-def _dedupe(stream: DataFrame, keys: list[str], doubles: set[str], arrival: str,
-            horizon: str | None) -> DataFrame:
+def _dedupe(stream: DataFrame, keys: list[str], doubles: set[str]) -> DataFrame:
     key_cols = []
     for c in keys:
         if c in doubles:
@@ -35,47 +34,37 @@ def _dedupe(stream: DataFrame, keys: list[str], doubles: set[str], arrival: str,
             key_cols.append(f"_k_{c}")
         else:
             key_cols.append(c)
-    if horizon is None:
-        deduped = stream.dropDuplicates(key_cols)
-    else:
-        deduped = stream.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark(key_cols)
-    return deduped.drop(*[k for k in key_cols if k.startswith("_k_")])
+    return stream.dropDuplicates(key_cols).drop(*[k for k in key_cols if k.startswith("_k_")])
 
 
-def clean_stream(raw_stream: DataFrame, device_stream: DataFrame | None,
-                 dedupe_horizon: str | None = None) -> DataFrame:
+def clean_stream(raw_stream: DataFrame, device_stream: DataFrame | None) -> DataFrame:
     """Deduplicated, scored clean rows of the raw (and device) reading streams.
 
-    By default every reading key ever seen stays in the state, so a repeat
-    is dropped however late it arrives.  With ``dedupe_horizon`` (such as
-    '7 days') keys leave the state once arrivals have moved that far past
-    them: the state stays bounded, and a repeat arriving later than the
-    horizon after its first copy is kept.
+    Every reading key ever seen stays in the state, so a repeat is dropped
+    however late it arrives.
     """
     raw = raw_stream.where((F.col("pollutant_type") == SCORED_POLLUTANT) & F.col("recorded_at").isNotNull())
-    raw = _dedupe(raw.select(*RAW_KEY_COLUMNS, "loaded_at"), RAW_KEY_COLUMNS,
-                  {"latitude", "longitude", "pollutant_value"}, "loaded_at", dedupe_horizon)
+    raw = _dedupe(raw.select(*RAW_KEY_COLUMNS), RAW_KEY_COLUMNS,
+                  {"latitude", "longitude", "pollutant_value"})
     rows = raw.select(
         "city", "recorded_at",
         F.nanvl(F.col("pollutant_value"), F.lit(None).cast("double")).alias("pm25"),
         F.lit(None).cast("double").alias("co2_ppm"), "latitude", "longitude")
     if device_stream is not None:
-        devices = device_stream.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS, "received_at")
-        devices = _dedupe(devices, DEVICE_KEY_COLUMNS, {"pm25", "co2_ppm", "latitude", "longitude"},
-                          "received_at", dedupe_horizon)
+        devices = device_stream.where(F.col("recorded_at").isNotNull()).select(*DEVICE_KEY_COLUMNS)
+        devices = _dedupe(devices, DEVICE_KEY_COLUMNS, {"pm25", "co2_ppm", "latitude", "longitude"})
         rows = rows.unionByName(devices.select("city", "recorded_at", "pm25", "co2_ppm", "latitude", "longitude"))
     return score(rows).select(*CLEAN_COLUMNS)
 
 
 def start_clean_stream(spark: SparkSession, raw_path: str, device_path: str | None, clean_path: str,
                        checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                       processing_time: str = "1 minute", partitions: int | None = None,
-                       dedupe_horizon: str | None = None):
+                       processing_time: str = "1 minute", partitions: int | None = None):
     """Start the cleaning stream into the clean table at ``clean_path`` (partitioned by UTC day)."""
     raw = parquet_stream(spark, raw_path, RAW_READINGS, max_files_per_trigger)
     devices = (parquet_stream(spark, device_path, DEVICE_READINGS, max_files_per_trigger)
                if device_path else None)
-    writer = (with_recorded_date(clean_stream(raw, devices, dedupe_horizon)).writeStream.format("parquet")
+    writer = (with_recorded_date(clean_stream(raw, devices)).writeStream.format("parquet")
               .option("path", clean_path).option("checkpointLocation", checkpoint)
               .partitionBy("recorded_date").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -85,8 +74,7 @@ def start_clean_stream(spark: SparkSession, raw_path: str, device_path: str | No
 
 def run_clean_stream(spark: SparkSession, raw_path: str, device_path: str | None, clean_path: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
-                     partitions: int | None = None, dedupe_horizon: str | None = None) -> None:
+                     partitions: int | None = None) -> None:
     """Process every reading available now, then stop."""
     run_until_caught_up(start_clean_stream(spark, raw_path, device_path, clean_path, checkpoint,
-                                           True, max_files_per_trigger, partitions=partitions,
-                                           dedupe_horizon=dedupe_horizon))
+                                           True, max_files_per_trigger, partitions=partitions))

@@ -13,9 +13,11 @@ so they are broadcast to prune the clean table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from smogwatch.functions.timefn import utc_date
+from smogwatch.functions.timefn import timestamp_lit, utc_date
 from smogwatch.operators.daily import build_city_daily
 from smogwatch.sources.schemas import AQI_CLEAN
 from smogwatch.sources.tables import read_parquet, read_partitioned, write_partitioned
@@ -28,10 +30,20 @@ def touched_days(readings: DataFrame) -> DataFrame:
 
 
 def recompute_days(clean: DataFrame, days: DataFrame, refreshed_at: Column | str) -> DataFrame:
-    """City-day rows of the given days, rebuilt from every clean reading of those days."""
-    day = "recorded_date" if "recorded_date" in clean.columns else None
-    key = F.col(day) if day else utc_date(F.col("recorded_at"))
-    of_days = clean.join(F.broadcast(days), key == days["report_date"], "left_semi")
+    """City-day rows of the given days, rebuilt from every clean reading of those days.
+
+    The days are calendar dates, so they are few; as literals they let the
+    scan skip the partitions, or the row groups, of all other days.
+    """
+    dates = sorted(row["report_date"] for row in days.where("report_date is not null").collect())
+    if "recorded_date" in clean.columns:
+        of_days = clean.where(F.col("recorded_date").isin(dates))
+    else:
+        recorded = F.col("recorded_at")
+        of_days = clean.where(utc_date(recorded).isin(dates))
+        if dates:
+            of_days = of_days.where((recorded >= timestamp_lit(f"{dates[0]} 00:00:00"))
+                                    & (recorded < timestamp_lit(f"{dates[-1] + dt.timedelta(days=1)} 00:00:00")))
     return build_city_daily(of_days.select(*AQI_CLEAN.fieldNames()), refreshed_at)
 
 
@@ -50,7 +62,7 @@ def refresh_batch(spark: SparkSession, clean_path: str, gold_path: str, refreshe
         clean = read_clean_table(spark, clean_path, partitioned)
         stamp = refreshed_at if refreshed_at is not None else F.current_timestamp()
         rebuilt = recompute_days(clean, days, stamp).hint("rebalance", "report_date")
-        write_partitioned(rebuilt, gold_path, "report_date", mode="overwrite")
+        write_partitioned(rebuilt, gold_path, "report_date", keep_other_partitions=True)
     return refresh
 
 

@@ -86,7 +86,9 @@ def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFra
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -97,7 +99,9 @@ def newest_batch(spark: SparkSession, path: str, below: int | None = None) -> in
     """
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     ids = [int(m.group(1)) for m in (_BATCH_DIR.search(f) for f in files) if m]
     if below is not None:

@@ -1,10 +1,8 @@
-"""Shared working folders and scan spreading."""
+"""Shared working folders."""
 
 from __future__ import annotations
 
-from conftest import tables_dir
 from smogwatch.session import run_dir, shared_dir
-from smogwatch.sources.tables import SPREAD_MAX_SPLITS, read_spread, read_table
 
 
 def test_jobs_write_under_the_configured_shared_folder(spark):
@@ -12,11 +10,3 @@ def test_jobs_write_under_the_configured_shared_folder(spark):
     assert base == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first != second and first.startswith(base + "/smogwatch/job/")
-
-
-def test_a_one_file_table_is_spread_over_the_cores(spark):
-    whole = read_table(spark, tables_dir("sf0.01"), "latest_pages")
-    assert whole.rdd.getNumPartitions() <= SPREAD_MAX_SPLITS
-    spread = read_spread(spark, tables_dir("sf0.01"), "latest_pages")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread.count() == whole.count()

@@ -204,24 +204,6 @@ def test_feed_survives_a_batch_that_fails_after_writing(spark):
     assert_same_rows(spark_rows(feed), spark_rows(recent_ops.live_alerts(clean, AS_OF)), "after retry")
 
 
-def test_clean_stream_with_a_wide_dedupe_horizon_equals_batch(spark):
-    base = _run_dir()
-    raw = read_table(spark, tables_dir("odd"), "raw_readings")
-    devices = read_table(spark, tables_dir("odd"), "device_readings")
-    land_raw = _land(raw, "loaded_at", f"{base}/raw", 3)
-    land_dev = _land(devices, "received_at", f"{base}/devices", 3)
-    args = (f"{base}/raw", f"{base}/devices", f"{base}/clean", f"{base}/checkpoint")
-    land_raw(0)
-    land_dev(0)
-    clean_stream.run_clean_stream(spark, *args, dedupe_horizon="3650 days")
-    for i in (1, 2):
-        land_raw(i)
-        land_dev(i)
-    clean_stream.run_clean_stream(spark, *args, max_files_per_trigger=1, dedupe_horizon="3650 days")
-    streamed = read_clean(spark, f"{base}/clean")
-    assert_same_rows(spark_rows(streamed), spark_rows(clean_ops.build_aqi_clean(raw, devices)), "horizon")
-
-
 def test_ingest_stream_accepts_responses_out_of_order(spark):
     base = _run_dir()
     folder = tables_dir("odd")
