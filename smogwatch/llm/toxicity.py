@@ -71,7 +71,22 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
     return partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _logistic_fit(rows: np.ndarray, columns: np.ndarray, ratios: np.ndarray, toxic: np.ndarray,
+def _feature_rows(sample: DataFrame, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text holds which of the ``kept`` features (text and feature numbers), and the labels."""
+    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(1 << FEATURE_BITS, bool)
+        table[kept] = True
+        for batch in batches:
+            found = [np.searchsorted(kept, kept_features(text, table)).astype(np.int32) for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "size": [len(row) for row in found],
+                                "found": [row.tobytes() for row in found]})
+
+    rows = sample.mapInPandas(present, "toxic int, size int, found binary").toPandas()
+    return (np.repeat(np.arange(len(rows), dtype=np.int32), rows["size"]),
+            np.frombuffer(b"".join(rows["found"]), np.int32), rows["toxic"].to_numpy())
+
+
+def _logistic_fit(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, ratios: np.ndarray,
                   steps: int = 150, rate: float = 0.3) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge logistic regression on the sparse ratio-scaled features."""
     values = ratios[columns]
@@ -119,18 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
               - np.log((features["clean"] + 1) / (n_rows - n_toxic + 2))).to_numpy()
     kept = features["feature"].to_numpy()
 
-    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(1 << FEATURE_BITS, bool)
-        table[kept] = True
-        for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"],
-                                "found": [kept_features(text, table) for text in batch["text"]]})
-
-    rows = sample.mapInPandas(present, "toxic int, found array<long>").toPandas()
-    lengths = rows["found"].map(len)
-    columns = np.searchsorted(kept, np.concatenate(rows["found"].to_list()).astype(np.int64))
-    weights, bias = _logistic_fit(np.repeat(np.arange(len(rows)), lengths), columns, ratios,
-                                  rows["toxic"].to_numpy())
+    weights, bias = _logistic_fit(*_feature_rows(sample, kept), ratios)
     return ToxicityModel(kept, weights * ratios, bias)
 
 
