@@ -9,6 +9,8 @@ aggregates, never readings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from smogwatch.functions.aqi import risk_severity
@@ -17,6 +19,22 @@ from smogwatch.operators.ranking import dense_rank_small
 from smogwatch.sources.schemas import CITY_DAILY_COLUMNS
 
 
+def on_days(readings: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Readings recorded on one of the UTC ``dates``.
+
+    The dates are literals, so the scan skips the partitions, or the row
+    groups, of all other days.
+    """
+    if "recorded_date" in readings.columns:
+        return readings.where(F.col("recorded_date").isin(dates))
+    recorded = F.col("recorded_at")
+    found = readings.where(utc_date(recorded).isin(dates))
+    if dates:
+        found = found.where((recorded >= timestamp_lit(f"{min(dates)} 00:00:00"))
+                            & (recorded < timestamp_lit(f"{max(dates) + dt.timedelta(days=1)} 00:00:00")))
+    return found
+
+
 def _mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total / count)
 

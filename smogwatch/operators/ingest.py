@@ -162,17 +162,30 @@ def pm_sensor_entries(sensor_pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- raw rows
 
+def latest_readings(latest_pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Particulate readings of latest-value responses, still without station attributes."""
+    return latest_elements(latest_pages, dedupe).where(F.col("parameter_name").isin(*PM_POLLUTANTS)).select(
+        "location_id", F.col("parameter_name").alias("pollutant_type"), F.col("value").alias("pollutant_value"),
+        F.col("units").alias("unit"), "recorded_at", F.col("fetched_at").alias("loaded_at"))
+
+
+def with_sensors(measurements: DataFrame, pm_sensors: DataFrame) -> DataFrame:
+    """Readings, as in ``latest_readings``, of the measurements of particulate sensors."""
+    return measurements.join(pm_sensors.select("sensor_id", "location_id", "pollutant_type", "units"),
+                             "sensor_id").select(
+        "location_id", "pollutant_type", F.col("value").alias("pollutant_value"), F.col("units").alias("unit"),
+        "recorded_at", F.col("fetched_at").alias("loaded_at"))
+
+
+def with_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Raw rows: readings of listed stations with the station's attributes."""
+    return readings.join(stations.select("location_id", "station_name", "city", "latitude", "longitude"),
+                         "location_id").withColumn("country_code", F.lit(COUNTRY_CODE)).select(*RAW_OUTPUT_COLUMNS)
+
+
 def latest_raw_rows(latest_pages: DataFrame, stations: DataFrame, dedupe: bool = True) -> DataFrame:
     """Raw rows from latest-value responses: pm25/pm10 entries with their station's attributes."""
-    entries = latest_elements(latest_pages, dedupe).where(F.col("parameter_name").isin(*PM_POLLUTANTS))
-    joined = entries.join(
-        stations.select("location_id", "station_name", "city", "latitude", "longitude"),
-        "location_id", "inner")
-    return joined.select(
-        "location_id", "station_name", "city", F.lit(COUNTRY_CODE).alias("country_code"),
-        "latitude", "longitude", F.col("parameter_name").alias("pollutant_type"),
-        F.col("value").alias("pollutant_value"), F.col("units").alias("unit"), "recorded_at",
-        F.col("fetched_at").alias("loaded_at"))
+    return with_stations(latest_readings(latest_pages, dedupe), stations)
 
 
 def capped_history(measurement_pages: DataFrame, lookback=HISTORY_LOOKBACK, cap: int = HISTORY_CAP,
@@ -203,15 +216,7 @@ def history_raw_rows(measurement_pages: DataFrame, pm_sensors: DataFrame, statio
                      lookback=HISTORY_LOOKBACK, cap: int = HISTORY_CAP, dedupe: bool = True) -> DataFrame:
     """Raw rows from history responses, with sensor pollutant/units and station attributes."""
     history = capped_history(measurement_pages, lookback, cap, dedupe)
-    with_sensor = history.join(
-        pm_sensors.select("sensor_id", "location_id", "pollutant_type", "units"), "sensor_id", "inner")
-    joined = with_sensor.join(
-        stations.select("location_id", "station_name", "city", "latitude", "longitude"),
-        "location_id", "inner")
-    return joined.select(
-        "location_id", "station_name", "city", F.lit(COUNTRY_CODE).alias("country_code"),
-        "latitude", "longitude", "pollutant_type", F.col("value").alias("pollutant_value"),
-        F.col("units").alias("unit"), "recorded_at", F.col("fetched_at").alias("loaded_at"))
+    return with_stations(with_sensors(history, pm_sensors), stations)
 
 
 def raw_rows(location_pages: DataFrame, latest_pages: DataFrame, sensor_pages: DataFrame,
@@ -236,6 +241,26 @@ def raw_rows(location_pages: DataFrame, latest_pages: DataFrame, sensor_pages: D
     return rows.select(*RAW_OUTPUT_COLUMNS)
 
 
+def lost_readings(location_pages: DataFrame, latest_pages: DataFrame, sensor_pages: DataFrame,
+                  measurement_pages: DataFrame, raw: DataFrame) -> DataFrame:
+    """Landed readings that ``raw`` lacks, one row each, without the history's window and cap.
+
+    A reading is known by station, pollutant, time and value.  Of several
+    landed rows the one loaded first is returned, then the one with the
+    smallest unit; readings without a time are left out.
+    """
+    stations = station_directory(location_pages)
+    landed = latest_readings(latest_pages).unionByName(
+        with_sensors(measurement_entries(measurement_pages), pm_sensor_entries(sensor_pages)))
+    first = F.min(F.struct("loaded_at", F.col("unit").isNull().alias("no_unit"), "unit")).alias("first")
+    key = ["location_id", "pollutant_type", "recorded_at", "pollutant_value"]
+    readings = landed.where(F.col("recorded_at").isNotNull()).groupBy(*key).agg(first).select(
+        *key, "first.unit", "first.loaded_at")
+    stored = raw.select(*(F.col(name).alias(f"stored_{name}") for name in key))
+    same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
+    return with_stations(readings.join(stored, same, "left_anti"), stations)
+
+
 # ---------------------------------------------------------------- listing runs
 
 def crawl_page_coverage(location_pages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from smogwatch.functions.timefn import utc_date
 from smogwatch.operators import ingest as ops
+from smogwatch.operators import stations as station_ops
 from smogwatch.plans.common import DEFAULT_AS_OF, DEFAULT_AS_OF_SQL, iso_instant_sql
 from smogwatch.session import run_dir
 from smogwatch.sources.schemas import QUARANTINE, RAW_OUTPUT_COLUMNS, RAW_READINGS
@@ -224,6 +225,15 @@ WITH {_MEASUREMENT_CTE}, {_PM_SENSOR_CTE}, {_STATION_CTE}, {_CAPPED_CTE}
 """
 
 
+def append_raw_rows(rows: DataFrame, raw_path: str) -> int:
+    """Append raw rows to the table at ``raw_path``, by load day; returns their number."""
+    observation = Observation("appended_raw_rows")
+    laid_out = rows.withColumn("load_date", utc_date(F.col("loaded_at"))).hint("rebalance", "load_date")
+    observed = laid_out.observe(observation, F.count(F.lit(1)).alias("appended_rows"))
+    observed.write.mode("append").partitionBy("load_date").parquet(raw_path)
+    return int(observation.get.get("appended_rows", 0) or 0)
+
+
 def ingest_raw_readings_job(spark: SparkSession, pages: dict[str, DataFrame], raw_path: str,
                             run_log_path: str | None = None, fetched_from=None, fetched_to=None) -> int:
     """Flatten landed responses and append the raw rows to the table at ``raw_path``.
@@ -236,11 +246,7 @@ def ingest_raw_readings_job(spark: SparkSession, pages: dict[str, DataFrame], ra
     """
     rows = ops.raw_rows(pages["location_pages"], pages["latest_pages"], pages["sensor_pages"],
                         pages["measurement_pages"], fetched_from, fetched_to)
-    observation = Observation("ingest_raw_readings")
-    laid_out = rows.withColumn("load_date", utc_date(F.col("loaded_at"))).hint("rebalance", "load_date")
-    observed = laid_out.observe(observation, F.count(F.lit(1)).alias("appended_rows"))
-    observed.write.mode("append").partitionBy("load_date").parquet(raw_path)
-    appended = int(observation.get.get("appended_rows", 0) or 0)
+    appended = append_raw_rows(rows, raw_path)
     log.info("ingest run appended %d raw rows to %s", appended, raw_path)
     if run_log_path:
         entry = spark.createDataFrame([(uuid.uuid4().hex, appended, raw_path)],
@@ -270,6 +276,40 @@ UNION ALL
 """
 
 
+def recover_lost_readings_job(pages: dict[str, DataFrame], raw: DataFrame, raw_path: str) -> int:
+    """Append the landed readings that ``raw`` lacks to the table at ``raw_path``; returns their number.
+
+    With ``raw`` read from that table, a second run appends nothing.
+    """
+    return append_raw_rows(ops.lost_readings(*(pages[name] for name in LANDING_TABLES), raw), raw_path)
+
+
+def recover_lost_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append readings lost on the way to the raw table to a new folder beside it, and return them."""
+    path = run_dir(spark, "recovered_readings")
+    recover_lost_readings_job(_pages(spark, tables_dir), read_table(spark, tables_dir, "raw_readings"), path)
+    return read_raw_table(spark, path)
+
+
+RECOVER_LOST_READINGS_SQL = f"""
+WITH {_LATEST_CTE}, {_MEASUREMENT_CTE}, {_PM_SENSOR_CTE}, {_STATION_CTE},
+capped AS (SELECT * FROM measurements),
+landed AS ({_LATEST_RAW} UNION ALL {_HISTORY_RAW})
+SELECT * FROM landed l
+WHERE recorded_at IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM raw_readings r
+  WHERE r.location_id = l.location_id AND r.pollutant_type = l.pollutant_type AND r.recorded_at = l.recorded_at
+    AND r.pollutant_value IS NOT DISTINCT FROM l.pollutant_value)
+QUALIFY row_number() OVER (PARTITION BY location_id, pollutant_type, recorded_at, pollutant_value
+                           ORDER BY loaded_at, unit NULLS LAST) = 1
+"""
+
+
+def repair_station_cities(spark: SparkSession, tables_dir: str, max_km: float = 25.0) -> DataFrame:
+    """One proper city name for every listed station."""
+    return station_ops.repair_station_cities(station_directory(spark, tables_dir), max_km)
+
+
 # ------------------------------------------------------------ listing runs
 
 def crawl_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

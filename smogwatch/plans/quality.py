@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import quality as ops
+from smogwatch.operators import calibration, quality as ops
 from smogwatch.plans.common import UTC_DATE_SQL, fill
 from smogwatch.sources.tables import read_table
 
@@ -93,3 +93,33 @@ SELECT location_id, pollutant_type, report_date, coalesce(filled, 0) AS filled_s
        coalesce(filled, 0) / 96.0 AS uptime, coalesce(gap, 1440.0) AS longest_gap_minutes
 FROM days LEFT JOIN found USING (location_id, pollutant_type, report_date)
 """
+
+
+def calibrate_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bias and correction line of every low-cost device against its city's stations."""
+    return calibration.calibrate_devices(read_table(spark, tables_dir, "device_readings"),
+                                         read_table(spark, tables_dir, "raw_readings"))
+
+
+CALIBRATE_DEVICES_SQL = """
+WITH device_hours AS (
+  SELECT device_id, city, epoch_us(recorded_at) // 3600000000 AS hour, avg(pm25) AS device
+  FROM (SELECT DISTINCT device_id, city, recorded_at, pm25, co2_ppm, latitude, longitude FROM device_readings)
+  WHERE pm25 BETWEEN 0 AND 500.4 AND recorded_at IS NOT NULL AND city <> 'Unknown City'
+  GROUP BY ALL),
+station_hours AS (
+  SELECT location_id, city, epoch_us(recorded_at) // 3600000000 AS hour, avg(pollutant_value) AS station
+  FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM raw_readings WHERE pollutant_type = 'pm25')
+  WHERE pollutant_value BETWEEN 0 AND 500.4 AND recorded_at IS NOT NULL AND city <> 'Unknown City'
+  GROUP BY ALL),
+city_hours AS (SELECT city, hour, avg(station) AS reference FROM station_hours GROUP BY ALL),
+compared AS (
+  SELECT device_id, count(*) AS hours, avg(device - reference) AS bias, corr(device, reference) AS correlation,
+         regr_slope(reference, device) AS slope, regr_intercept(reference, device) AS intercept,
+         count(*) >= 3 AND min(device) < max(device) AS fitted, min(reference) < max(reference) AS city_varies
+  FROM device_hours JOIN city_hours USING (city, hour) GROUP BY device_id)
+SELECT device_id, coalesce(hours, 0) AS paired_hours, bias,
+       CASE WHEN fitted AND city_varies THEN correlation END AS correlation,
+       CASE WHEN fitted THEN slope END AS slope, CASE WHEN fitted THEN intercept END AS intercept
+FROM (SELECT DISTINCT device_id FROM device_readings) LEFT JOIN compared USING (device_id)
+"""

@@ -42,11 +42,14 @@ def stream_build_aqi_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed responses into a raw readings table; return the table once caught up."""
     folder = run_dir(spark, "stream_raw_readings")
-    stations, sensors = ingest_stream.lookups_from_pages(
-        read_table(spark, tables_dir, "location_pages"), read_table(spark, tables_dir, "sensor_pages"))
+
+    def lookups() -> tuple[DataFrame, DataFrame]:
+        return ingest_stream.lookups_from_pages(
+            read_table(spark, tables_dir, "location_pages"), read_table(spark, tables_dir, "sensor_pages"))
+
     ingest_stream.run_ingest_stream(
         spark, table_stream_path(tables_dir, "latest_pages"), table_stream_path(tables_dir, "measurement_pages"),
-        stations, sensors, f"{folder}/table", f"{folder}/checkpoint", partitions=_cores(spark))
+        lookups, f"{folder}/table", f"{folder}/checkpoint", partitions=_cores(spark))
     return read_raw_table(spark, f"{folder}/table")
 
 
@@ -66,7 +69,8 @@ def stream_aqi_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     dashboard_stream.run(dashboard_stream.start_trend_stream(
         spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint",
         partitions=_cores(spark)))
-    return dashboard_stream.read_trend(spark, f"{folder}/state", as_of, window)
+    return dashboard_stream.read_trend(spark, f"{folder}/state", as_of, window,
+                                       read_table(spark, tables_dir, "aqi_clean"))
 
 
 def stream_latest_per_city(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,

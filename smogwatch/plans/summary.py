@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smogwatch.operators import daily as daily_ops
+from smogwatch.operators import episodes as episode_ops
 from smogwatch.operators import exposure as exposure_ops
 from smogwatch.operators import kpis as kpi_ops
 from smogwatch.plans.common import DEFAULT_AS_OF, DEFAULT_AS_OF_SQL, UTC_DATE_SQL, fill
@@ -181,6 +182,11 @@ def city_exposure_hours(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return exposure_ops.city_exposure_hours(read_table(spark, tables_dir, "aqi_clean"), as_of, max_gap)
 
 
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's episodes of unhealthy air: begin, end, unhealthy hours and peak."""
+    return episode_ops.pollution_episodes(read_table(spark, tables_dir, "aqi_clean"))
+
+
 def city_daily_drift(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Which published city-days a rebuild from the clean readings would change."""
     return daily_ops.city_daily_drift(read_table(spark, tables_dir, "city_daily"),

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from smogwatch.functions.aqi import risk_color
+from smogwatch.functions.timefn import MICROS_PER_SECOND, to_interval_micros, to_micros
 from smogwatch.operators.recent import (
-    ALERT_FEED_SIZE, RECENT_WINDOW, TIE_COLUMNS, alert_order, recent_bound,
+    ALERT_FEED_SIZE, RECENT_WINDOW, TIE_COLUMNS, alert_order, aqi_trend, recent_bound,
 )
 from smogwatch.sources.schemas import AQI_CLEAN, CLEAN_COLUMNS
 from smogwatch.streaming.sinks import (
@@ -107,9 +108,20 @@ def start_trend_stream(spark: SparkSession, clean_path: str, sink_path: str, che
                   available_now, processing_time, partitions)
 
 
-def read_trend(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
-    """The current trend: the newest value of each bucket starting inside the recent window."""
-    return current_trend(spark, sink_path).where(F.col("time_bucket") >= recent_bound(as_of, window))
+def read_trend(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW,
+               clean: DataFrame | None = None) -> DataFrame:
+    """The current trend: the newest value of each bucket starting inside the recent window.
+
+    The window may begin inside a bucket.  With ``clean``, the clean readings,
+    the part of that bucket inside the window is averaged from its readings.
+    """
+    trend = current_trend(spark, sink_path).where(F.col("time_bucket") >= recent_bound(as_of, window))
+    begin = to_micros(as_of) - to_interval_micros(window)
+    inside = -begin % (600 * MICROS_PER_SECOND)
+    if clean is None or not inside:
+        return trend
+    cut = clean.where(F.col("recorded_at") < F.timestamp_micros(F.lit(begin + inside)))
+    return trend.unionByName(aqi_trend(cut, as_of, window))
 
 
 # ---------------------------------------------------------------- newest reading per city

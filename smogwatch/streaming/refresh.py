@@ -13,12 +13,10 @@ so they are broadcast to prune the clean table.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from smogwatch.functions.timefn import timestamp_lit, utc_date
-from smogwatch.operators.daily import build_city_daily
+from smogwatch.functions.timefn import utc_date
+from smogwatch.operators.daily import build_city_daily, on_days
 from smogwatch.sources.schemas import AQI_CLEAN
 from smogwatch.sources.tables import read_parquet, read_partitioned, write_partitioned
 from smogwatch.streaming.sinks import parquet_stream, run_until_caught_up
@@ -35,16 +33,8 @@ def recompute_days(clean: DataFrame, days: DataFrame, refreshed_at: Column | str
     The days are calendar dates, so they are few; as literals they let the
     scan skip the partitions, or the row groups, of all other days.
     """
-    dates = sorted(row["report_date"] for row in days.where("report_date is not null").collect())
-    if "recorded_date" in clean.columns:
-        of_days = clean.where(F.col("recorded_date").isin(dates))
-    else:
-        recorded = F.col("recorded_at")
-        of_days = clean.where(utc_date(recorded).isin(dates))
-        if dates:
-            of_days = of_days.where((recorded >= timestamp_lit(f"{dates[0]} 00:00:00"))
-                                    & (recorded < timestamp_lit(f"{dates[-1] + dt.timedelta(days=1)} 00:00:00")))
-    return build_city_daily(of_days.select(*AQI_CLEAN.fieldNames()), refreshed_at)
+    dates = [row["report_date"] for row in days.where("report_date is not null").collect()]
+    return build_city_daily(on_days(clean, dates).select(*AQI_CLEAN.fieldNames()), refreshed_at)
 
 
 def read_clean_table(spark: SparkSession, clean_path: str, partitioned: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
-from smogwatch.plans import cleaning, forecasting, ingest, live, quality, summary
+from smogwatch.plans import cleaning, forecasting, ingest, live, quality, scheduled, summary
 
 CASES = {
     "recent_clean_readings": (live.recent_clean_readings, live.RECENT_CLEAN_READINGS_SQL),
@@ -55,6 +55,9 @@ CASES = {
     "station_data_quality": (quality.station_data_quality, quality.STATION_DATA_QUALITY_SQL),
     "device_fault_report": (quality.device_fault_report, quality.DEVICE_FAULT_REPORT_SQL),
     "station_uptime": (quality.station_uptime, quality.STATION_UPTIME_SQL),
+    "calibrate_devices": (quality.calibrate_devices, quality.CALIBRATE_DEVICES_SQL),
+    "recover_lost_readings": (ingest.recover_lost_readings, ingest.RECOVER_LOST_READINGS_SQL),
+    "scheduled_etl_run": (scheduled.scheduled_etl_run, scheduled.SCHEDULED_ETL_RUN_SQL),
     "city_daily_drift": (summary.city_daily_drift, summary.CITY_DAILY_DRIFT_SQL),
 }
 

@@ -17,6 +17,7 @@ from smogwatch.operators import clean as clean_ops
 from smogwatch.operators import daily as daily_ops
 from smogwatch.operators import ingest as ingest_ops
 from smogwatch.operators import recent as recent_ops
+from smogwatch.plans import live, streams
 from smogwatch.plans.cleaning import read_clean
 from smogwatch.plans.ingest import read_raw_table
 from smogwatch.plans.summary import read_city_daily, write_city_daily
@@ -75,7 +76,7 @@ def test_ingest_stream_equals_batch_after_restart(spark):
     land_latest(0)
     land_history(0)
     stations, pm_sensors = ingest_stream.lookups_from_pages(locations, sensors)
-    args = (f"{base}/latest", f"{base}/history", stations, pm_sensors, f"{base}/raw", f"{base}/checkpoint")
+    args = (f"{base}/latest", f"{base}/history", lambda: (stations, pm_sensors), f"{base}/raw", f"{base}/checkpoint")
     ingest_stream.run_ingest_stream(spark, *args)
     land_latest(1)
     land_history(1)
@@ -213,7 +214,7 @@ def test_ingest_stream_accepts_responses_out_of_order(spark):
         read_table(spark, folder, "location_pages"), read_table(spark, folder, "sensor_pages"))
     land_latest = _land(latest, "fetched_at", f"{base}/latest", 3)
     land_history = _land(history, "fetched_at", f"{base}/history", 3)
-    args = (f"{base}/latest", f"{base}/history", stations, pm_sensors, f"{base}/raw", f"{base}/checkpoint")
+    args = (f"{base}/latest", f"{base}/history", lambda: (stations, pm_sensors), f"{base}/raw", f"{base}/checkpoint")
     for i in (2, 0):
         land_latest(i)
         land_history(i)
@@ -278,3 +279,47 @@ def test_trend_counts_readings_up_to_a_day_late(spark):
     run()
     trend = {r.time_bucket: r.aqi_value for r in dashboard_stream.current_trend(spark, f"{base}/trend").collect()}
     assert trend == {newest: 100.0, newest - dt.timedelta(hours=23): 40.0}
+
+
+def test_ingest_stream_waits_for_stations_listed_later(spark):
+    base = _run_dir()
+    pages = {name: read_table(spark, tables_dir("odd"), name)
+             for name in ("latest_pages", "measurement_pages", "location_pages", "sensor_pages")}
+    land = {name: _land(df, "fetched_at", f"{base}/{name}", 3) for name, df in pages.items()}
+
+    def lookups():
+        return ingest_stream.lookups_from_pages(*(
+            spark.read.schema(pages[name].schema).parquet(f"{base}/{name}") for name in ("location_pages", "sensor_pages")))
+
+    args = (f"{base}/latest_pages", f"{base}/measurement_pages", lookups, f"{base}/raw", f"{base}/checkpoint")
+    os.makedirs(f"{base}/location_pages")
+    land["sensor_pages"](0)
+    land["latest_pages"](0)
+    land["measurement_pages"](0)
+    running = ingest_stream.start_ingest_stream(spark, *args, available_now=False, processing_time="1 second")
+    try:
+        running.processAllAvailable()
+        assert read_raw_table(spark, f"{base}/raw").count() == 0
+        for i in range(3):
+            land["location_pages"](i)
+        land["sensor_pages"](1)
+        land["latest_pages"](1)
+        running.processAllAvailable()
+        assert read_raw_table(spark, f"{base}/raw").count() > 0
+    finally:
+        running.stop()
+    land["sensor_pages"](2)
+    land["latest_pages"](2)
+    land["measurement_pages"](1)
+    land["measurement_pages"](2)
+    ingest_stream.run_ingest_stream(spark, *args)
+    batch = ingest_ops.raw_rows(pages["location_pages"], pages["latest_pages"], pages["sensor_pages"],
+                                pages["measurement_pages"])
+    streamed = read_raw_table(spark, f"{base}/raw").drop("station_name", "city", "latitude", "longitude", "unit")
+    assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "stations listed later")
+
+
+def test_trend_cuts_the_bucket_where_its_window_begins(spark):
+    trend = streams.stream_aqi_trend(spark, tables_dir(FOLDER), as_of="2025-05-31 23:55:00")
+    batch = live.aqi_trend(spark, tables_dir(FOLDER), as_of="2025-05-31 23:55:00")
+    assert_same_rows(spark_rows(trend), spark_rows(batch), "23:55")
