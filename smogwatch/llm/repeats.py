@@ -104,16 +104,19 @@ def repeated_starts(data: np.ndarray, string: np.ndarray, triggers: np.ndarray)
     room = (triggers - np.maximum(begins, np.append(-1, triggers[:-1]) + 1))[order]
     head = np.zeros(len(order), np.uint64)
     for before in range(min(int(room.max()), SPAN - TRIGGER) + 1):
+        if before:
+            # Equal windows have equal room, so suffixes without it can go.
+            keep = np.flatnonzero(room >= before)
+            common = np.minimum.reduceat(common[:keep[-1] + 1], np.append(0, keep[:-1] + 1))
+            room, start, end, head = room[keep], start[keep], end[keep], head[keep]
+            head = head * np.uint64(MULTIPLIER) + data[start - before] + np.uint64(1)
         need = SPAN - before
         new = common < need
-        active = np.flatnonzero((room >= before) & (start + need <= end)
-                                & ~(new & np.append(new[1:], True)))
-        if before:
-            reach = room >= before
-            head[reach] = head[reach] * np.uint64(MULTIPLIER) + data[start[reach] - before] + np.uint64(1)
-        code = (head[active] ^ (head[active] >> np.uint64(31))) + new.cumsum()[active].astype(
+        group = new.cumsum()
+        active = np.flatnonzero((start + need <= end) & ~(new & np.append(new[1:], True)))
+        code = (head[active] ^ (head[active] >> np.uint64(31))) + group[active].astype(
             np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        repeated[start[active[occurs_again(code, new.cumsum()[active])]] - before] = True
+        repeated[start[active[occurs_again(code, group[active])]] - before] = True
     return repeated
 
 
@@ -173,14 +176,15 @@ def text_stretches(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for low in range(0, len(batch), 500):
-                rows = []
-                for key, data in zip(batch["text_key"][low:low + 500], batch["data"][low:low + 500]):
-                    first, end, gram, looped = stretches(np.frombuffer(data, np.uint8))
-                    content = [xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())]
-                    rows.append(pd.DataFrame({"text_key": [key] * len(first), "first": first, "end": end, "gram": gram,
-                                              "content": np.array(content, np.uint64).view(np.int64),
-                                              "looped": looped}))
-                yield pd.concat(rows)
+                found, content = [], []
+                for data in batch["data"][low:low + 500]:
+                    found.append(stretches(np.frombuffer(data, np.uint8)))
+                    content += [xxh3_64_intdigest(data[a:b])
+                                for a, b in zip(found[-1][0].tolist(), found[-1][1].tolist())]
+                first, end, gram, looped = map(np.concatenate, zip(*found))
+                keys = np.repeat(batch["text_key"][low:low + 500].to_numpy(), [len(row[0]) for row in found])
+                yield pd.DataFrame({"text_key": keys, "first": first, "end": end, "gram": gram,
+                                    "content": np.array(content, np.uint64).view(np.int64), "looped": looped})
 
     return texts.where(F.octet_length("data") >= SPAN).mapInPandas(
         cut, "text_key binary, first int, end int, gram long, content long, looped boolean")
