@@ -34,7 +34,7 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, LongType, StringType, StructField, StructType,
 )
@@ -66,28 +66,33 @@ BIN_SECONDS = 60
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def forecast_eligibility(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS) -> DataFrame:
+def recent_of_city(clean: DataFrame, as_of, window, city: str | None) -> DataFrame:
+    """Recent readings of ``city``, or of every non-null city."""
+    wanted = F.col("city").isNotNull() if city is None else F.col("city") == city
+    return recent_readings(clean, as_of, window).where(wanted)
+
+
+def forecast_eligibility(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
+                         city: str | None = None) -> DataFrame:
     """Per recent non-null city: its row count (NULL AQI and copies included) and eligibility."""
-    recent = recent_readings(clean, as_of, window).where(F.col("city").isNotNull())
+    recent = recent_of_city(clean, as_of, window, city)
     counts = recent.groupBy("city").agg(F.count("*").alias("row_count"))
     return counts.select("city", "row_count", (F.col("row_count") >= min_rows).alias("eligible"))
 
 
 def city_series(clean: DataFrame, as_of, window=RECENT_WINDOW, city: str | None = None) -> DataFrame:
     """Every recent reading of a non-null city as (ds, y), ranked by time within the city."""
-    recent = recent_readings(clean, as_of, window).where(F.col("city").isNotNull())
-    if city is not None:
-        recent = recent.where(F.col("city") == city)
+    recent = recent_of_city(clean, as_of, window, city)
     series = recent.select("city", F.col("recorded_at").alias("ds"), F.col("aqi_value").alias("y"))
     return dense_rank_by_time(series, "ds", "ds_rank", partition_by=("city",)).select(
         "city", "ds", "y", "ds_rank")
 
 
-def eligible_series(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS) -> DataFrame:
-    """The (city, ds, y) rows with non-null y of eligible cities."""
-    eligible = forecast_eligibility(clean, as_of, window, min_rows).where("eligible").select("city")
-    recent = recent_readings(clean, as_of, window).where(
-        F.col("city").isNotNull() & F.col("aqi_value").isNotNull())
+def eligible_series(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
+                    city: str | None = None) -> DataFrame:
+    """The (city, ds, y) rows with non-null y of eligible cities, or of ``city`` if it is eligible."""
+    eligible = forecast_eligibility(clean, as_of, window, min_rows, city).where("eligible").select("city")
+    recent = recent_of_city(clean, as_of, window, city).where(F.col("aqi_value").isNotNull())
     series = recent.select("city", F.col("recorded_at").alias("ds"), F.col("aqi_value").alias("y"))
     # One row per city: bounded by the number of places, not by readings.
     return series.join(eligible, "city", "left_semi")
@@ -104,54 +109,60 @@ def forecast_grid_from(series: DataFrame, steps: int = FORECAST_STEPS) -> DataFr
 
 
 def forecast_grid(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
-                  steps: int = FORECAST_STEPS) -> DataFrame:
+                  steps: int = FORECAST_STEPS, city: str | None = None) -> DataFrame:
     """Time points each eligible city is forecast at."""
-    return forecast_grid_from(eligible_series(clean, as_of, window, min_rows), steps)
+    return forecast_grid_from(eligible_series(clean, as_of, window, min_rows, city), steps)
+
+
+def fit_lines(points: DataFrame, *keys: str) -> DataFrame:
+    """The least-squares line of y over x for every key, its residual error, and the rows behind it."""
+    fits = points.groupBy(*keys).agg(
+        F.count("*").alias("row_count"), F.avg("y").alias("mean_y"),
+        F.regr_count("y", "x").alias("n"), F.regr_avgx("y", "x").alias("xbar"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_slope("y", "x").alias("b"),
+        F.regr_intercept("y", "x").alias("a"))
+    usable = (F.col("n") >= 3) & (F.col("sxx") > 0)
+    sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    return fits.withColumn("s", F.when(usable, F.sqrt(sse / (F.col("n") - 2)))).withColumn(
+        "usable", usable).drop("syy", "sxy")
+
+
+def line_at(x: Column) -> tuple[Column, Column]:
+    """A fitted line's value at ``x`` and half the width of its 80% prediction band."""
+    distance = x - F.col("xbar")
+    return F.col("a") + F.col("b") * x, F.lit(Z_80) * F.col("s") * F.sqrt(
+        1 + 1 / F.col("n") + distance * distance / F.col("sxx"))
 
 
 def forecast_aqi_linear(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
-                        steps: int = FORECAST_STEPS) -> DataFrame:
+                        steps: int = FORECAST_STEPS, city: str | None = None) -> DataFrame:
     """Least-squares line per eligible city, x = hours from ``as_of``, with an 80% band.
 
     yhat = a + b x; the band is yhat -/+ 1.2816 s sqrt(1 + 1/n + (x - mean x)^2 / Sxx)
     with s the residual standard error.  Cities with fewer than 3 points or
     a single distinct time get NULL predictions.  Nothing is clamped.
     """
-    series = eligible_series(clean, as_of, window, min_rows)
-    x = hours_between(timestamp_lit(as_of), F.col("ds"))
-    y = F.col("y")
-    fits = series.select("city", x.alias("x"), y.alias("y")).groupBy("city").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_avgx("y", "x").alias("xbar"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_slope("y", "x").alias("b"),
-        F.regr_intercept("y", "x").alias("a"))
-    usable = (F.col("n") >= 3) & (F.col("sxx") > 0)
-    sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    fits = fits.select(
-        "city", "a", "b", "n", "xbar", "sxx",
-        F.when(usable, F.sqrt(sse / (F.col("n") - 2))).alias("s"), usable.alias("usable"))
-    grid = forecast_grid_from(series, steps)
-    joined = grid.join(fits, "city")
-    gx = hours_between(timestamp_lit(as_of), F.col("ds"))
-    yhat = F.col("a") + F.col("b") * gx
-    half = F.lit(Z_80) * F.col("s") * F.sqrt(
-        1 + 1 / F.col("n") + (gx - F.col("xbar")) * (gx - F.col("xbar")) / F.col("sxx"))
+    series = eligible_series(clean, as_of, window, min_rows, city)
+    fits = fit_lines(series.withColumn("x", hours_between(timestamp_lit(as_of), F.col("ds"))), "city")
+    yhat, half = line_at(hours_between(timestamp_lit(as_of), F.col("ds")))
     ok = F.col("usable")
-    return joined.select(
+    return forecast_grid_from(series, steps).join(fits, "city").select(
         "city", "ds", F.when(ok, yhat).alias("yhat"),
         F.when(ok, yhat - half).alias("yhat_lower"), F.when(ok, yhat + half).alias("yhat_upper"))
 
 
 # ---------------------------------------------------------------- trend model
 
-def trend_statistics(series: DataFrame, as_of, bin_seconds: int = BIN_SECONDS) -> DataFrame:
-    """Per (city, minute bin): count and sums of x, x^2, y, xy, y^2, with x in hours from ``as_of``."""
+def trend_statistics(series: DataFrame, as_of, bin_seconds: int = BIN_SECONDS,
+                     keys: tuple[str, ...] = ("city",)) -> DataFrame:
+    """Per series and minute bin: count and sums of x, x^2, y, xy, y^2, with x in hours from ``as_of``."""
     origin = timestamp_lit(as_of)
     x = hours_between(origin, F.col("ds"))
     y = F.col("y")
-    binned = series.select("city", floor_to_seconds(F.col("ds"), bin_seconds).alias("bin"),
+    binned = series.select(*keys, floor_to_seconds(F.col("ds"), bin_seconds).alias("bin"),
                            x.alias("x"), y.alias("y"))
-    return binned.groupBy("city", "bin").agg(
+    return binned.groupBy(*keys, "bin").agg(
         F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("y") * F.col("y")).alias("syy"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
@@ -364,37 +375,45 @@ def _fit_group(key, bins: pd.DataFrame, steps: int) -> pd.DataFrame:
     return pd.DataFrame([row], columns=TREND_MODEL_SCHEMA.fieldNames())
 
 
-def fit_trend_models(series: DataFrame, as_of, steps: int = FORECAST_STEPS) -> DataFrame:
+def fit_trend_models(series: DataFrame, as_of, steps: int = FORECAST_STEPS,
+                     keys: tuple[str, ...] = ("city",)) -> DataFrame:
     """One fitted trend model per city of ``series`` (city, ds, y non-null).
 
-    The statistics are hashed by city over the session's default
+    ``keys`` can name more columns after the city, for several series of a
+    city.  The statistics are hashed by key over the session's default
     parallelism first: they are tiny, so adaptive execution would otherwise
     merge them into one task and fit every city in a single Python worker.
     """
-    stats = trend_statistics(series, as_of)
-    spread = stats.repartition(series.sparkSession.sparkContext.defaultParallelism, "city")
-    return spread.groupBy("city").applyInPandas(
-        lambda key, pdf: _fit_group(key, pdf, steps), schema=TREND_MODEL_SCHEMA)
+    stats = trend_statistics(series, as_of, keys=keys)
+    spread = stats.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+    schema = StructType([*TREND_MODEL_SCHEMA.fields, *(series.schema[name] for name in keys[1:])])
+    return spread.groupBy(*keys).applyInPandas(
+        lambda key, pdf: _fit_group(key, pdf, steps).assign(**dict(zip(keys[1:], key[1:]))), schema=schema)
+
+
+def trend_at(x: Column) -> Column:
+    """A fitted trend model's value at ``x`` hours."""
+    t = (x - F.col("x0")) / F.col("span")
+    hinge = F.aggregate(
+        F.zip_with("changepoints", "deltas", lambda c, d: d * F.greatest(t - c, F.lit(0.0))),
+        F.lit(0.0), lambda acc, v: acc + v)
+    return (F.col("k") * t + F.col("m") + hinge) * F.col("y_scale")
 
 
 def forecast_trend(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
-                   steps: int = FORECAST_STEPS) -> DataFrame:
+                   steps: int = FORECAST_STEPS, city: str | None = None) -> DataFrame:
     """Trend-model predictions with an 80% band on every eligible city's forecast grid.
 
     History points get yhat -/+ 1.2816 sigma (the noise band); future points
     the simulated quantiles.  A city whose fit failed keeps its grid rows
     with NULL predictions and the failure in ``status``/``message``.
     """
-    series = eligible_series(clean, as_of, window, min_rows)
+    series = eligible_series(clean, as_of, window, min_rows, city)
     models = fit_trend_models(series, as_of, steps)
     grid = forecast_grid_from(series, steps)
     joined = grid.join(models, "city", "left")
     x = hours_between(timestamp_lit(as_of), F.col("ds"))
-    t = (x - F.col("x0")) / F.col("span")
-    hinge = F.aggregate(
-        F.zip_with("changepoints", "deltas", lambda c, d: d * F.greatest(t - c, F.lit(0.0))),
-        F.lit(0.0), lambda acc, v: acc + v)
-    yhat = (F.col("k") * t + F.col("m") + hinge) * F.col("y_scale")
+    yhat = trend_at(x)
     noise = F.lit(Z_80) * F.col("sigma") * F.col("y_scale")
     step = F.round(x - F.col("x_last")).cast("int")
     lower = F.when(F.col("is_future"), F.element_at("future_lower", step)).otherwise(yhat - noise)

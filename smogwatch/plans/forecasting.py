@@ -1,4 +1,4 @@
-"""Forecast queries over the recent clean readings, for every eligible city at once.
+"""Forecast queries over the recent clean readings, for every eligible city at once or one chosen ``city``.
 
 The ``*_SQL`` constants state the deterministic ones (eligibility, series,
 grid, straight-line forecast) in DuckDB; the trend-model forecasts are
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import forecast as ops
+from smogwatch.operators import backtest, forecast as ops
 from smogwatch.operators.recent import RECENT_WINDOW
 from smogwatch.plans.common import DEFAULT_AS_OF, DEFAULT_AS_OF_SQL
 from smogwatch.sources.tables import read_table
@@ -57,9 +57,10 @@ _ELIGIBLE_SERIES = f"""
 
 
 def forecast_grid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, window=RECENT_WINDOW,
-                  min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS) -> DataFrame:
+                  min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS,
+                  city: str | None = None) -> DataFrame:
     """History times plus six hourly steps per eligible city."""
-    return ops.forecast_grid(_clean(spark, tables_dir), as_of, window, min_rows, steps)
+    return ops.forecast_grid(_clean(spark, tables_dir), as_of, window, min_rows, steps, city)
 
 
 FORECAST_GRID_SQL = f"""
@@ -69,9 +70,10 @@ SELECT city, ds, is_future FROM grid
 
 
 def forecast_aqi_linear(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, window=RECENT_WINDOW,
-                        min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS) -> DataFrame:
+                        min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS,
+                        city: str | None = None) -> DataFrame:
     """Straight-line forecast per eligible city with an 80% prediction band."""
-    return ops.forecast_aqi_linear(_clean(spark, tables_dir), as_of, window, min_rows, steps)
+    return ops.forecast_aqi_linear(_clean(spark, tables_dir), as_of, window, min_rows, steps, city)
 
 
 _HOURS = f"(epoch_us(ds) - epoch_us({DEFAULT_AS_OF_SQL}))::DOUBLE / 3600000000.0"
@@ -96,20 +98,29 @@ FROM joined
 
 
 def forecast_aqi(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, window=RECENT_WINDOW,
-                 min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS) -> DataFrame:
+                 min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS,
+                 city: str | None = None) -> DataFrame:
     """Trend-model AQI prediction per eligible city for its history and six hours ahead."""
-    return ops.forecast_trend(_clean(spark, tables_dir), as_of, window, min_rows, steps).select(
+    return ops.forecast_trend(_clean(spark, tables_dir), as_of, window, min_rows, steps, city).select(
         "city", "ds", "yhat")
 
 
 def forecast_interval(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, window=RECENT_WINDOW,
-                      min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS) -> DataFrame:
+                      min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS,
+                      city: str | None = None) -> DataFrame:
     """The 80% uncertainty band around each eligible city's trend-model prediction."""
-    return ops.forecast_trend(_clean(spark, tables_dir), as_of, window, min_rows, steps).select(
+    return ops.forecast_trend(_clean(spark, tables_dir), as_of, window, min_rows, steps, city).select(
         "city", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def city_forecasts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, window=RECENT_WINDOW,
-                   min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS) -> DataFrame:
+                   min_rows: int = ops.MIN_ROWS, steps: int = ops.FORECAST_STEPS,
+                   city: str | None = None) -> DataFrame:
     """The whole forecast job: every eligible city's fit, prediction, band and fit status."""
-    return ops.forecast_trend(_clean(spark, tables_dir), as_of, window, min_rows, steps)
+    return ops.forecast_trend(_clean(spark, tables_dir), as_of, window, min_rows, steps, city)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                      min_rows: int = ops.MIN_ROWS) -> DataFrame:
+    """Per city and hour ahead, how far the forecasts of all history were off."""
+    return backtest.forecast_backtest(_clean(spark, tables_dir), as_of, min_rows)

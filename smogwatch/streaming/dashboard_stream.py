@@ -10,13 +10,12 @@
   takes its own top 20 (a per-task top-k) and merges it with the previous
   batch's feed; the state is 20 rows, never the stream.
 
-All three keep their state in versioned sinks (see ``sinks``) and are read
-back at a dashboard clock ``as_of`` with the same recent window as the
-batch views.  The newest-reading and feed sinks store their whole (small)
-state in every version, so a read touches one version.  The trend sink
-stores the buckets each batch changed plus, every ``TREND_SNAPSHOT_EVERY``
-batches, a snapshot of all buckets, so a read touches one snapshot and at
-most that many change sets.
+All three keep their state in restart-safe sinks (see ``sinks``) and are
+read back at a dashboard clock ``as_of`` with the same recent window as the
+batch views.  The newest-reading and feed sinks replace their whole (small)
+state with every batch.  The trend sink stores the buckets each batch
+changed plus, every ``TREND_SNAPSHOT_EVERY`` batches, a snapshot of all
+buckets; changes older than the last two snapshots are replaced.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ from smogwatch.operators.recent import (
 )
 from smogwatch.sources.schemas import AQI_CLEAN, CLEAN_COLUMNS
 from smogwatch.streaming.sinks import (
-    latest_versions, newest_batch, parquet_stream, read_batch, read_versions, run_until_caught_up,
-    state_partitions, versioned_writer,
+    changes_writer, latest_versions, parquet_stream, read_changes, read_state, run_until_caught_up,
+    state_partitions, state_writer,
 )
 
 # Readings up to this much older than the newest one seen still update the trend.
@@ -67,34 +66,29 @@ TREND_SNAPSHOT_EVERY = 50
 TREND_KEYS = ["time_bucket", "city"]
 
 
-def current_trend(spark: SparkSession, sink_path: str, through: int | None = None,
-                  snapshot_below: int | None = None) -> DataFrame:
+def current_trend(spark: SparkSession, sink_path: str, before: int | None = None) -> DataFrame:
     """Every bucket's newest value: the newest snapshot plus the changes stored after it.
 
-    ``through`` limits the changes to batches up to that id; ``snapshot_below``
-    limits the snapshot to ones taken before that batch.
+    ``before`` leaves out snapshots of that batch and later ones.
     """
-    snapshot_id = newest_batch(spark, f"{sink_path}/snapshots", below=snapshot_below)
-    versions = read_versions(spark, f"{sink_path}/changes", TREND_SCHEMA)
+    snapshot_id, snapshot = read_state(spark, f"{sink_path}/snapshots", TREND_SCHEMA, before)
+    changes = read_changes(spark, f"{sink_path}/changes", TREND_SCHEMA)
     if snapshot_id is not None:
-        versions = versions.where(F.col("batch_id") > F.lit(snapshot_id))
-        snapshot = read_batch(spark, f"{sink_path}/snapshots", TREND_SCHEMA, snapshot_id).withColumn(
-            "batch_id", F.lit(snapshot_id).cast("long"))
-        versions = versions.unionByName(snapshot)
-    if through is not None:
-        versions = versions.where(F.col("batch_id") <= F.lit(through))
-    return latest_versions(versions, TREND_KEYS).select("time_bucket", "city", "aqi_value")
+        changes = changes.where(F.col("batch_id") > F.lit(snapshot_id)).unionByName(
+            snapshot.withColumn("batch_id", F.lit(snapshot_id).cast("long")))
+    return latest_versions(changes, TREND_KEYS).select("time_bucket", "city", "aqi_value")
 
 
 def trend_batch(spark: SparkSession, sink_path: str, snapshot_every: int = TREND_SNAPSHOT_EVERY):
     """A ``foreachBatch`` function storing changed buckets, with a periodic full snapshot."""
-    store_changes = versioned_writer(f"{sink_path}/changes")
-    store_snapshot = versioned_writer(f"{sink_path}/snapshots")
+    # Changes since the last snapshot but one stay, so either snapshot can be completed.
+    store_changes = changes_writer(f"{sink_path}/changes", 2 * snapshot_every)
+    store_snapshot = state_writer(f"{sink_path}/snapshots", snapshot_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store_changes(batch, batch_id)
         if batch_id % snapshot_every == snapshot_every - 1:
-            store_snapshot(current_trend(spark, sink_path, through=batch_id, snapshot_below=batch_id), batch_id)
+            store_snapshot(current_trend(spark, sink_path, before=batch_id), batch_id)
     return write
 
 
@@ -142,15 +136,15 @@ def latest_updates(clean_stream: DataFrame) -> DataFrame:
 def start_latest_stream(spark: SparkSession, clean_path: str, sink_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         processing_time: str = "30 seconds", partitions: int | None = None):
-    """Start keeping each city's newest reading; every version stores all cities (one row each)."""
+    """Start keeping each city's newest reading; every batch stores all cities (one row each)."""
     stream = parquet_stream(spark, clean_path, AQI_CLEAN, max_files_per_trigger)
-    return _start(latest_updates(stream), versioned_writer(sink_path), checkpoint, "complete",
+    return _start(latest_updates(stream), state_writer(sink_path), checkpoint, "complete",
                   available_now, processing_time, partitions)
 
 
 def read_latest(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
     """Each city's newest reading, for cities seen inside the recent window."""
-    current = read_batch(spark, sink_path, LATEST_SCHEMA, newest_batch(spark, sink_path))
+    _, current = read_state(spark, sink_path, LATEST_SCHEMA)
     flat = current.select("city", *[F.col(f"newest.{c}").alias(c) for c in NEWEST_FIELDS])
     return flat.where(F.col("recorded_at") >= recent_bound(as_of, window)).select(*CLEAN_COLUMNS)
 
@@ -160,10 +154,10 @@ def read_latest(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW
 def alerts_batch(spark: SparkSession, sink_path: str, size: int = ALERT_FEED_SIZE):
     """A ``foreachBatch`` function merging each batch's newest rows into the stored feed."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batch(spark, sink_path, AQI_CLEAN, batch_id - 1 if batch_id > 0 else None)
+        _, prior = read_state(spark, sink_path, AQI_CLEAN, below=batch_id)
         top = batch.select(*CLEAN_COLUMNS).orderBy(*alert_order()).limit(size)
-        feed = top.unionByName(prior).orderBy(*alert_order()).limit(size)
-        versioned_writer(sink_path)(feed, batch_id)
+        feed = top.unionByName(prior.select(*CLEAN_COLUMNS)).orderBy(*alert_order()).limit(size)
+        state_writer(sink_path)(feed, batch_id)
     return merge
 
 
@@ -178,8 +172,8 @@ def start_alerts_stream(spark: SparkSession, clean_path: str, sink_path: str, ch
 
 def read_alerts(spark: SparkSession, sink_path: str, as_of, window=RECENT_WINDOW) -> DataFrame:
     """The current feed at ``as_of``: stored newest rows inside the window, ranked 1..n."""
-    current = read_batch(spark, sink_path, AQI_CLEAN, newest_batch(spark, sink_path)).select(*CLEAN_COLUMNS)
-    recent = current.where(F.col("recorded_at") >= recent_bound(as_of, window))
+    _, current = read_state(spark, sink_path, AQI_CLEAN)
+    recent = current.select(*CLEAN_COLUMNS).where(F.col("recorded_at") >= recent_bound(as_of, window))
     ranked = recent.withColumn("alert_rank", F.row_number().over(Window.orderBy(*alert_order())).cast(
         IntegerType()))
     return ranked.select("alert_rank", *CLEAN_COLUMNS, risk_color("health_risk").alias("risk_color"))

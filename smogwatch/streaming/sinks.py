@@ -2,18 +2,16 @@
 
 File sinks give exactly-once appends through their own commit log.  For
 aggregates emitted in ``update`` mode there is no transactional table
-format here, so ``versioned_sink`` writes every micro-batch's changed rows
-under its own ``batch_id`` partition, replacing that partition when a
-batch is re-run after a failure; readers take the newest version of each
-key.  Either way the query's checkpoint records which batches committed,
-so a restarted query resumes without losing or repeating input.  Sinks
-whose state is small write the whole state as each version, and readers
-read only the newest version's partition.
+format here.  ``state_writer`` keeps a whole state in two places that take
+turns; ``changes_writer`` keeps the changed rows of a fixed number of
+batches, of which readers take the newest version of each key.  So the
+number of files stays flat however long a stream runs, and a batch that
+failed can be repeated.  The query's checkpoint records which batches
+committed, so a restarted query resumes without losing or repeating input.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -23,9 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
-
-
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A path a file stream source can list for table ``name`` of ``tables_dir``.
 
@@ -72,49 +67,66 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def versioned_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each batch's rows under ``batch_id=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return write
-
-
-def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All stored versions of a versioned sink, with their ``batch_id``; empty before the first batch."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+def stored_batch(spark: SparkSession, place: str) -> int | None:
+    """The batch whose state is stored whole in ``place``, if any."""
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema("batch_id long").parquet(f"{place}/stored").first()["batch_id"]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return None
 
 
-def newest_batch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """The highest ``batch_id`` (under ``below`` if given) stored in a versioned sink.
+def state_writer(path: str, every: int = 1) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the whole state of the last two batches it stored.
 
-    Found from the file listing alone; no data file is read.
+    Two places take turns.  A place names its batch only after its rows are
+    written, so a failure leaves the other one to read.  ``every`` is the
+    number of batches from one stored state to the next.
     """
+    def write(state: DataFrame, batch_id: int) -> None:
+        spark, place = state.sparkSession, f"{path}/place_{batch_id // every % 2}"
+        if stored_batch(spark, place) == batch_id:
+            return  # a repeated batch holds the same rows
+        state.write.mode("overwrite").parquet(f"{place}/rows")
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).coalesce(1).write.mode(
+            "overwrite").parquet(f"{place}/stored")
+    return write
+
+
+def read_state(spark: SparkSession, path: str, schema: StructType, below: int | None = None
+               ) -> tuple[int | None, DataFrame]:
+    """The newest stored state and its batch, before batch ``below`` if given; empty if there is none."""
+    places = [f"{path}/place_{turn}" for turn in (0, 1)]
+    found = [(batch, place) for place in places if (batch := stored_batch(spark, place)) is not None
+             and (below is None or batch < below)]
+    if not found:
+        return None, spark.createDataFrame([], schema)
+    batch, place = max(found)
+    return batch, spark.read.schema(schema).parquet(f"{place}/rows")
+
+
+def changes_writer(path: str, kept: int) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function storing the changed rows of the last ``kept`` batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{path}/turn={batch_id % kept}")
+    return write
+
+
+def read_changes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored changes with their ``batch_id``; empty before the first batch.
+
+    A running stream may replace the oldest changes during the read; those
+    are part of a stored state, so their missing files are skipped.
+    """
+    full = StructType([*schema.fields, StructField("batch_id", LongType())])
     try:
-        files = spark.read.parquet(path).inputFiles()
+        return spark.read.schema(full).option("ignoreMissingFiles", "true").parquet(path).select(*full.names)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    ids = [int(m.group(1)) for m in (_BATCH_DIR.search(f) for f in files) if m]
-    if below is not None:
-        ids = [i for i in ids if i < below]
-    return max(ids) if ids else None
-
-
-def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int | None) -> DataFrame:
-    """The rows one batch stored in a versioned sink; only that partition is read."""
-    versions = read_versions(spark, path, schema)
-    if batch_id is None:
-        return versions.limit(0).drop("batch_id")
-    return versions.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        return spark.createDataFrame([], full)
 
 
 def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:

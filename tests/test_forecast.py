@@ -117,3 +117,17 @@ def test_minute_statistics_give_the_exact_row_loss(spark):
         quadratic = float(theta @ design["H"] @ theta - 2 * design["g"] @ theta + design["C"])
         assert quadratic == pytest.approx(direct, rel=1e-8)
     assert len(design["cps"]) > 0
+
+
+def test_one_city_is_forecast_alone_and_filtered_in_the_scan(clean, tmp_path):
+    clean.write.parquet(str(tmp_path / "clean"))
+    stored = clean.sparkSession.read.parquet(str(tmp_path / "clean"))
+    chosen = forecast.forecast_trend(stored, AS_OF, city="Line")
+    every = forecast.forecast_trend(stored, AS_OF).where("city = 'Line'")
+    assert sorted(chosen.collect()) == sorted(every.collect())
+    session = clean.sparkSession
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = forecast.forecast_trend(stored, AS_OF, city="Line")._jdf.queryExecution().executedPlan().toString()
+    session.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(city,Line)" in line for line in scans)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window, functions as F
+from pyspark.sql.types import StructType
 
 from conftest import assert_same_rows, spark_rows, tables_dir
 from smogwatch.operators import clean as clean_ops
@@ -24,7 +26,7 @@ from smogwatch.plans.summary import read_city_daily, write_city_daily
 from smogwatch.sources.schemas import CITY_DAILY_COLUMNS
 from smogwatch.sources.tables import read_table
 from smogwatch.streaming import clean_stream, dashboard_stream, ingest_stream, refresh
-from smogwatch.streaming.sinks import table_stream_path
+from smogwatch.streaming.sinks import read_state, state_writer, stored_batch, table_stream_path
 
 AS_OF = "2025-06-01 00:00:00"
 FOLDER = "sf0.01"
@@ -120,16 +122,44 @@ def test_dashboard_streams_equal_batch_views(spark):
 def test_trend_snapshots_give_the_same_trend(spark):
     base = _run_dir()
     clean = read_table(spark, tables_dir(FOLDER), "aqi_clean")
-    land = _land(clean, "recorded_at", f"{base}/clean", 5)
-    for i in range(5):
+    land = _land(clean, "recorded_at", f"{base}/clean", 7)
+    for i in range(7):
         land(i)
     dashboard_stream.run(dashboard_stream.start_trend_stream(
         spark, f"{base}/clean", f"{base}/trend", f"{base}/ck", max_files_per_trigger=1, snapshot_every=2))
-    assert os.path.isdir(f"{base}/trend/snapshots/batch_id=1")
+    # Storage stays flat: of eight batches (the last only closes buckets), two snapshots and four
+    # batches' changes are left.
+    assert {stored_batch(spark, f"{base}/trend/snapshots/place_{turn}") for turn in (0, 1)} == {5, 7}
+    assert len([name for name in os.listdir(f"{base}/trend/changes") if name.startswith("turn=")]) == 4
     trend = dashboard_stream.read_trend(spark, f"{base}/trend", AS_OF)
     assert_same_rows(spark_rows(trend), spark_rows(recent_ops.aqi_trend(clean, AS_OF)), "snapshots")
 
 
+def test_stored_state_survives_a_failed_write_and_reports_damage(spark):
+    path = f"{_run_dir()}/state"
+    write = state_writer(path)
+    assert read_state(spark, path, StructType.fromDDL("n int"))[0] is None
+    for batch_id in range(5):
+        write(spark.createDataFrame([(batch_id,)], "n int"), batch_id)
+    batch, state = read_state(spark, path, StructType.fromDDL("n int"))
+    assert (batch, [row.n for row in state.collect()]) == (4, [4])
+    assert sorted(os.listdir(path)) == ["place_0", "place_1"]
+
+    # Made-up failure: batch 5 wrote its rows but did not name itself.
+    spark.createDataFrame([(99,)], "n int").write.mode("overwrite").parquet(f"{path}/place_1/rows")
+    assert read_state(spark, path, StructType.fromDDL("n int"))[0] == 4
+    write(spark.createDataFrame([(5,)], "n int"), 5)
+    assert [row.n for row in read_state(spark, path, StructType.fromDDL("n int"))[1].collect()] == [5]
+
+    # Deliberately corrupted text in place of a Parquet file.
+    for name in os.listdir(f"{path}/place_1/stored"):
+        if name.endswith(".parquet"):
+            with open(f"{path}/place_1/stored/{name}", "w") as file:
+                file.write("not parquet")
+    with pytest.raises(Exception):
+        read_state(spark, path, StructType.fromDDL("n int"))
+
+
 def test_refresh_replaces_only_touched_days(spark):
     base = _run_dir()
     folder = tables_dir(FOLDER)
@@ -174,8 +204,6 @@ def test_refresh_reads_the_clean_stream_output(spark):
 
 
 def test_feed_survives_a_batch_that_fails_after_writing(spark):
-    import pytest
-
     from smogwatch.sources.schemas import AQI_CLEAN
     from smogwatch.streaming.sinks import parquet_stream
 
