@@ -1,10 +1,10 @@
 """Benchmark passages in training texts, exact or edited.
 
-Each test item's rarest word n-grams in the corpus are its seeds.  A text that
-holds a seed is aligned with the item around that place by Smith-Waterman on
-words, which tolerates replaced, added and missing words.  Items are taken in
-blocks of a fixed size, so that a task can hold a block whatever the size of
-the benchmark.
+All word n-grams of a test item are its seeds, as an edit may destroy any of
+them.  A text that holds a seed is aligned with the item around that place by
+Smith-Waterman on words, which tolerates replaced, added and missing words.
+Items are taken in blocks of a fixed size, so that a task can hold a block
+whatever the size of the benchmark.
 """
 
 from __future__ import annotations
@@ -84,14 +84,6 @@ class ItemBlock:
         at = at[codes[row[at]] == found[at]]
         return at, row[at]
 
-    def keep_rarest(self, frequency: dict[int, int], share: float) -> None:
-        """Keep this share of each item's n-grams, those in the fewest texts."""
-        seeds = self.seeds
-        seeds["texts"] = [frequency.get(int(row), 0) for row in seeds["code"].searchsorted(seeds["code"])]
-        order = seeds.sort_values(["item", "texts", "place"]).groupby("item")
-        rank, size = order.cumcount(), seeds.groupby("item")["code"].transform("size")
-        self.seeds = seeds[rank.reindex(seeds.index) < np.ceil(share * size)].reset_index(drop=True)
-
     def matches(self, texts: list[str | None], threshold: float) -> Iterator[tuple]:
         """(text, item, score, last word) of every alignment that scores enough."""
         numbered = [self.numbered(text) for text in texts]
@@ -127,28 +119,15 @@ class ItemBlock:
                            int(chunk["start"].iat[row] - slack + end[row]))
 
 
-def _seed_frequency(docs: DataFrame, block: ItemBlock) -> dict[int, int]:
-    """Number of texts that hold each n-gram of the block."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = np.zeros(len(block.seeds), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                texts[np.unique(block.hits(block.numbered(text))[1])] += 1
-        rows = np.flatnonzero(texts)
-        yield pd.DataFrame({"row": rows, "n": texts[rows]})
-
-    partial = docs.mapInPandas(count, "row long, n long")
-    return {row["row"]: row["n"] for row in partial.groupBy("row").agg(F.sum("n").alias("n")).collect()}
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
-                       seed_words: int = 3, seed_share: float = 0.5, block_items: int = 10_000) -> DataFrame:
+                       seed_words: int = 3, block_items: int = 10_000) -> DataFrame:
     """Texts that hold a test item: doc_id, item_id, ``score`` and ``last_word`` of the best place.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``score`` is
     1 for an exact copy of all of the item's words and falls with every edit.
-    Items of fewer than ``seed_words`` words match nothing, null texts count as
-    empty, repeated rows give one result, and other columns are ignored.
+    A copy must share ``seed_words`` words in a row with the item, so shorter
+    items match nothing.  Null texts count as empty, repeated rows give one
+    result, and other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"],
@@ -164,9 +143,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     found = []
     for items in batched(benchmark.select("item_id", "text").distinct().toLocalIterator(), block_items):
-        block = ItemBlock([tuple(item) for item in items], seed_words)
-        block.keep_rarest(_seed_frequency(texts, block), seed_share)
-        found.append(search(block))
+        found.append(search(ItemBlock([tuple(item) for item in items], seed_words)))
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     best = F.max(F.struct("score", "last_word")).alias("best")

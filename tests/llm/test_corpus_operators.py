@@ -111,6 +111,15 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_copy_with_every_fifth_word_replaced_is_found(spark):
+    item = [f"w{i}" for i in range(1, 21)]
+    edited = [word if i % 5 or i == 20 else "new" for i, word in enumerate(item, 1)]
+    docs = _docs(spark, [(1, f"before {' '.join(edited)} after"), (2, " ".join(item))])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {row.doc_id: row.score for row in decontamination.find_contamination(docs, benchmark).collect()}
+    assert found == {1: 0.775, 2: 1.0}
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = tables_dir("sf0.1")
     scores = toxicity.document_toxicity(spark, folder).where("held_out")
