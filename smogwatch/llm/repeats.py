@@ -126,11 +126,11 @@ def occurs_again(code: np.ndarray, group: np.ndarray) -> np.ndarray:
         return np.empty(0, bool)
     same = code[1:] == code[:-1]
     again = np.append(same, False) | np.append(False, same)
-    # Most groups are a pair of neighbours; the others need a sort if a code is still alone.
+    # Most groups are a pair of neighbours; the others need a sort if any code is still alone.
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     size = np.diff(np.append(first, len(group)))
     alone = np.add.reduceat(~again, first, dtype=np.int64)
-    left = np.flatnonzero(np.repeat((size > 2) & (alone > 1), size))
+    left = np.flatnonzero(np.repeat((size > 2) & (alone > 0), size))
     _, which, count = np.unique(code[left], return_inverse=True, return_counts=True)
     again[left] = count[which] > 1
     return again

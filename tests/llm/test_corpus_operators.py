@@ -7,7 +7,7 @@ import math
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -76,6 +76,15 @@ def test_repeated_strings_are_cut_everywhere(docs, rows):
     assert Counter((row.doc_id, bytes(row.kept)) for row in cut) == Counter(expected)
 
 
+def test_passages_shared_after_different_characters_are_found():
+    passage = _words(random.Random(3), 60).encode()[:230]
+    for before in product((b" ", b"\n"), repeat=5):
+        texts = [b"%d%b%b%d" % (i, character, passage, i) for i, character in enumerate(before)]
+        windows = Counter(text[i:i + 200] for text in texts for i in range(len(text) - 199))
+        assert [places.tolist() for places in repeats.repeated_windows(texts)] == [
+            [i for i in range(len(text) - 199) if windows[text[i:i + 200]] > 1] for text in texts]
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     marks = [simhash.fingerprint(text, 4) % (1 << 64) for _, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
