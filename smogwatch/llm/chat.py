@@ -84,9 +84,10 @@ def format_threads(messages: DataFrame, branches: int | None = None) -> DataFram
     start and length in characters.  Null roles, texts and scores count as
     empty or 0; other columns are ignored.
     """
-    # Written once, so that every join sees the same message numbers.
-    messages = materialize(messages.select("conv_id", "message_id", "parent_id", "role", "text",
-                                           "score"), "chat_messages")
+    # Written once, so that every join sees the same message numbers.  A struct is
+    # never null itself, so joins also match conversations whose id is null.
+    messages = materialize(messages.select(F.struct("conv_id").alias("conv_id"), "message_id", "parent_id",
+                                           "role", "text", "score"), "chat_messages")
     paths = reply_paths(messages.select("conv_id", "message_id", "parent_id"))
     turns = paths.join(messages, ["conv_id", "message_id"])
 
@@ -109,7 +110,7 @@ def format_threads(messages: DataFrame, branches: int | None = None) -> DataFram
                             spans.alias("loss_spans")).withColumn("branch", rank)
     if branches is not None:
         ranked = ranked.where(F.col("branch") <= branches)
-    return ranked.select("conv_id", "branch", "formatted", "loss_spans")
+    return ranked.select("conv_id.conv_id", "branch", "formatted", "loss_spans")
 
 
 def parse_turns(formatted: Column) -> Column:

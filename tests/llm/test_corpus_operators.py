@@ -236,6 +236,13 @@ def test_long_conversations_keep_all_turns(spark):
     assert row.loss_sha256 == hashlib.sha256("".join(f"t{i}" for i in range(1, 77, 2)).encode()).hexdigest()
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Made-up chat turns.
+    turns = spark.createDataFrame([(None, 0, "user", "q"), (None, 1, "assistant", "a"), (1, 0, "user", "x")],
+                                  "conv_id long, turn long, role string, text string")
+    assert {row.conv_id: row.n_turns for row in chat.conversation_digests(turns).collect()} == {None: 2, 1: 1}
+
+
 def test_search_equals_scoring_every_text(spark, rows):
     texts = dict(rows)
     counts = {i: Counter(words_of(text)) for i, text in texts.items()}
