@@ -133,12 +133,12 @@ def parse_record(record: bytes) -> dict:
 
 
 def first_copies(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """For every page whose payload an earlier id also has: (page_id, first_id)."""
+    """For every page and payload that an earlier id also has: (page_id, sha1, first_id)."""
     sized = pages.where(F.octet_length("payload") >= min_bytes).select("page_id", "sha1")
     firsts = (sized.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     return (sized.join(firsts, "sha1").where(F.col("page_id") != F.col("first_id"))
-            .groupBy("page_id").agg(F.min("first_id").alias("first_id")))
+            .select("page_id", "sha1", "first_id").distinct())
 
 
 def write_bundles(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
@@ -154,7 +154,7 @@ def write_bundles(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"),
                         F.unhex(F.sha1(payload)).alias("sha1"))
-    rows = rows.join(first_copies(rows, min_revisit_bytes), "page_id", "left").select(
+    rows = rows.join(first_copies(rows, min_revisit_bytes), ["page_id", "sha1"], "left").select(
         F.col("page_id").cast("string"), "url", "payload", "sha1", F.col("first_id").cast("string"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

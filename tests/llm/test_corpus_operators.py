@@ -212,6 +212,15 @@ def test_archives_give_back_every_page(spark):
     assert [row.page_id for row in one] == ["4"]
 
 
+def test_archives_keep_both_payloads_of_a_shared_page_id(spark):
+    folder = repeats.materialize(spark.range(1), "unused").inputFiles()[0].rpartition("/")[0] + "/bundles"
+    pages = spark.createDataFrame([(1, "u", "old"), (5, "u", "old"), (5, "u", "new")],
+                                  "page_id long, url string, html string")
+    read = warc.read_records(warc.write_bundles(pages, folder)).collect()
+    assert Counter((row.page_id, row.payload and bytes(row.payload), row.refers_to) for row in read) == Counter(
+        [("1", b"old", None), ("5", None, "1"), ("5", b"new", None)])
+
+
 def test_reply_trees_give_one_conversation_per_branch(spark):
     # Made-up chat turns, some of which imitate the template.
     messages = spark.createDataFrame([
