@@ -52,29 +52,47 @@ def reply_paths(links: DataFrame) -> DataFrame:
     """Messages of every root-to-leaf path: conv_id, leaf_id, message_id, distance from the leaf.
 
     ``links`` has conv_id, message_id and parent_id, unique by the first two.  A
-    parent that does not exist makes its reply a root.
+    parent that does not exist makes its reply a root, and so does a circle of
+    replies the smallest message in it.
     """
+    longest = links.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     parents = links.select("conv_id", F.col("message_id").alias("parent_id"))
     reach = materialize(links.select("conv_id", "message_id", "parent_id").join(
-        parents, ["conv_id", "parent_id"]), "reply_reach")
+        parents, ["conv_id", "parent_id"]).withColumn("least", F.col("parent_id")), "reply_reach")
     answered = reach.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     members = links.join(answered, ["conv_id", "message_id"], "left_anti").select(
         "conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("distance"))
     paths, step = members, 1
     # ``reach`` holds the ancestor ``step`` replies up, and ``paths`` all nearer than that.
     while not reach.isEmpty():
+        if step >= longest:
+            return reply_paths(cut_circles(links, reach))
         higher = paths.join(reach, ["conv_id", "message_id"]).select(
             "conv_id", "leaf_id", F.col("parent_id").alias("message_id"),
             (F.col("distance") + step).alias("distance"))
         paths = materialize(paths.union(higher), "reply_paths")
         onward = reach.select("conv_id", F.col("message_id").alias("parent_id"),
-                              F.col("parent_id").alias("ancestor_id"))
+                              F.col("parent_id").alias("ancestor_id"), F.col("least").alias("further"))
         reach = materialize(reach.join(onward, ["conv_id", "parent_id"]).select(
-            "conv_id", "message_id", F.col("ancestor_id").alias("parent_id")), "reply_reach")
+            "conv_id", "message_id", F.col("ancestor_id").alias("parent_id"),
+            F.least("least", "further").alias("least")), "reply_reach")
         step *= 2
     return paths
 
 
+def cut_circles(links: DataFrame, reach: DataFrame) -> DataFrame:
+    """``links`` without the reply of the smallest message of each circle.
+
+    ``reach`` goes up at least as many replies as a conversation has, so its far
+    ends lie on circles, and the least message on the way is that of the circle.
+    """
+    on_circle = reach.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    first = reach.where("message_id = least").join(on_circle, ["conv_id", "message_id"]).select(
+        "conv_id", "message_id", F.lit(True).alias("cut"))
+    return materialize(links.join(first, ["conv_id", "message_id"], "left").select(
+        "conv_id", "message_id", F.when(F.col("cut").isNull(), F.col("parent_id")).alias("parent_id")), "reply_links")
+
+
 def format_threads(messages: DataFrame, branches: int | None = None) -> DataFrame:
     """One formatted conversation per path of each tree, the best ``branches`` or all.
 

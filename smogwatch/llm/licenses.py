@@ -57,9 +57,12 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[dict]:
     places = []
     for phrase, label in phrases.items():
         needle = b" " + phrase.encode() + b" "
+        counted = word = 0
         at = joined.find(needle)
         while at >= 0:
-            places.append({"label": label, "word": joined.count(b" ", 0, at)})
+            word += joined.count(b" ", counted, at)
+            counted = at
+            places.append({"label": label, "word": word})
             at = joined.find(needle, at + 1)
     return places
 

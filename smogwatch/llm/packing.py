@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -28,6 +29,7 @@ from smogwatch.llm.tables import keyed_schema, materialize, read_corpus, tokeniz
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = 50_000  # characters of white space in a row
 
 
 @functools.cache
@@ -52,6 +54,15 @@ def byte_level_encoding(vocabulary_file: str):
                              special_tokens=special)
 
 
+def token_ids(vocabulary_file: str, text: str) -> list[int]:
+    """Token ids of a text; very long white space, which the fast encoder can't split, takes the slower one."""
+    if len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(vocabulary_file).encode(text, add_special_tokens=False).ids
+    return byte_level_encoding(vocabulary_file).encode(text, allowed_special="all")
+
+
 def best_filling(counts: Counter, capacity: int) -> tuple[Counter, int]:
     """Lengths of one sequence, from the available ``counts``, and the room they leave."""
     lengths = sorted(counts)
@@ -131,12 +142,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_i
                                            "block long, block_rank long")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_level_encoding(vocabulary_file)
         random = np.random.default_rng()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[id_column], batch[text_column]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(vocabulary_file, text or ""), end_id], "<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
