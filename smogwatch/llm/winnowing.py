@@ -9,10 +9,13 @@ their kept positions show.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from smogwatch.llm.repeats import gram_hashes
 
@@ -50,14 +53,6 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[st
     return (kept >> np.uint64(32)).astype(">u4").tobytes().hex(), (last - (kept & last)).astype(np.int32)
 
 
-@F.pandas_udf(StructType().add("fingerprint", StringType()).add("positions", ArrayType(IntegerType())))
-def fingerprint(texts: pd.Series) -> pd.DataFrame:
-    """Fingerprint of each text with the character positions of its grams."""
-    found = [winnow(text) for text in texts]
-    return pd.DataFrame({"fingerprint": [marks for marks, _ in found],
-                         "positions": pd.Series([places for _, places in found], dtype=object)})
-
-
 def common_share(one: str, other: str) -> float:
     """Share of the kept grams that two fingerprints have in common, repeats included."""
     if one == other:
@@ -70,7 +65,31 @@ def common_share(one: str, other: str) -> float:
     return 2 * float(np.minimum(n_a[in_a], n_b[in_b]).sum()) * 8 / (len(one) + len(other))
 
 
-@F.pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
-    """How much of two fingerprints is the same, from 0 to 1; equal texts, empty ones too, give 1."""
-    return pd.Series([common_share(a, b) for a, b in zip(one, other)], dtype=float)
+def fingerprint_texts(docs: DataFrame, keys: list[str], text_column: str = "text",
+                      compared: list[str] | None = None, block_rows: int = 250) -> DataFrame:
+    """One row per input row: ``keys``, ``fingerprint``, ``positions`` (of its grams, in characters), ``others``.
+
+    ``others`` has an entry for each of the ``compared`` text columns: its
+    fingerprint and its likeness to the text, from 0 to 1.  Equal texts, empty
+    ones too, have likeness 1; a null text is empty.
+    """
+    texts = [text_column, *(compared or [])]
+    rows = docs.select(*keys, *(F.col(name).alias(f"text {i}") for i, name in enumerate(texts)))
+    schema = StructType([*rows.schema.fields[:len(keys)], *StructType.fromDDL(
+        "fingerprint string, positions array<int>, others array<struct<fingerprint: string, likeness: double>>")])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A batch of long texts is large; only a few of them are unpacked at a time.
+            for start in range(0, batch.num_rows, block_rows):
+                block = batch.slice(start, block_rows)
+                first, *others = ([winnow(text.as_py()) for text in column] for column in block.columns[len(keys):])
+                pairs = [[{"fingerprint": marks, "likeness": common_share(own, marks)} for marks, _ in found]
+                         for (own, _), *found in zip(first, *others)]
+                yield pa.RecordBatch.from_arrays(
+                    [*block.columns[:len(keys)], pa.array([marks for marks, _ in first]),
+                     pa.array([places for _, places in first], pa.list_(pa.int32())),
+                     pa.array(pairs, pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())])))],
+                    schema.names)
+
+    return rows.mapInArrow(mark, schema)

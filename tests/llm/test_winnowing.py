@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from smogwatch.llm.winnowing import GRAM, WINDOW, common_share, fingerprint, likeness, winnow
+from smogwatch.llm.winnowing import GRAM, WINDOW, common_share, fingerprint_texts, winnow
 
 
 def kept_grams(text):
@@ -35,11 +35,9 @@ def test_every_window_keeps_its_rightmost_smallest_gram():
 def test_likeness_of_odd_texts(spark):
     rows = [(1, "", ""), (2, None, "text"), (3, "abc", "abc"), (4, "abc", "abd"), (5, "word " * 30_000, "word " * 30_000)]
     docs = spark.createDataFrame(rows, "id long, one string, other string")
-    marks = docs.select("id", fingerprint("one").alias("one"), fingerprint("other").alias("other"))
-    found = {row.id: row.near for row in marks.select(
-        "id", likeness("one.fingerprint", "other.fingerprint").alias("near")).collect()}
-    assert found == {1: 1.0, 2: 0.0, 3: 1.0, 4: 0.0, 5: 1.0}
-    assert marks.limit(0).count() == 0
+    marks = fingerprint_texts(docs, ["id"], "one", ["other"])
+    assert {row.id: row.others[0].likeness for row in marks.collect()} == {1: 1.0, 2: 0.0, 3: 1.0, 4: 0.0, 5: 1.0}
+    assert fingerprint_texts(docs.limit(0), ["id"], "one").count() == 0
 
 
 def test_half_a_text_in_common():
