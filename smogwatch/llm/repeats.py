@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from smogwatch.llm.suffix_array import suffix_array
-from smogwatch.llm.tables import deal_parts, materialize, read_corpus, whole_groups
+from smogwatch.llm.tables import deal_parts, materialize, read_corpus, small_frames, whole_groups
 
 SPAN = 200  # shortest repeated string that is removed, in bytes
 GRAM = 32  # length of the grams that key a window
 TRIGGER = 8  # length of the strings that start a phrase; one in 16 does
+MEETING_BYTES = 500_000  # strings compared at a time; a suffix array takes about 60 times as much
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -195,7 +196,9 @@ def compare_stretches(strings: DataFrame) -> DataFrame:
     group = ["gram", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, group):
+        whole = whole_groups(batches, group)
+        for batch in (part for some in whole for part in small_frames(
+                some, group, some["bytes"].map(len).to_numpy(), MEETING_BYTES)):
             found = []
             for row, places in enumerate(repeated_windows(batch["bytes"].to_list())):
                 if batch["copies"].iat[row] > 1:
@@ -208,7 +211,8 @@ def compare_stretches(strings: DataFrame) -> DataFrame:
                                 "starts": pd.Series([starts for _, starts, _ in found], dtype=object),
                                 "stops": pd.Series([stops for _, _, stops in found], dtype=object)})
 
-    return (deal_parts(strings, ["gram"], "content", 50_000, least=1).repartition(*group)
+    size = F.octet_length("bytes")
+    return (deal_parts(strings, ["gram"], "content", MEETING_BYTES, least=1, size=size).repartition(*group)
             .sortWithinPartitions(*group)
             .mapInPandas(compare, "gram long, content long, starts array<int>, stops array<int>"))
 
@@ -251,40 +255,44 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         merge, "text_key binary, starts array<int>, stops array<int>")
 
 
+def without_spans(text: bytes, starts: np.ndarray | None, stops: np.ndarray | None) -> bytes | None:
+    """A text without its spans; null if it has none."""
+    return None if starts is None else b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)]))
+
+
 @F.pandas_udf(BinaryType())
 def cut_out(data: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
     """Each text without its spans; null where there are none."""
-    def cut(text: bytes, starts: np.ndarray | None, stops: np.ndarray | None) -> bytes | None:
-        if starts is None:
-            return None
-        return b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)]))
-    return pd.Series([cut(*row) for row in zip(data, starts, stops)], dtype=object)
+    return pd.Series([without_spans(*row) for row in zip(data, starts, stops)], dtype=object)
 
 
 @F.pandas_udf(StringType())
-def whole_characters(data: pd.Series) -> pd.Series:
-    """UTF-8 bytes as text, without characters of which a part is missing."""
-    return data.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
+def cut_characters(data: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    """As ``cut_out``, as text; characters of which a part is cut go whole."""
+    kept = (without_spans(*row) for row in zip(data, starts, stops))
+    return pd.Series([text if text is None else text.decode("utf-8", "ignore") for text in kept], dtype=object)
 
 
 def utf8(text: str) -> Column:
     return F.encode(F.coalesce(text, F.lit("")), "UTF-8")
 
 
-def remove_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text_column: str = "text", as_text: bool = False) -> DataFrame:
     """Remove every string of at least 200 bytes that also starts anywhere else.
 
     One row per input row: ``row`` holds its columns, ``data`` the text's UTF-8
     bytes, ``kept`` those left, ``starts`` and ``stops`` the removed spans (null
     if there are none).  All occurrences go, in copies of a text and within one
-    text too; overlaps count.  A null text is empty.
+    text too; overlaps count.  A null text is empty.  With ``as_text``, ``kept``
+    is text without the characters that a span cuts in two, null where nothing is removed.
     """
     rows = docs.select(F.struct("*").alias("row"), utf8(text_column).alias("data")).withColumn(
         "text_key", F.unhex(F.md5("data")))
     spans = materialize(repeated_spans(rows.select("text_key", "data")), "repeated_spans")
     joined = rows.join(spans, "text_key", "left")
-    return joined.select("row", "data", F.coalesce(cut_out("data", "starts", "stops"), "data").alias("kept"),
-                         "starts", "stops")
+    spans = ("data", "starts", "stops")
+    kept = cut_characters(*spans) if as_text else F.coalesce(cut_out(*spans), "data")
+    return joined.select("row", "data", kept.alias("kept"), "starts", "stops")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

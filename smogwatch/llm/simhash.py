@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.llm.components import connected_components
-from smogwatch.llm.tables import deal_parts, keyed_schema, materialize, read_corpus, whole_groups
+from smogwatch.llm.tables import deal_parts, keyed_schema, materialize, read_corpus, row_key, whole_groups
 
 SEED = 42
 PIVOTS = np.random.default_rng(SEED).integers(0, 1 << 64, 16, dtype=np.uint64)
@@ -156,12 +156,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with the row of the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("nth_copy", F.row_number().over(order))
-    return kept.where("nth_copy = 1").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates, that of the smallest doc_id.
+
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, all stay; of rows that repeat both, one does.
+    """
+    keyed = docs.withColumn("row key", row_key())
+    groups = near_duplicates(keyed, shingle_words, max_bits, "row key")
+    dropped = groups.where("`row key` != component_id").select("row key").distinct()
+    order = Window.partitionBy("row key").orderBy("row key")
+    kept = keyed.join(dropped, "row key", "left_anti").withColumn("nth copy", F.row_number().over(order))
+    return kept.where("`nth copy` = 1").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

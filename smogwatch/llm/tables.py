@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,18 +64,36 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield pd.concat(held, ignore_index=True)
 
 
+def small_frames(frame: pd.DataFrame, keys: list[str], sizes: np.ndarray, limit: int) -> Iterator[pd.DataFrame]:
+    """Cut a frame of whole groups between groups, into parts of ``limit`` in size or of one larger group."""
+    ends = np.append(np.flatnonzero((frame[keys] != frame[keys].shift(-1)).any(axis=1).to_numpy()[:-1]) + 1, len(frame))
+    total = np.append(0, sizes.cumsum())
+    start = 0
+    for end, following in zip(ends, [*ends[1:], None]):
+        if following is None or total[following] - total[start] > limit:
+            yield frame.iloc[start:end]
+            start = end
+
+
+def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """A text that tells rows apart by id and text, also where ids are null or repeated; ids sort as numbers, null last."""
+    number = F.coalesce(F.lpad(F.col(id_column).cast("string"), 20, "0"), F.lit("~"))
+    return F.concat(number, F.lit(" "), F.md5(F.coalesce(text_column, F.lit(""))))
+
+
 def deal_parts(rows: DataFrame, group: list[str], item: str, limit: int,
-               least: int = 2) -> DataFrame:
+               least: int = 2, size: Column | None = None) -> DataFrame:
     """Split groups of more than ``limit`` rows so that any two rows still meet.
 
     The rows of such a group are dealt into parts by a hash of ``item``, and a
     row is repeated for each pair of parts that holds its own.  The columns
     ``low`` and ``high`` name the pair; groups of fewer than ``least`` rows are
-    left out.
+    left out.  With ``size``, the limit is on the sum of that column.
     """
-    sizes = rows.groupBy(*group).count().where(F.col("count") >= least)
-    dealt = (rows.join(sizes, group).withColumn("parts", F.ceil(F.col("count") / limit).cast("int"))
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("count"), F.sum(F.lit(1) if size is None else size).alias(
+        "whole")).where(F.col("count") >= least)
+    dealt = (rows.join(sizes, group).withColumn("parts", F.ceil(F.col("whole") / limit).cast("int"))
              .withColumn("own", F.pmod(F.xxhash64(item), F.col("parts")).cast("int"))
              .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     return dealt.withColumn("low", F.least("own", "met")).withColumn("high", F.greatest("own", "met")).drop(
-        "count", "parts", "own", "met")
+        "count", "whole", "parts", "own", "met")

@@ -10,11 +10,12 @@ summed in Spark and only the kept features reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,12 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def scorer(self) -> Callable[[str | None], float]:
+        """A function that gives the score of a text, from 0 to 1."""
+        table = np.zeros(1 << FEATURE_BITS)
+        table[self.features] = self.weights
+        return lambda text: 1 / (1 + np.exp(-table[kept_features(text, table)].sum() - self.bias))
+
 
 def ngram_features(text: str | None) -> Iterator[np.ndarray]:
     """Hashed n-grams of a text, one array per order, repeats included."""
@@ -148,16 +155,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     schema = keyed_schema(docs, id_column, "score double")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(1 << FEATURE_BITS)
-        table[model.features] = model.weights
+        scorer = model.scorer()
         for batch in batches:
-            margin = np.array([table[kept_features(text, table)].sum()
-                               for text in batch[text_column]]) + model.bias
-            yield pd.DataFrame({id_column: batch[id_column], "score": 1 / (1 + np.exp(-margin))})
+            yield pd.DataFrame({id_column: batch[id_column], "score": [
+                float(scorer(text)) for text in batch[text_column]]})
 
     return docs.select(id_column, text_column).mapInPandas(score, schema)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose texts score below ``threshold``, whatever their ids; nothing is shuffled."""
+    place = docs.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = model.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([bool(scorer(text.as_py()) < threshold) for text in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(id_column: str = "doc_id"):
     """Rows kept from training, so that accuracy can be measured on them."""
     return F.crc32(F.col(id_column).cast("string")) % 3 == 1

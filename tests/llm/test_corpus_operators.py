@@ -278,3 +278,43 @@ def test_pipeline_stages_handle_odd_and_empty_tables(spark, docs):
             assert table.columns == columns
         corpus_pipeline.STAGES[-1][1](spark, table, folder).count()
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_stages_tell_documents_apart_without_ids(spark, tmp_path):
+    rng = random.Random(8)
+    item = _words(rng, 30)
+    foul, clean = "vile scum filth", "kind warm words"
+    spark.createDataFrame([(i, int(i % 2)) for i in range(100, 160)], "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    learned = [(i, f"{foul if i % 2 else clean} {_words(rng, 5)}") for i in range(100, 160)]
+    odd = [(None, _words(rng, 40)), (None, _words(rng, 40)), (7, _words(rng, 40)), (7, _words(rng, 40)),
+           (None, f"{foul} {foul}"), (None, f"{_words(rng, 9)} {item}")]
+    table = _docs(spark, [*learned, *odd, odd[0], odd[2]])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        table = repeats.materialize(stage(spark, table, str(tmp_path)), name)
+    kept = Counter((row.doc_id, row.text) for row in table.collect() if row.doc_id in (None, 7))
+    assert kept == Counter(odd[:4])
+
+
+def test_very_long_white_space_has_the_librarys_ids():
+    from tokenizers import Tokenizer
+
+    file, text = tokenizer_file("byte_bpe_50k.json"), "a" + " " * 1_500_000 + "b"
+    assert packing.token_ids(file, text) == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
+def test_places_of_very_many_phrases():
+    places = licenses.phrase_places([b"cc", b"by"] * 200_000, {"cc by": "cc-by"})
+    assert [place["word"] for place in places] == list(range(0, 400_000, 2))
+
+
+def test_replies_in_a_circle_start_at_its_smallest_message(spark):
+    # Made-up chat turns that answer each other in a circle, with one more reply to it.
+    messages = spark.createDataFrame([
+        (1, 5, 7, "user", "a", 0.0), (1, 6, 5, "assistant", "b", 0.0), (1, 7, 6, "user", "c", 0.0),
+        (1, 2, 6, "user", "d", 0.0), (2, 1, 1, "user", "alone", 0.0)],
+        "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    threads = chat.format_threads(messages).withColumn("turns", chat.parse_turns(F.col("formatted"))).collect()
+    assert {(row.conv_id, "".join(turn.text for turn in row.turns)) for row in threads} == {
+        (1, "abc"), (1, "abd"), (2, "alone")}
