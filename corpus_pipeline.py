@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from smogwatch.llm.decontamination import find_contamination
 from smogwatch.llm.packing import pack_documents
-from smogwatch.llm.repeats import remove_repeats, whole_characters
+from smogwatch.llm.repeats import remove_repeats
 from smogwatch.llm.simhash import keep_one_of_each
-from smogwatch.llm.tables import materialize, read_corpus, tokenizer_file
-from smogwatch.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
+from smogwatch.llm.tables import materialize, read_corpus, row_key, tokenizer_file
+from smogwatch.llm.toxicity import fit_toxicity, is_held_out, without_toxic
 
 TOXIC_SCORE = 0.7
 
@@ -23,9 +23,7 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier scores below 0.7."""
     labels = read_corpus(spark, tables_dir, "labels").where(~is_held_out())
-    toxic = (score_toxicity(docs, fit_toxicity(docs, labels))
-             .where(F.col("score") >= TOXIC_SCORE).select("doc_id").distinct())
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return without_toxic(docs, fit_toxicity(docs, labels), TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,18 +33,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once; a character cut in two goes whole."""
-    cut = remove_repeats(docs)
-    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(
-        whole_characters("kept"))
-    changed = {"text": text, "n_chars": F.when(F.col("starts").isNull(), F.col("row.n_chars")).otherwise(
-        F.length(text).cast("long"))}
+    cut = remove_repeats(docs, as_text=True)
+    unchanged = F.col("starts").isNull()
+    changed = {"text": F.when(unchanged, F.col("row.text")).otherwise(F.col("kept")),
+               "n_chars": F.when(unchanged, F.col("row.n_chars")).otherwise(F.length("kept").cast("long"))}
     return cut.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    leaks = find_contamination(docs, read_corpus(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("row key", row_key())
+    leaks = find_contamination(keyed.select(F.col("row key").alias("doc_id"), "text"),
+                               read_corpus(spark, tables_dir, "benchmark"))
+    # Written, the few keys are known to be few, so that texts need not be shuffled.
+    leaking = materialize(leaks.select(F.col("doc_id").alias("row key")).distinct(), "leaking_documents")
+    return keyed.join(leaking, "row key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
