@@ -17,7 +17,7 @@ import sys
 
 from pyspark.errors import AnalysisException
 
-from smogwatch.plans import cleaning, forecasting, ingest, live, quality, streams, summary
+from smogwatch.plans import cleaning, forecasting, ingest, live, quality, stations, streams, summary
 
 CATALOG = {
     name: getattr(module, name)
@@ -35,7 +35,9 @@ CATALOG = {
                 "aqi_colors")),
         (forecasting, ("forecast_eligibility", "city_series", "forecast_grid", "forecast_aqi_linear",
                        "forecast_aqi", "forecast_interval", "city_forecasts")),
-        (quality, ("station_data_quality", "device_fault_report", "station_uptime")),
+        (quality, ("station_data_quality", "device_fault_report", "station_uptime", "calibrate_devices")),
+        (stations, ("readings_with_station_history", "device_station_pairs", "aqi_percentiles", "station_spikes",
+                    "fine_particle_share")),
         (streams, ("stream_build_aqi_clean", "stream_ingest_raw_readings", "refresh_city_daily",
                    "stream_aqi_trend", "stream_latest_per_city", "stream_live_alerts")),
     )

@@ -136,7 +136,7 @@ def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_directory(read_table(spark, tables_dir, "location_pages"))
 
 
-_LOCATIONS_CTE = _elements_sql("location_pages", "crawl_id, page, fetched_at") + """,
+LOCATIONS_CTE = _elements_sql("location_pages", "crawl_id, page, fetched_at") + """,
   locations AS (
     SELECT crawl_id, page, fetched_at, position,
            TRY_CAST(el->>'$.id' AS BIGINT) AS location_id,
@@ -146,7 +146,7 @@ _LOCATIONS_CTE = _elements_sql("location_pages", "crawl_id, page, fetched_at") +
            TRY_CAST(el->>'$.coordinates.longitude' AS DOUBLE) AS longitude
     FROM elements_location_pages)"""
 
-_STATION_CTE = _LOCATIONS_CTE + """,
+_STATION_CTE = LOCATIONS_CTE + """,
   stations AS (
     SELECT location_id, station_name, city, latitude, longitude, crawl_id, fetched_at FROM locations
     WHERE location_id IS NOT NULL
@@ -345,7 +345,7 @@ def crawl_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CRAWL_LOCATIONS_SQL = f"""
 WITH coverage AS ({CRAWL_PAGE_COVERAGE_SQL}),
-{_LOCATIONS_CTE}
+{LOCATIONS_CTE}
 SELECT l.crawl_id, l.page, l.position, l.location_id, l.station_name, l.city, l.latitude, l.longitude
 FROM locations l JOIN coverage c ON c.crawl_id = l.crawl_id
 WHERE l.page <= c.pages_used
