@@ -39,7 +39,8 @@ CATALOG = {
         (stations, ("readings_with_station_history", "device_station_pairs", "aqi_percentiles", "station_spikes",
                     "fine_particle_share")),
         (streams, ("stream_build_aqi_clean", "stream_ingest_raw_readings", "refresh_city_daily",
-                   "stream_aqi_trend", "stream_latest_per_city", "stream_live_alerts")),
+                   "stream_aqi_trend", "stream_latest_per_city", "stream_live_alerts",
+                   "stream_silent_stations")),
     )
     for name in names
 }

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators.recent import RECENT_WINDOW
 from smogwatch.plans.cleaning import read_clean
-from smogwatch.plans.common import DEFAULT_AS_OF
+from smogwatch.plans.common import DEFAULT_AS_OF, DEFAULT_AS_OF_SQL
 from smogwatch.plans.ingest import read_raw_table
 from smogwatch.plans.summary import read_city_daily, write_city_daily
 from smogwatch.session import run_dir
 from smogwatch.sources.tables import read_table
-from smogwatch.streaming import clean_stream, dashboard_stream, ingest_stream, refresh
+from smogwatch.streaming import clean_stream, dashboard_stream, ingest_stream, refresh, silence_stream
 from smogwatch.streaming.sinks import table_stream_path
 
 
@@ -91,3 +91,30 @@ def stream_live_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
         spark, table_stream_path(tables_dir, "aqi_clean"), f"{folder}/state", f"{folder}/checkpoint",
         partitions=_cores(spark)))
     return dashboard_stream.read_alerts(spark, f"{folder}/state", as_of, window)
+
+
+def stream_silent_stations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, max_age="6 hours") -> DataFrame:
+    """Watch the raw readings stream for stations that fall silent; read all silences at ``as_of``."""
+    folder = run_dir(spark, "stream_silent_stations")
+    dashboard_stream.run(silence_stream.start_silence_stream(
+        spark, table_stream_path(tables_dir, "raw_readings"), f"{folder}/silences", f"{folder}/checkpoint", max_age,
+        partitions=_cores(spark)))
+    return silence_stream.read_silences(spark, f"{folder}/silences", as_of, max_age)
+
+
+STREAM_SILENT_STATIONS_SQL = f"""
+WITH arrivals AS (
+  SELECT location_id, loaded_at, max(least(recorded_at, loaded_at)) AS known FROM raw_readings
+  WHERE recorded_at IS NOT NULL AND loaded_at <= {DEFAULT_AS_OF_SQL} GROUP BY ALL),
+running AS (SELECT *, max(known) OVER (PARTITION BY location_id ORDER BY loaded_at) AS newest FROM arrivals),
+states AS (
+  SELECT *, greatest(newest + INTERVAL 6 HOURS, loaded_at) AS silent_from,
+         newest + INTERVAL 6 HOURS <= loaded_at
+           AND coalesce(lag(newest) OVER station + INTERVAL 6 HOURS < loaded_at, false) AS goes_on,
+         lead(loaded_at) OVER station AS next_at,
+         min(CASE WHEN newest + INTERVAL 6 HOURS > loaded_at THEN loaded_at END) OVER (
+           PARTITION BY location_id ORDER BY loaded_at ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS back_at
+  FROM running WINDOW station AS (PARTITION BY location_id ORDER BY loaded_at))
+SELECT location_id, silent_from, newest AS last_recorded_at, back_at FROM states
+WHERE NOT goes_on AND silent_from <= {DEFAULT_AS_OF_SQL} AND (next_at IS NULL OR silent_from < next_at)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
-from smogwatch.plans import cleaning, forecasting, ingest, live, quality, scheduled, stations, summary
+from smogwatch.plans import cleaning, forecasting, ingest, live, quality, scheduled, stations, streams, summary
 
 CASES = {
     "recent_clean_readings": (live.recent_clean_readings, live.RECENT_CLEAN_READINGS_SQL),
@@ -61,6 +61,7 @@ CASES = {
     "readings_with_station_history": (
         stations.readings_with_station_history, stations.READINGS_WITH_STATION_HISTORY_SQL),
     "device_station_pairs": (stations.device_station_pairs, stations.DEVICE_STATION_PAIRS_SQL),
+    "stream_silent_stations": (streams.stream_silent_stations, streams.STREAM_SILENT_STATIONS_SQL),
     "station_spikes": (stations.station_spikes, stations.STATION_SPIKES_SQL),
     "fine_particle_share": (stations.fine_particle_share, stations.FINE_PARTICLE_SHARE_SQL),
     "city_daily_drift": (summary.city_daily_drift, summary.CITY_DAILY_DRIFT_SQL),
