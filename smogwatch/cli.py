@@ -29,7 +29,8 @@ CATALOG = {
         (cleaning, ("score_pm25_readings", "build_aqi_clean", "duplicate_raw_readings", "days_to_refresh")),
         (summary, ("build_city_daily", "current_city_daily", "city_daily_snapshot", "city_daily_drift",
                    "dashboard_kpis", "highest_aqi_city_day", "total_readings", "pct_critical_readings",
-                   "data_as_of", "city_aqi_livability")),
+                   "data_as_of", "city_aqi_livability", "city_exposure_hours", "pollution_episodes",
+                   "daily_weekly_cycle", "smog_travel")),
         (live, ("recent_clean_readings", "aqi_trend", "aqi_trend_full_history", "active_cities",
                 "latest_per_city", "live_alerts", "live_map_markers", "city_positions", "risk_colors",
                 "aqi_colors")),

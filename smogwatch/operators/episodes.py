@@ -13,6 +13,16 @@ UNHEALTHY_AQI = 150.0
 LONGEST_SILENCE = 6
 
 
+def hourly_aqi(clean: DataFrame) -> DataFrame:
+    """Mean AQI per city and clock hour (``hour`` in microseconds since 1970); exact repeats count once."""
+    aqi = F.col("aqi_value")
+    return (clean.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull()
+                        & aqi.isNotNull() & ~F.isnan(aqi))
+            .select(*CLEAN_COLUMNS).distinct()
+            .groupBy("city", F.unix_micros(floor_to_seconds(F.col("recorded_at"), 3_600)).alias("hour"))
+            .agg(F.avg(aqi).alias("aqi")))
+
+
 def pollution_episodes(clean: DataFrame, above: float = UNHEALTHY_AQI,
                        longest_silence: int = LONGEST_SILENCE) -> DataFrame:
     """One row per city and longest run of hours whose mean AQI is above ``above``.
@@ -22,12 +32,7 @@ def pollution_episodes(clean: DataFrame, above: float = UNHEALTHY_AQI,
     once.  Readings are averaged per city and hour first, so the windows see
     at most one row per hour of a city, however many readings it has.
     """
-    aqi = F.col("aqi_value")
-    hourly = (clean.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull()
-                          & aqi.isNotNull() & ~F.isnan(aqi))
-              .select(*CLEAN_COLUMNS).distinct()
-              .groupBy("city", F.unix_micros(floor_to_seconds(F.col("recorded_at"), 3_600)).alias("hour"))
-              .agg(F.avg(aqi).alias("aqi")))
+    hourly = hourly_aqi(clean)
     in_time = Window.partitionBy("city").orderBy("hour")
     unhealthy = F.col("aqi") > above
     goes_on = F.lag(unhealthy).over(in_time) & (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smogwatch.operators import daily as daily_ops
+from smogwatch.operators import cycles as cycle_ops, daily as daily_ops
 from smogwatch.operators import episodes as episode_ops
 from smogwatch.operators import exposure as exposure_ops
 from smogwatch.operators import kpis as kpi_ops
@@ -187,6 +187,46 @@ def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episode_ops.pollution_episodes(read_table(spark, tables_dir, "aqi_clean"))
 
 
+def daily_weekly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The AQI to expect in each city at every hour of every weekday."""
+    return cycle_ops.daily_weekly_cycle(read_table(spark, tables_dir, "aqi_clean"))
+
+
+_CYCLE_CTE = """
+hourly AS (
+  SELECT city, epoch_us(recorded_at) // 3600000000 AS hour, avg(aqi_value) AS aqi
+  FROM (SELECT DISTINCT * FROM aqi_clean)
+  WHERE city IS NOT NULL AND aqi_value IS NOT NULL AND NOT isnan(aqi_value) GROUP BY ALL),
+placed AS (
+  SELECT *, isodow(make_timestamp((hour + 5) * 3600000000))::INT AS weekday, ((hour + 5) % 24)::INT AS local_hour
+  FROM hourly),
+usual AS (
+  SELECT city, weekday, local_hour AS hour, median(aqi) AS usual_aqi, count(*) AS weeks FROM placed GROUP BY ALL)"""
+
+DAILY_WEEKLY_CYCLE_SQL = f"WITH {_CYCLE_CTE} SELECT * FROM usual"
+
+
+def smog_travel(spark: SparkSession, tables_dir: str, max_lag: int = 48, min_hours: int = 168) -> DataFrame:
+    """Which city's bad air tends to reach which other city, and how many hours later."""
+    return cycle_ops.smog_travel(read_table(spark, tables_dir, "aqi_clean"), max_lag, min_hours)
+
+
+SMOG_TRAVEL_SQL = f"""
+WITH {_CYCLE_CTE},
+deviations AS (
+  SELECT p.city, p.hour, p.aqi - u.usual_aqi AS off
+  FROM placed p JOIN usual u ON p.city = u.city AND p.weekday = u.weekday AND p.local_hour = u.hour
+  WHERE p.city <> 'Unknown City'),
+lags AS (
+  SELECT a.city AS from_city, b.city AS to_city, b.hour - a.hour AS lag, corr(a.off, b.off) AS correlation, count(*) AS hours
+  FROM deviations a JOIN deviations b ON b.hour > a.hour AND b.hour <= a.hour + 48 AND a.city <> b.city
+  GROUP BY ALL
+  HAVING count(*) >= 168 AND min(a.off) < max(a.off) AND min(b.off) < max(b.off))
+SELECT from_city, to_city, lag::INT AS lag_hours, correlation, hours FROM lags
+QUALIFY row_number() OVER (PARTITION BY from_city, to_city ORDER BY correlation DESC, lag) = 1
+"""
+
+
 def city_daily_drift(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Which published city-days a rebuild from the clean readings would change."""
     return daily_ops.city_daily_drift(read_table(spark, tables_dir, "city_daily"),
