@@ -33,7 +33,7 @@ def forecast_backtest(clean: DataFrame, as_of, min_rows: int = MIN_ROWS) -> Data
         hours_between(timestamp_lit(as_of), F.col("recorded_at")).alias("x"),
         (time - F.pmod(time - F.lit(to_micros(as_of)), F.lit(width))).alias("origin"))
     history = readings.withColumn("origin", F.col("origin") + F.lit(width))
-    lines = fit_lines(history, *KEYS).where(F.col("usable") & (F.col("row_count") >= min_rows))
+    lines = fit_lines(history, *KEYS).where(F.col("usable") & (F.col("row_count") >= min_rows)).drop("x_last")
     fitted = history.where("y is not null").join(lines.select(*KEYS), list(KEYS), "left_semi")
     # The last reading of a history can be almost six hours older than its forecast.
     models = fit_trend_models(fitted, as_of, 2 * FORECAST_STEPS, KEYS).drop("n_rows", "message")

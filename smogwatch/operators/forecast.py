@@ -88,36 +88,43 @@ def city_series(clean: DataFrame, as_of, window=RECENT_WINDOW, city: str | None
         "city", "ds", "y", "ds_rank")
 
 
-def eligible_series(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
-                    city: str | None = None) -> DataFrame:
-    """The (city, ds, y) rows with non-null y of eligible cities, or of ``city`` if it is eligible."""
-    eligible = forecast_eligibility(clean, as_of, window, min_rows, city).where("eligible").select("city")
-    recent = recent_of_city(clean, as_of, window, city).where(F.col("aqi_value").isNotNull())
-    series = recent.select("city", F.col("recorded_at").alias("ds"), F.col("aqi_value").alias("y"))
-    # One row per city: bounded by the number of places, not by readings.
-    return series.join(eligible, "city", "left_semi")
+def recent_points(clean: DataFrame, as_of, window, city: str | None) -> DataFrame:
+    """Recent readings as (city, ds, y) with x, the hours from ``as_of`` to ds; y may be null."""
+    return recent_of_city(clean, as_of, window, city).select(
+        "city", F.col("recorded_at").alias("ds"), F.col("aqi_value").alias("y"),
+        hours_between(timestamp_lit(as_of), F.col("recorded_at")).alias("x"))
+
 
+def grid_of_cities(points: DataFrame, cities: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
+    """Distinct history times of ``cities`` and ``steps`` hourly points after each city's last one.
 
-def forecast_grid_from(series: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
-    """Distinct history times per city plus ``steps`` hourly points after the last one."""
-    history = series.select("city", "ds").distinct().withColumn("is_future", F.lit(False))
-    last = series.groupBy("city").agg(F.max("ds").alias("_last"))
-    future = last.select("city", "_last", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_step")).select(
-        "city", F.timestamp_micros(F.unix_micros("_last") + F.col("_step").cast("long") * F.lit(MICROS_PER_HOUR))
-        .alias("ds"), F.lit(True).alias("is_future"))
-    return history.unionByName(future)
+    ``cities`` has one row per city, with the ``x_last`` of its last time and
+    any columns to keep.  The future grows out of the last history row, so the
+    readings are scanned once here and once for ``cities``.
+    """
+    history = points.where("y is not null").select("city", "ds", "x").distinct()
+    ahead = F.when(F.col("x") == F.col("x_last"), F.sequence(F.lit(0), F.lit(steps))).otherwise(F.array(F.lit(0)))
+    passed = F.col("step").cast("long") * F.lit(MICROS_PER_HOUR)
+    return (history.join(cities, "city").withColumn("step", F.explode(ahead))
+            .withColumn("ds", F.timestamp_micros(F.unix_micros("ds") + passed))
+            .withColumn("x", F.col("x") + F.col("step")).withColumn("is_future", F.col("step") > 0))
 
 
 def forecast_grid(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int = MIN_ROWS,
                   steps: int = FORECAST_STEPS, city: str | None = None) -> DataFrame:
     """Time points each eligible city is forecast at."""
-    return forecast_grid_from(eligible_series(clean, as_of, window, min_rows, city), steps)
+    points = recent_points(clean, as_of, window, city)
+    cities = points.groupBy("city").agg(
+        F.count("*").alias("row_count"), F.max(F.when(F.col("y").isNotNull(), F.col("x"))).alias("x_last"))
+    return grid_of_cities(points, cities.where(F.col("row_count") >= min_rows), steps).select(
+        "city", "ds", "is_future")
 
 
 def fit_lines(points: DataFrame, *keys: str) -> DataFrame:
     """The least-squares line of y over x for every key, its residual error, and the rows behind it."""
     fits = points.groupBy(*keys).agg(
         F.count("*").alias("row_count"), F.avg("y").alias("mean_y"),
+        F.max(F.when(F.col("y").isNotNull(), F.col("x"))).alias("x_last"),
         F.regr_count("y", "x").alias("n"), F.regr_avgx("y", "x").alias("xbar"),
         F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"), F.regr_slope("y", "x").alias("b"),
@@ -143,11 +150,11 @@ def forecast_aqi_linear(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows:
     with s the residual standard error.  Cities with fewer than 3 points or
     a single distinct time get NULL predictions.  Nothing is clamped.
     """
-    series = eligible_series(clean, as_of, window, min_rows, city)
-    fits = fit_lines(series.withColumn("x", hours_between(timestamp_lit(as_of), F.col("ds"))), "city")
-    yhat, half = line_at(hours_between(timestamp_lit(as_of), F.col("ds")))
+    points = recent_points(clean, as_of, window, city)
+    fits = fit_lines(points, "city").where(F.col("row_count") >= min_rows)
+    yhat, half = line_at(F.col("x"))
     ok = F.col("usable")
-    return forecast_grid_from(series, steps).join(fits, "city").select(
+    return grid_of_cities(points, fits, steps).select(
         "city", "ds", F.when(ok, yhat).alias("yhat"),
         F.when(ok, yhat - half).alias("yhat_lower"), F.when(ok, yhat + half).alias("yhat_upper"))
 
@@ -156,14 +163,17 @@ def forecast_aqi_linear(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows:
 
 def trend_statistics(series: DataFrame, as_of, bin_seconds: int = BIN_SECONDS,
                      keys: tuple[str, ...] = ("city",)) -> DataFrame:
-    """Per series and minute bin: count and sums of x, x^2, y, xy, y^2, with x in hours from ``as_of``."""
+    """Per series and minute bin: count and sums of x, x^2, y, xy, y^2, with x in hours from ``as_of``.
+
+    They leave out rows whose y is null; ``row_count`` counts these too.
+    """
     origin = timestamp_lit(as_of)
-    x = hours_between(origin, F.col("ds"))
     y = F.col("y")
+    x = F.when(y.isNotNull(), hours_between(origin, F.col("ds")))
     binned = series.select(*keys, floor_to_seconds(F.col("ds"), bin_seconds).alias("bin"),
                            x.alias("x"), y.alias("y"))
     return binned.groupBy(*keys, "bin").agg(
-        F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.count("*").alias("row_count"), F.count("y").alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("y") * F.col("y")).alias("syy"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
         F.max(F.abs("y")).alias("yabs"),
@@ -362,22 +372,26 @@ def fit_city_trend(bins: pd.DataFrame, steps: int = FORECAST_STEPS) -> dict:
     }
 
 
-def _fit_group(key, bins: pd.DataFrame, steps: int) -> pd.DataFrame:
+def _fit_group(key, bins: pd.DataFrame, steps: int, min_rows: int = 0) -> pd.DataFrame:
     city = key[0]
+    enough = not min_rows or bins["row_count"].sum() >= min_rows
+    bins = bins[bins["n"] > 0]
+    if bins.empty or not enough:
+        return pd.DataFrame(columns=TREND_MODEL_SCHEMA.fieldNames())
     bins.attrs["city"] = city
     try:
         row = fit_city_trend(bins, steps)
     except Exception as error:  # a failed fit stays with its city
         row = {name: None for name in TREND_MODEL_SCHEMA.fieldNames()}
         row.update(status="failed", message=f"{type(error).__name__}: {error}",
-                   n_rows=int(bins["n"].sum()))
+                   n_rows=int(bins["n"].sum()), x_last=float(bins["xmax"].max()))
     row["city"] = city
     return pd.DataFrame([row], columns=TREND_MODEL_SCHEMA.fieldNames())
 
 
 def fit_trend_models(series: DataFrame, as_of, steps: int = FORECAST_STEPS,
-                     keys: tuple[str, ...] = ("city",)) -> DataFrame:
-    """One fitted trend model per city of ``series`` (city, ds, y non-null).
+                     keys: tuple[str, ...] = ("city",), min_rows: int = 0) -> DataFrame:
+    """One fitted trend model per city of ``series`` (city, ds, y) with ``min_rows`` rows, null y included.
 
     ``keys`` can name more columns after the city, for several series of a
     city.  The statistics are hashed by key over the session's default
@@ -388,7 +402,7 @@ def fit_trend_models(series: DataFrame, as_of, steps: int = FORECAST_STEPS,
     spread = stats.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
     schema = StructType([*TREND_MODEL_SCHEMA.fields, *(series.schema[name] for name in keys[1:])])
     return spread.groupBy(*keys).applyInPandas(
-        lambda key, pdf: _fit_group(key, pdf, steps).assign(**dict(zip(keys[1:], key[1:]))), schema=schema)
+        lambda key, pdf: _fit_group(key, pdf, steps, min_rows).assign(**dict(zip(keys[1:], key[1:]))), schema=schema)
 
 
 def trend_at(x: Column) -> Column:
@@ -408,18 +422,13 @@ def forecast_trend(clean: DataFrame, as_of, window=RECENT_WINDOW, min_rows: int
     the simulated quantiles.  A city whose fit failed keeps its grid rows
     with NULL predictions and the failure in ``status``/``message``.
     """
-    series = eligible_series(clean, as_of, window, min_rows, city)
-    models = fit_trend_models(series, as_of, steps)
-    grid = forecast_grid_from(series, steps)
-    joined = grid.join(models, "city", "left")
-    x = hours_between(timestamp_lit(as_of), F.col("ds"))
-    yhat = trend_at(x)
+    points = recent_points(clean, as_of, window, city)
+    grid = grid_of_cities(points, fit_trend_models(points, as_of, steps, min_rows=min_rows), steps)
+    yhat = trend_at(F.col("x"))
     noise = F.lit(Z_80) * F.col("sigma") * F.col("y_scale")
-    step = F.round(x - F.col("x_last")).cast("int")
-    lower = F.when(F.col("is_future"), F.element_at("future_lower", step)).otherwise(yhat - noise)
-    upper = F.when(F.col("is_future"), F.element_at("future_upper", step)).otherwise(yhat + noise)
+    lower = F.when(F.col("is_future"), F.get("future_lower", F.col("step") - 1)).otherwise(yhat - noise)
+    upper = F.when(F.col("is_future"), F.get("future_upper", F.col("step") - 1)).otherwise(yhat + noise)
     ok = F.col("status") == "ok"
-    return joined.select(
+    return grid.select(
         "city", "ds", "is_future", F.when(ok, yhat).alias("yhat"),
-        F.when(ok, lower).alias("yhat_lower"), F.when(ok, upper).alias("yhat_upper"),
-        F.coalesce(F.col("status"), F.lit("failed")).alias("status"), "message")
+        F.when(ok, lower).alias("yhat_lower"), F.when(ok, upper).alias("yhat_upper"), "status", "message")

@@ -73,6 +73,13 @@ def test_trend_model_is_the_only_grouped_python_step(spark, capsys):
     assert "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [forecasting.forecast_grid, forecasting.forecast_aqi_linear,
+                                   forecasting.city_forecasts])
+def test_forecasts_scan_the_readings_twice(spark, capsys, query):
+    plan = _plan(query(spark, tables_dir(FOLDER)), capsys)
+    assert plan.count("ReadSchema") == 2
+
+
 def test_recent_window_prunes_day_partitions(spark, capsys, tmp_path):
     from smogwatch.operators import recent
     from smogwatch.plans.cleaning import read_clean_table, write_clean
