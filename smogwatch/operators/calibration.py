@@ -20,13 +20,11 @@ def _usable(value: str) -> Column:
             & city.isNotNull() & (city != "Unknown City"))
 
 
-def calibrate_devices(devices: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per device: its bias against its city, their correlation, and the line that corrects it.
+def paired_hours(devices: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each device's hourly mean next to that of its city's stations: device_id, hour, device, reference.
 
-    A device's hourly mean is compared with the mean of the stations' hourly
-    means in the same city, so a busy station weighs no more than others.
-    ``slope`` and ``intercept`` turn a device value into the city's.  Repeated
-    readings count once; devices without a common hour keep a row.
+    The city's value is the mean of its stations' hourly means, so a busy
+    station weighs no more than others.  Repeated readings count once.
     """
     hour = floor_to_seconds(F.col("recorded_at"), 3_600).alias("hour")
     device_hours = (devices.where(_usable("pm25")).select(*DEVICE_KEY_COLUMNS).distinct()
@@ -35,8 +33,17 @@ def calibrate_devices(devices: DataFrame, raw: DataFrame) -> DataFrame:
                      .select(*RAW_KEY_COLUMNS).distinct()
                      .groupBy("location_id", "city", hour).agg(F.avg("pollutant_value").alias("station")))
     city_hours = station_hours.groupBy("city", "hour").agg(F.avg("station").alias("reference"))
+    return device_hours.join(city_hours, ["city", "hour"]).select("device_id", "hour", "device", "reference")
+
+
+def calibrate_devices(devices: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per device: its bias against its city, their correlation, and the line that corrects it.
+
+    ``slope`` and ``intercept`` turn a device value into the city's.  Devices
+    without a common hour keep a row.
+    """
     device, reference = F.col("device"), F.col("reference")
-    compared = device_hours.join(city_hours, ["city", "hour"]).groupBy("device_id").agg(
+    compared = paired_hours(devices, raw).groupBy("device_id").agg(
         F.count("*").alias("hours"), F.avg(device - reference).alias("bias"),
         F.covar_pop("device", "reference").alias("covariance"),
         (F.stddev_pop("device") * F.stddev_pop("reference")).alias("spread"),

@@ -20,10 +20,10 @@ def _cubes(km: float) -> list[Column]:
     return [F.floor(place * EARTH_RADIUS_KM / km).alias(name) for place, name in zip(places, "xyz")]
 
 
-def _distance_km() -> Column:
-    """Great-circle distance between the stations of a joined row."""
-    lat, other_lat = F.radians("latitude"), F.radians("known_latitude")
-    across = F.radians(F.col("known_longitude") - F.col("longitude"))
+def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """Great-circle distance between two points of a row, given by columns in degrees."""
+    lat, other_lat = F.radians(latitude), F.radians(other_latitude)
+    across = F.radians(F.col(other_longitude) - F.col(longitude))
     half = F.pow(F.sin((other_lat - lat) / 2), 2) + F.cos(lat) * F.cos(other_lat) * F.pow(F.sin(across / 2), 2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
@@ -51,7 +51,8 @@ def repair_station_cities(stations: DataFrame, max_km: float = 25.0) -> DataFram
     around = named.where(unknown & placed).select("location_id", "latitude", "longitude", *_cubes(max_km))
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    nearest = (around.join(here, ["x", "y", "z"]).withColumn("distance_km", _distance_km())
+    km = distance_km("latitude", "longitude", "known_latitude", "known_longitude")
+    nearest = (around.join(here, ["x", "y", "z"]).withColumn("distance_km", km)
                .where(F.col("distance_km") <= max_km).groupBy("location_id")
                .agg(F.min(F.struct("distance_km", "known_id", "city")).alias("nearest")))
     repaired = named.where(unknown).join(nearest, "location_id", "left").select(

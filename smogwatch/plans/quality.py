@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import calibration, quality as ops
+from smogwatch.operators import calibration, drift, quality as ops
 from smogwatch.plans.common import UTC_DATE_SQL, fill
 from smogwatch.sources.tables import read_table
 
@@ -123,3 +123,9 @@ SELECT device_id, coalesce(hours, 0) AS paired_hours, bias,
        CASE WHEN fitted THEN slope END AS slope, CASE WHEN fitted THEN intercept END AS intercept
 FROM (SELECT DISTINCT device_id FROM device_readings) LEFT JOIN compared USING (device_id)
 """
+
+
+def device_drift_changes(spark: SparkSession, tables_dir: str, penalty: float = drift.DRIFT_PENALTY) -> DataFrame:
+    """Periods of steady bias of every low-cost device, to show when it drifted."""
+    return drift.device_drift_changes(read_table(spark, tables_dir, "device_readings"),
+                                      read_table(spark, tables_dir, "raw_readings"), penalty)

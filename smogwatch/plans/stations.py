@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import pairs, percentiles, spikes, station_history as history_ops
+from smogwatch.operators import pairs, percentiles, spikes, station_history as history_ops, surface
 from smogwatch.plans.common import UTC_DATE_SQL, fill
 from smogwatch.plans.ingest import LOCATIONS_CTE
 from smogwatch.session import run_dir
@@ -111,3 +111,32 @@ SELECT city, {fill(UTC_DATE_SQL, 'hour')} AS report_date, count(*) AS station_ho
        avg(pm10) AS pm10, avg(pm25) / nullif(avg(pm10), 0) AS fine_share
 FROM hours WHERE pm25 IS NOT NULL AND pm10 IS NOT NULL GROUP BY ALL
 """
+
+
+def pollution_surface(spark: SparkSession, tables_dir: str, step: float = surface.GRID_STEP,
+                      max_km: float = surface.REACH_KM) -> DataFrame:
+    """Hourly PM2.5 between the stations, on a grid over every area with a station nearby."""
+    return surface.pollution_surface(read_table(spark, tables_dir, "raw_readings"), step, max_km)
+
+
+POLLUTION_SURFACE_SQL = """
+WITH place_hours AS (
+  SELECT latitude AS lat, longitude AS lon, time_bucket(INTERVAL 1 HOUR, recorded_at) AS hour,
+         avg(pollutant_value) AS value
+  FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM raw_readings)
+  WHERE pollutant_type = 'pm25' AND pollutant_value BETWEEN 0 AND 500.4 AND recorded_at IS NOT NULL
+        AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY ALL),
+grid_rows AS (SELECT unnest(range(-720, 721)) * 0.125::DOUBLE AS latitude),
+grid_columns AS (SELECT unnest(range(-1440, 1440)) * 0.125::DOUBLE AS longitude),
+near AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1.0, sin(radians(latitude - lat) / 2) ** 2
+              + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2))) AS km
+  FROM (SELECT DISTINCT lat, lon FROM place_hours) JOIN grid_rows ON abs(latitude - lat) < 0.25
+       CROSS JOIN grid_columns)
+SELECT hour, latitude, longitude,
+       coalesce(avg(value) FILTER (WHERE km < 1e-9),
+                sum(value / (km * km)) FILTER (WHERE km >= 1e-9) / sum(1 / (km * km)) FILTER (WHERE km >= 1e-9)) AS pm25,
+       count(*) AS places
+FROM place_hours JOIN near USING (lat, lon) WHERE km <= 25 GROUP BY ALL
+"""

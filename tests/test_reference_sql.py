@@ -64,6 +64,7 @@ CASES = {
     "stream_silent_stations": (streams.stream_silent_stations, streams.STREAM_SILENT_STATIONS_SQL),
     "station_spikes": (stations.station_spikes, stations.STATION_SPIKES_SQL),
     "fine_particle_share": (stations.fine_particle_share, stations.FINE_PARTICLE_SHARE_SQL),
+    "pollution_surface": (stations.pollution_surface, stations.POLLUTION_SURFACE_SQL),
     "daily_weekly_cycle": (summary.daily_weekly_cycle, summary.DAILY_WEEKLY_CYCLE_SQL),
     "smog_travel": (summary.smog_travel, summary.SMOG_TRAVEL_SQL),
     "city_daily_drift": (summary.city_daily_drift, summary.CITY_DAILY_DRIFT_SQL),
