@@ -259,7 +259,7 @@ def test_search_equals_scoring_every_text(spark, rows):
     mean = sum(count.total() for count in counts.values()) / len(counts)
     docs = _docs(spark, list(texts.items()))
     found = search.search_texts(docs, docs.select(F.col("doc_id").alias("query_id"), "text"), k=3,
-                                shard_texts=17).toPandas()
+                                shard_bytes=20_000).toPandas()
     for query_id, query in counts.items():
         scores = [sum(n * math.log(1 + (len(texts) - held[t] + 0.5) / (held[t] + 0.5)) * c[t] * 2.2
                       / (c[t] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for t, n in query.items() if t in c)
