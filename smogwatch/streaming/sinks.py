@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from smogwatch.session import ROCKSDB_STATE
+
 
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A path a file stream source can list for table ``name`` of ``tables_dir``.
@@ -41,22 +43,24 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType,
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start a streaming query with ``partitions`` shuffle/state partitions.
+    """Start a streaming query with its state in RocksDB, in ``partitions`` parts if given.
 
-    A query copies the session's settings when it starts and records its
-    state partition count in the checkpoint on the first start, so the
-    setting is needed only around ``start()`` and is restored right after.
+    A query copies the session's settings when it starts and records these two
+    in the checkpoint on the first start, so they are needed only around
+    ``start()`` and are restored right after.  The state of a stream that
+    removes repeats grows with its readings, which the heap could not hold.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

@@ -351,3 +351,22 @@ def test_trend_cuts_the_bucket_where_its_window_begins(spark):
     trend = streams.stream_aqi_trend(spark, tables_dir(FOLDER), as_of="2025-05-31 23:55:00")
     batch = live.aqi_trend(spark, tables_dir(FOLDER), as_of="2025-05-31 23:55:00")
     assert_same_rows(spark_rows(trend), spark_rows(batch), "23:55")
+
+
+def test_state_is_kept_in_rocksdb_in_any_session(spark, tmp_path):
+    from smogwatch.streaming.sinks import state_partitions
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session = spark.newSession()
+    session.conf.set(provider, on_heap)
+    session.range(5).selectExpr("id % 2 AS id").write.parquet(str(tmp_path / "in"))
+    distinct = session.readStream.schema("id long").parquet(str(tmp_path / "in")).dropDuplicates(["id"])
+    writer = (distinct.writeStream.format("parquet").trigger(availableNow=True)
+              .option("checkpointLocation", str(tmp_path / "checkpoint")))
+    with state_partitions(session, 2):
+        query = writer.start(str(tmp_path / "out"))
+    assert session.conf.get(provider) == on_heap
+    query.awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert session.read.parquet(str(tmp_path / "out")).count() == 2
