@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StructType
+
+from smogwatch.functions.slices import Slices
 from smogwatch.functions.timefn import MICROS_PER_DAY, floor_to_seconds, to_interval_micros, utc_date
 from smogwatch.sources.schemas import RAW_KEY_COLUMNS
 
@@ -17,10 +23,17 @@ def finite_readings(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("recorded_at").isNotNull() & (value >= 0) & (value < float("inf")))
 
 
-def median_of(values: Column) -> Column:
-    """Median of an array: the mean of the middle two if their number is even."""
-    return F.transform(F.array(F.array_sort(values)), lambda ordered: (
-        F.get(ordered, F.floor((F.size(ordered) - 1) / 2)) + F.get(ordered, F.floor(F.size(ordered) / 2))) / 2)[0]
+def whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup the batches of a partition so that none cuts a series; each series begins at place 1."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        begins = np.flatnonzero(batch.column("place").to_numpy() == 1)
+        if len(begins):
+            yield pa.Table.from_batches([*held, batch[:begins[-1]]])
+            held, batch = [], batch[begins[-1]:]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def station_spikes(raw: DataFrame, window="3 hours", factor: float = 10, min_readings: int = 5) -> DataFrame:
@@ -30,25 +43,47 @@ def station_spikes(raw: DataFrame, window="3 hours", factor: float = 10, min_rea
     recorded at most ``window`` before or after it, itself included; their
     spread is the median distance from their median.  Equal readings count once.
     Stations are cut into days, each with the edges of its neighbours, so the
-    busiest station spreads over many tasks.
+    busiest station spreads over many tasks.  The work for a reading hardly
+    grows with the number of readings around it.
     """
     reach = to_interval_micros(window)
     width = max(MICROS_PER_DAY, reach)
     part = lambda shift: F.expr(f"floor((at + ({shift})) / {width})")
     key = ["location_id", "pollutant_type", "recorded_at", "pollutant_value"]
     readings = finite_readings(raw).select(*key).distinct().withColumn("at", F.unix_micros("recorded_at"))
-    spread_out = readings.withColumn("own", part(0)).withColumn(
-        "part", F.explode(F.array_distinct(F.array(part(-reach), part(0), part(reach)))))
-    around = Window.partitionBy("location_id", "pollutant_type", "part").orderBy("at").rangeBetween(-reach, reach)
-    found = spread_out.withColumn("around", F.collect_list("pollutant_value").over(around)).where(
-        (F.col("own") == F.col("part")) & (F.size("around") >= min_readings))
-    # The median is bound once; written into the inner function it would be found anew for every value.
-    usual = F.transform(F.array(median_of(F.col("around"))), lambda middle: F.struct(
-        middle.alias("middle"),
-        median_of(F.transform("around", lambda value: F.abs(value - middle))).alias("spread")))[0]
-    far = F.abs(F.col("pollutant_value") - F.col("usual.middle")) > factor * F.col("usual.spread") + TOLERANCE
-    return found.withColumn("usual", usual).where(far).select(
-        *key, F.col("usual.middle").alias("usual_value"), F.size("around").cast("long").alias("surrounding_readings"))
+    series = Window.partitionBy("location_id", "pollutant_type", "part").orderBy("at")
+    spread_out = readings.withColumn("part", F.explode(F.array_distinct(F.array(part(-reach), part(0), part(reach))))).select(
+        "location_id", "pollutant_type", "at", F.col("pollutant_value").cast("double").alias("pollutant_value"),
+        (F.col("part") == part(0)).alias("own"), F.row_number().over(series).alias("place"))
+
+    def far_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_series(batches):
+            at, value, own, place = (table.column(name).to_numpy() for name in ("at", "pollutant_value", "own", "place"))
+            low, high = np.empty(len(at), np.int64), np.empty(len(at), np.int64)
+            begins = np.flatnonzero(place == 1)
+            for begin, end in zip(begins, [*begins[1:], len(at)]):
+                times = at[begin:end]
+                low[begin:end] = begin + np.searchsorted(times, times - reach)
+                high[begin:end] = begin + np.searchsorted(times, times + reach, "right")
+            rows = np.flatnonzero(own & (high - low >= min_readings))
+            low, high, around = low[rows], high[rows], Slices(value)
+            middle = around.median(low, high)
+            off = np.abs(value[rows] - middle)
+            # Half of the surroundings must be this near to the median, which is quicker to tell than their spread.
+            near = off / factor * (1 + 1e-9) if factor > 0 else np.full(len(off), np.inf)
+            inside = around.below(low, high, np.nextafter(middle + near, np.inf)) - around.below(low, high, middle - near)
+            likely = np.flatnonzero(2 * inside >= high - low)
+            rows, low, high, middle, off = (part[likely] for part in (rows, low, high, middle, off))
+            far = off > factor * around.spread(low, high, middle) + TOLERANCE
+            found = table.select(["location_id", "pollutant_type", "at", "pollutant_value"]).take(rows[far])
+            yield from found.append_column("usual_value", pa.array(middle[far])).append_column(
+                "surrounding_readings", pa.array((high - low)[far])).to_batches()
+
+    schema = StructType([*spread_out.schema.fields[:4], *StructType.fromDDL(
+        "usual_value double, surrounding_readings long").fields])
+    return spread_out.mapInArrow(far_off, schema).select(
+        "location_id", "pollutant_type", F.timestamp_micros("at").alias("recorded_at"), "pollutant_value",
+        "usual_value", "surrounding_readings")
 
 
 def fine_particle_share(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from conftest import assert_same_rows, spark_rows, tables_dir
@@ -114,6 +115,28 @@ def test_spikes_across_midnight(spark):
     assert_same_rows(found, [(1, "pm25", _plain(_at(1, 23, 30)), 900.0, 12.5, 6)])
 
 
+def test_spikes_of_a_station_with_thousands_of_readings_around_each(spark, capsys):
+    rng = np.random.default_rng(2)
+    minutes, values = np.arange(4_000) / 10, rng.normal(50, 5, 4_000).round(1)
+    values[[7, 1_999, 3_200]] = 900.0, 0.0, 88.0
+    found = station_spikes(spark.createDataFrame(
+        [_raw(1, _at(3, 20) + dt.timedelta(minutes=m), v) for m, v in zip(minutes.tolist(), values.tolist())],
+        RAW_READINGS), factor=5)
+    expected = []
+    for minute, value in zip(minutes, values):
+        around = values[abs(minutes - minute) <= 180 + 1e-6]
+        middle = np.median(around)
+        if abs(value - middle) > 5 * np.median(abs(around - middle)) + 0.000001:
+            at = _plain(_at(3, 20)) + dt.timedelta(minutes=minute.item())
+            expected.append((1, "pm25", at, value.item(), middle.item(), len(around)))
+    assert len(expected) >= 3
+    assert_same_rows(spark_rows(found), expected)
+    # Readings must not each carry a copy of all those around them.
+    capsys.readouterr()
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_particle_share_needs_both_sizes_in_an_hour(spark):
     rows = [_raw(1, _at(1, 0, 10), 10.0), _raw(1, _at(1, 0, 20), 20.0), _raw(1, _at(1, 0, 20), 20.0),
             _raw(1, _at(1, 0, 59), 60.0, pollutant="pm10"), _raw(1, _at(1, 1), 99.0), _raw(2, _at(1), 5.0, city="Multan"),
